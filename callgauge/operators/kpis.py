@@ -18,7 +18,7 @@ from callgauge.functions.numbers import pct, rounded_pct
 from callgauge.functions.text import is_sale
 
 
-def _sale() -> Column:
+def sale() -> Column:
     return is_sale("root_problem")
 
 
@@ -32,7 +32,7 @@ def overview_kpis(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         df, by,
         F.count("*").alias("calls"),
         F.coalesce(F.avg("hard_score"), F.lit(0.0)).alias("mean_hard_score"),
-        F.count_if(_sale()).alias("sales"),
+        F.count_if(sale()).alias("sales"),
     )
     return out.withColumn("conversion", pct("sales", "calls")).select(
         *by, "calls", "mean_hard_score", "sales", "conversion"
@@ -52,7 +52,7 @@ def manager_summary(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per agent: calls with an id, sales and mean hard score."""
     return _managers(df).groupBy(*by, "manager").agg(
         F.count("call_id").alias("calls"),
-        F.count_if(_sale()).alias("sales"),
+        F.count_if(sale()).alias("sales"),
         F.avg("hard_score").alias("mean_hard_score"),
     )
 
@@ -64,8 +64,8 @@ def manager_scorecard(df: DataFrame, by: Sequence[str] = ("manager",)) -> DataFr
         F.count("call_id").alias("calls"),
         F.avg("hard_score").alias("mean_hard_score"),
         F.max("hard_score").alias("max_hard_score"),
-        F.count_if(_sale()).alias("sales"),
-        F.count_if(~_sale()).alias("lost"),
+        F.count_if(sale()).alias("sales"),
+        F.count_if(~sale()).alias("lost"),
     )
     return out.withColumn("conversion", rounded_pct("sales", "calls"))
 
@@ -103,13 +103,13 @@ FUNNEL_STAGES: list[tuple[int, str]] = [
 ]
 
 
-def _funnel_predicates() -> list[Column]:
-    return [F.lit(True), F.col("next_step").eqNullSafe(schema.YES), _sale()]
+def funnel_predicates() -> list[Column]:
+    return [F.lit(True), F.col("next_step").eqNullSafe(schema.YES), sale()]
 
 
 def conversion_funnel(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Three independent counts (all rows, agreed next steps, sales) and each as a share of all rows."""
-    preds = _funnel_predicates()
+    preds = funnel_predicates()
     counts = _agg(df, by, *[F.count_if(p).alias(f"n{no}") for (no, _), p in zip(FUNNEL_STAGES, preds)])
     stages = F.array(*[
         F.struct(F.lit(no).alias("stage_no"), F.lit(label).alias("stage"), F.col(f"n{no}").alias("n"))
@@ -129,21 +129,21 @@ def _rate(df: DataFrame, whole: Column, part: Column, names: tuple[str, str]) ->
 def hot_loss_rate(df: DataFrame) -> DataFrame:
     """Share of High and Medium intent calls that ended without a sale."""
     hot = F.col("intent").isin("High", "Medium")
-    return _rate(df, F.coalesce(hot, F.lit(False)), ~_sale(), ("hot_calls", "hot_lost"))
+    return _rate(df, F.coalesce(hot, F.lit(False)), ~sale(), ("hot_calls", "hot_lost"))
 
 
 def missed_cross_sell_rate(df: DataFrame) -> DataFrame:
     """Share of sales where no add-on was offered (a NULL flag is not a miss)."""
-    return _rate(df, _sale(), F.col("cross_sell_tried").eqNullSafe(schema.NO), ("sales", "missed"))
+    return _rate(df, sale(), F.col("cross_sell_tried").eqNullSafe(schema.NO), ("sales", "missed"))
 
 
 def missed_ecosystem_rate(df: DataFrame) -> DataFrame:
     """Share of sales where related services were not offered (score 0 or missing)."""
     if "ecosystem" not in df.columns:
-        return df.agg(F.count_if(_sale()).alias("sales"), F.lit(0).cast("long").alias("missed")).withColumn(
+        return df.agg(F.count_if(sale()).alias("sales"), F.lit(0).cast("long").alias("missed")).withColumn(
             "rate", F.lit(0.0)
         )
-    return _rate(df, _sale(), F.coalesce(F.col("ecosystem"), F.lit(0.0)) == 0.0, ("sales", "missed"))
+    return _rate(df, sale(), F.coalesce(F.col("ecosystem"), F.lit(0.0)) == 0.0, ("sales", "missed"))
 
 
 def manager_vs_company(df: DataFrame) -> DataFrame:

@@ -11,12 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callgauge.functions.numbers import pct
 from callgauge.operators import cards, filters, kpis, losses, outcomes, rankings, skills, trends
 from callgauge.plans import base
 
 BY_VIEW = ["view_id"]
 
 
+def personal_coaching_report(spark: SparkSession, path: str) -> DataFrame:
+    """Refresh every personal view's coaching tables; see ``callgauge.plans.dashboards``."""
+    from callgauge.plans.dashboards import personal_coaching_report as refresh
+
+    return refresh(spark, path)
+
+
 def saved_view_filter(spark: SparkSession, path: str) -> DataFrame:
     return base.view_rows(spark, path, ["export_id", "sheet_row"])
 
@@ -30,8 +38,8 @@ def _personal(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, Dat
     return personal_views, rows, mine
 
 
-def personal_kpis(spark: SparkSession, path: str) -> DataFrame:
-    personal_views, _, mine = _personal(spark, path)
+def kpis_of(personal_views: DataFrame, mine: DataFrame) -> DataFrame:
+    """Each personal view's own headline figures; zeros for a view without own rows."""
     figures = kpis.overview_kpis(mine, by=BY_VIEW)
     return personal_views.join(figures, "view_id", "left").select(
         "view_id",
@@ -43,15 +51,9 @@ def personal_kpis(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def personal_outcomes(spark: SparkSession, path: str) -> DataFrame:
-    _, _, mine = _personal(spark, path)
-    return outcomes.outcome_counts(mine, by=BY_VIEW)
-
-
-def personal_funnel(spark: SparkSession, path: str) -> DataFrame:
+def funnel_of(personal_views: DataFrame, mine: DataFrame) -> DataFrame:
     """Three funnel rows per personal view, zero counts for views without own rows."""
-    personal_views, _, mine = _personal(spark, path)
-    preds = kpis._funnel_predicates()
+    preds = kpis.funnel_predicates()
     counts = mine.groupBy("view_id").agg(
         *[F.count_if(p).alias(f"n{no}") for (no, _), p in zip(kpis.FUNNEL_STAGES, preds)]
     )
@@ -62,21 +64,13 @@ def personal_funnel(spark: SparkSession, path: str) -> DataFrame:
         F.struct(F.lit(no).alias("stage_no"), F.lit(label).alias("stage"), F.col(f"n{no}").cast("long").alias("n"))
         for no, label in kpis.FUNNEL_STAGES
     ])
-    from callgauge.functions.numbers import pct
-
     return filled.select("view_id", "n1", F.explode(stages).alias("s")).select(
         "view_id", "s.stage_no", "s.stage", "s.n", pct("s.n", "n1").alias("pct_of_all")
     )
 
 
-def personal_daily_trend(spark: SparkSession, path: str) -> DataFrame:
-    _, _, mine = _personal(spark, path)
-    return trends.daily_trend(mine, by=BY_VIEW)
-
-
-def trend_vs_company(spark: SparkSession, path: str) -> DataFrame:
-    """The company's and the agent's daily trends as two tagged series, per personal view with own rows."""
-    _, rows, mine = _personal(spark, path)
+def trend_vs_company_of(rows: DataFrame, mine: DataFrame) -> DataFrame:
+    """Company and own daily trends as two tagged series, for views with own rows."""
     active = mine.select("view_id").distinct()
     company = trends.daily_trend(rows.join(active, "view_id", "left_semi"), by=BY_VIEW).withColumn(
         "who", F.lit("Компанія (Середнє)")
@@ -85,25 +79,72 @@ def trend_vs_company(spark: SparkSession, path: str) -> DataFrame:
     return company.unionByName(me).select("view_id", "who", *trends.TREND_COLUMNS)
 
 
-def skill_profile(spark: SparkSession, path: str) -> DataFrame:
-    personal_views, rows, _ = _personal(spark, path)
-    tagged = rows.join(personal_views, "view_id")
+def skill_profile_of(personal_views: DataFrame, rows: DataFrame) -> DataFrame:
+    tagged = rows.join(personal_views.select("view_id", "manager_name"), "view_id")
     return skills.skill_profile(tagged, F.col("manager") == F.col("manager_name"), by=BY_VIEW)
 
 
-def personal_standing(spark: SparkSession, path: str) -> DataFrame:
-    """The company's quality leader and top three per personal view, each marked when it is the agent."""
-    personal_views, rows, _ = _personal(spark, path)
+def standing_of(personal_views: DataFrame, rows: DataFrame) -> DataFrame:
+    """The company's quality leader and top three per view, each marked when it is the agent."""
     summary = kpis.manager_summary(rows, by=BY_VIEW)
     leader = rankings.quality_leader(summary, by=BY_VIEW).withColumn("board", F.lit("leader"))
     top = rankings.top_managers(summary, by=BY_VIEW).withColumn("board", F.lit("top"))
-    boards = leader.unionByName(top).join(personal_views, "view_id")
+    boards = leader.unionByName(top).join(personal_views.select("view_id", "manager_name"), "view_id")
     return boards.select(
         "view_id", "board", "rank", "manager", "calls", "sales", "mean_hard_score",
         (F.col("manager") == F.col("manager_name")).alias("is_me"),
     )
 
 
+def personal_tables(personal_views: DataFrame, rows: DataFrame, mine: DataFrame) -> dict:
+    """Builders of every personal coaching table from the views, their rows and the agents' own rows."""
+    return {
+        "personal_kpis": lambda: kpis_of(personal_views, mine),
+        "personal_standing": lambda: standing_of(personal_views, rows),
+        "personal_outcomes": lambda: outcomes.outcome_counts(mine, by=BY_VIEW),
+        "personal_funnel": lambda: funnel_of(personal_views, mine),
+        "personal_call_cards": lambda: cards.personal_call_cards(mine),
+        "personal_daily_trend": lambda: trends.daily_trend(mine, by=BY_VIEW),
+        "trend_vs_company": lambda: trend_vs_company_of(rows, mine),
+        "skill_profile": lambda: skill_profile_of(personal_views, rows),
+    }
+
+
+def personal_kpis(spark: SparkSession, path: str) -> DataFrame:
+    personal_views, _, mine = _personal(spark, path)
+    return kpis_of(personal_views, mine)
+
+
+def personal_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    _, _, mine = _personal(spark, path)
+    return outcomes.outcome_counts(mine, by=BY_VIEW)
+
+
+def personal_funnel(spark: SparkSession, path: str) -> DataFrame:
+    personal_views, _, mine = _personal(spark, path)
+    return funnel_of(personal_views, mine)
+
+
+def personal_daily_trend(spark: SparkSession, path: str) -> DataFrame:
+    _, _, mine = _personal(spark, path)
+    return trends.daily_trend(mine, by=BY_VIEW)
+
+
+def trend_vs_company(spark: SparkSession, path: str) -> DataFrame:
+    _, rows, mine = _personal(spark, path)
+    return trend_vs_company_of(rows, mine)
+
+
+def skill_profile(spark: SparkSession, path: str) -> DataFrame:
+    personal_views, rows, _ = _personal(spark, path)
+    return skill_profile_of(personal_views, rows)
+
+
+def personal_standing(spark: SparkSession, path: str) -> DataFrame:
+    personal_views, rows, _ = _personal(spark, path)
+    return standing_of(personal_views, rows)
+
+
 def personal_call_cards(spark: SparkSession, path: str) -> DataFrame:
     _, _, mine = _personal(spark, path)
     return cards.personal_call_cards(mine)
@@ -122,7 +163,7 @@ def saved_view_kpis(spark: SparkSession, path: str) -> DataFrame:
     figures = priced.groupBy("view_id").agg(
         F.count("*").alias("calls"),
         F.avg("hard_score").alias("mean_hard_score"),
-        F.count_if(kpis._sale()).alias("sales"),
+        F.count_if(kpis.sale()).alias("sales"),
         F.sum("lost_main").alias("lost_main"),
         F.sum("lost_cross").alias("lost_cross"),
         F.sum("lost_total").alias("lost_total"),
@@ -134,8 +175,6 @@ def saved_view_kpis(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce("sales", F.lit(0)).cast("long").alias("sales"),
         *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("lost_main", "lost_cross", "lost_total")],
     )
-    from callgauge.functions.numbers import pct
-
     return out.withColumn("conversion", pct("sales", "calls")).select(
         "view_id", "calls", "mean_hard_score", "sales", "conversion", "lost_main", "lost_cross", "lost_total"
     )

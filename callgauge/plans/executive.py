@@ -246,3 +246,22 @@ def approx_top_result_texts(spark: SparkSession, path: str) -> DataFrame:
     return rankings.top_k(counts, [F.desc("approx_calls"), F.asc("result")], 20).select(
         "rank", "result", "approx_calls"
     )
+
+
+def refresh_call_snapshot(spark: SparkSession, path: str, ttl_seconds: float = 600, force: bool = False) -> DataFrame:
+    """The cleaned calls, materialised as a date-partitioned snapshot in the shared folder.
+
+    The snapshot of a data set folder is reused for ``ttl_seconds`` unless forced.
+    """
+    import hashlib
+    import os
+
+    from callgauge.schema import CLEAN_COLUMNS
+    from callgauge.session import job_dir
+    from callgauge.sources.snapshot import refresh_snapshot
+
+    key = hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:16]
+    root = job_dir(spark, "snapshots", key)
+    return refresh_snapshot(
+        spark, lambda: base.clean_calls(spark, path), root, ttl_seconds, force, columns=CLEAN_COLUMNS
+    )
