@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from callgauge import schema
 from callgauge.functions.text import ustrip
@@ -118,3 +119,58 @@ def validate_export_counts(lines: DataFrame, batches: DataFrame) -> DataFrame:
         .where(F.col("claimed").isNull() | (F.col("claimed") != F.col("delivered")))
         .withColumn("missing", F.col("claimed") - F.col("delivered"))
     )
+
+
+def read_sheet_csv(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Read CSV sheet exports, each with its own header, into raw lines keyed by (export_id, sheet_row).
+
+    ``files`` lists ``export_id``, ``path`` and ``header`` (the export's raw
+    header, as in the export log). Spark's CSV reader maps columns by position,
+    so exports are grouped by header layout; each layout is read with its own
+    schema (stripped headers mapped to column names, unknown headers kept under
+    a placeholder and dropped) and the layouts are unioned by name. Values stay
+    text. Feedback cells hold line breaks, so files are read whole (multiLine);
+    a file is one export and is read by one task, and ``sheet_row`` numbers its
+    lines in file order.
+    """
+    checked = check_required_columns(files.select("export_id", "header", F.lit("sheet").alias("source")))
+    bad = checked.where(~F.col("usable")).select("export_id", "missing_required").collect()
+    for row in bad:
+        log.warning("export %s rejected: missing required columns %s", row["export_id"], row["missing_required"])
+    usable = files.join(checked.where("usable").select("export_id"), "export_id", "left_semi")
+    # Distinct header layouts are few (one per sheet template), whatever the data volume.
+    layouts = [r["header"] for r in usable.select("header").distinct().collect()]
+    parts = []
+    for header in layouts:
+        names = []
+        for i, h in enumerate(header):
+            name = schema.SOURCE_HEADERS.get(h.strip())
+            names.append(name if name and name not in names else f"_unknown_{i}")
+        csv_schema = StructType([StructField(n, StringType()) for n in names])
+        paths = [r["path"] for r in usable.where(F.col("header") == F.lit(header)).select("path").collect()]
+        df = (
+            spark.read.schema(csv_schema)
+            .option("header", True)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("mode", "FAILFAST")
+            .csv(paths)
+            .withColumn("path", F.input_file_name())
+            .withColumn("_pos", F.monotonically_increasing_id())
+        )
+        parts.append(df.drop(*[n for n in names if n.startswith("_unknown_")]))
+    if not parts:
+        raise ValueError("no usable sheet export to read")
+    lines = parts[0]
+    for p in parts[1:]:
+        lines = lines.unionByName(p, allowMissingColumns=True)
+    for c in schema.TEXT_COLUMNS:
+        if c not in lines.columns:
+            lines = lines.withColumn(c, F.lit(None).cast("string"))
+    in_file = Window.partitionBy("path").orderBy("_pos")
+    keyed = lines.join(usable.select("export_id", "path"), "path")
+    return keyed.select(
+        "export_id",
+        F.row_number().over(in_file).cast("long").alias("sheet_row"),
+        *schema.TEXT_COLUMNS,
+    )
