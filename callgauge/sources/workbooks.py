@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -37,6 +39,12 @@ def ingest_workbook_reports(rows: DataFrame, batches: DataFrame) -> DataFrame:
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+# Characters that XML cannot carry literally are stored as _xHHHH_ escapes.
+_OOXML_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+
+def _unescape(text: str) -> str:
+    return _OOXML_ESCAPE.sub(lambda m: chr(int(m.group(1), 16)), text)
 
 
 def _column_index(letters: str) -> int:
@@ -71,7 +79,7 @@ def decode_xlsx(content: bytes) -> list[list[str | None]]:
     shared: list[str] = []
     if "xl/sharedStrings.xml" in z.namelist():
         for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
-            shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+            shared.append(_unescape("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t"))))
     sheet = ElementTree.fromstring(z.read(_first_sheet_path(z)))
     out: list[list[str | None]] = []
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
@@ -82,7 +90,7 @@ def decode_xlsx(content: bytes) -> list[list[str | None]]:
             kind = c.get("t")
             if kind == "inlineStr":
                 is_ = c.find("m:is", _NS)
-                value = "".join(t.text or "" for t in is_.iter(f"{{{_NS['m']}}}t")) if is_ is not None else None
+                value = _unescape("".join(t.text or "" for t in is_.iter(f"{{{_NS['m']}}}t"))) if is_ is not None else None
             else:
                 v = c.find("m:v", _NS)
                 value = v.text if v is not None else None
@@ -103,7 +111,11 @@ def read_xlsx_reports(spark: SparkSession, paths: list[str], header: list[str])
     the source headers; unknown headers are dropped and missing columns are NULL.
     Output: file path, 1-based data row number, then the mapped columns.
     """
-    columns = [schema.SOURCE_HEADERS.get(h.strip()) for h in header]
+    # The decoder runs in Python workers: ship this module's functions by value so
+    # executors need no installed copy of the package, and capture plain data only.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    headers = dict(schema.SOURCE_HEADERS)
+    columns = [headers.get(h.strip()) for h in header]
     names = [c for c in columns if c]
     out_schema = StructType(
         [StructField("path", StringType()), StructField("sheet_row", LongType())]
@@ -116,7 +128,7 @@ def read_xlsx_reports(spark: SparkSession, paths: list[str], header: list[str])
                 grid = decode_xlsx(bytes(content))
                 if not grid:
                     continue
-                file_cols = [schema.SOURCE_HEADERS.get((h or "").strip()) for h in grid[0]]
+                file_cols = [headers.get((h or "").strip()) for h in grid[0]]
                 records = []
                 for i, cells in enumerate(grid[1:], start=1):
                     rec = {c: None for c in names}
