@@ -261,3 +261,184 @@ SQL_BY_REPORT: dict[str, str] = {
     "normalize_export_headers": NORMALIZE_EXPORT_HEADERS_SQL,
     "outcome_counts": OUTCOME_COUNTS_SQL,
 }
+
+
+# --- further reports -------------------------------------------------------------------
+
+FACET_OPTIONS_SQL = CLEAN_CTES + """
+SELECT DISTINCT 'manager' AS facet, manager AS value, true AS default_on FROM s1 WHERE manager IS NOT NULL
+UNION ALL SELECT DISTINCT 'call_type', call_type, call_type <> 'Холодний' FROM s2 WHERE call_type IS NOT NULL
+UNION ALL SELECT DISTINCT 'direction', direction, true FROM s3 WHERE direction IS NOT NULL
+UNION ALL SELECT DISTINCT 'intent', intent, intent <> 'Low' FROM s4 WHERE intent IS NOT NULL
+UNION ALL SELECT DISTINCT 'transferred', transferred, true FROM s5 WHERE transferred IS NOT NULL
+UNION ALL SELECT DISTINCT 'result', result, true FROM s6 WHERE result IS NOT NULL
+UNION ALL SELECT DISTINCT 'root_problem', root_problem, true FROM s7 WHERE root_problem IS NOT NULL"""
+
+CALL_HISTORY_SQL = CLEAN_CTES + """
+SELECT export_id, sheet_row, call_date, manager, client_phone, call_id, direction, call_type, result, hard_score FROM dv"""
+
+_BAND = """CASE WHEN hard_score >= 8 THEN 'Відмінно' WHEN hard_score >= 5 THEN 'Задовільно'
+  WHEN hard_score >= 3 THEN 'Потребує уваги' ELSE 'Критично' END"""
+_TRANSFER = """CASE WHEN transferred IS NOT DISTINCT FROM 'Так' THEN
+  CASE WHEN contains(transfer_note, 'Так') THEN 'justified' WHEN contains(transfer_note, 'Ні') THEN 'unjustified'
+  ELSE 'unknown' END END"""
+_OBJECTION = """CASE WHEN had_objections IS NOT DISTINCT FROM 'Так' THEN
+  CASE WHEN objection_score IS NOT DISTINCT FROM 2.0 THEN 'handled' ELSE 'mishandled' END END"""
+_REFUSED = "root_problem IN ('Менеджер', 'Ціна', 'Наявність', 'Термін поставки', 'Процес')"
+CALL_VERDICTS_SQL = CLEAN_CTES + f"""
+SELECT export_id, sheet_row, {_BAND} AS score_band, coalesce(starts_with(tone, 'Скарга'), false) AS is_complaint,
+  {_TRANSFER} AS transfer_verdict, {_OBJECTION} AS objection_verdict,
+  CASE WHEN {_SALE} THEN 'won' WHEN coalesce({_REFUSED}, false) OR coalesce(contains(result, 'Відмова'), false)
+       THEN 'refused' ELSE 'open' END AS severity,
+  CASE WHEN {_SALE} THEN 'won' WHEN coalesce({_REFUSED}, false) THEN 'refused' ELSE 'open' END AS severity_personal
+FROM dv"""
+SCORE_BAND_COUNTS_SQL = CLEAN_CTES + f"""
+SELECT manager, {_BAND} AS score_band, count(*) AS calls FROM dv WHERE manager IS NOT NULL GROUP BY 1, 2"""
+TRANSFER_QUALITY_BY_MANAGER_SQL = CLEAN_CTES + f"""
+SELECT manager, count(*) AS transfers, count(*) FILTER (WHERE v = 'justified') AS justified,
+  count(*) FILTER (WHERE v = 'unjustified') AS unjustified, count(*) FILTER (WHERE v = 'unknown') AS unknown
+FROM (SELECT manager, {_TRANSFER} AS v FROM dv WHERE manager IS NOT NULL AND transferred = 'Так') GROUP BY manager"""
+OBJECTION_HANDLING_BY_MANAGER_SQL = CLEAN_CTES + f"""
+SELECT manager, count(*) AS objections, count(*) FILTER (WHERE v = 'handled') AS handled,
+  count(*) FILTER (WHERE v = 'mishandled') AS mishandled,
+  CAST(count(*) FILTER (WHERE v = 'handled') AS DOUBLE) / count(*) * 100 AS handled_pct
+FROM (SELECT manager, {_OBJECTION} AS v FROM dv WHERE manager IS NOT NULL AND had_objections = 'Так') GROUP BY manager"""
+MANAGER_VS_COMPANY_SQL = CLEAN_CTES + f"""
+, co AS (SELECT count(*) AS company_calls, coalesce(avg(hard_score), 0.0) AS company_mean_hard_score,
+    coalesce(CAST(count(*) FILTER (WHERE {_SALE}) AS DOUBLE) / nullif(count(*), 0) * 100, 0.0) AS company_conversion FROM dv)
+SELECT m.*, co.* FROM (
+  SELECT manager, count(*) AS calls, avg(hard_score) AS mean_hard_score, count(*) FILTER (WHERE {_SALE}) AS sales,
+    CAST(count(*) FILTER (WHERE {_SALE}) AS DOUBLE) / count(*) * 100 AS conversion
+  FROM dv WHERE manager IS NOT NULL GROUP BY manager) m, co"""
+_SUMMARY = f"""
+, summary AS (SELECT manager, count(call_id) AS calls, count(*) FILTER (WHERE {_SALE}) AS sales,
+    avg(hard_score) AS mean_hard_score FROM dv WHERE manager IS NOT NULL GROUP BY manager)
+"""
+QUALITY_LEADER_SQL = CLEAN_CTES + _SUMMARY + """
+SELECT 1 AS rank, manager, calls, sales, mean_hard_score FROM summary ORDER BY mean_hard_score DESC, manager LIMIT 1"""
+TOP_MANAGERS_SQL = CLEAN_CTES + _SUMMARY + """
+SELECT CAST(row_number() OVER (ORDER BY sales DESC, mean_hard_score DESC, manager) AS INTEGER) AS rank,
+  manager, calls, sales, mean_hard_score FROM summary ORDER BY rank LIMIT 3"""
+NEEDS_ATTENTION_SQL = CLEAN_CTES + _SUMMARY + """
+, top AS (SELECT manager FROM summary ORDER BY sales DESC, mean_hard_score DESC, manager LIMIT 3)
+SELECT CAST(row_number() OVER (ORDER BY mean_hard_score, manager) AS INTEGER) AS rank, manager, calls, sales,
+  mean_hard_score FROM summary WHERE manager NOT IN (SELECT manager FROM top) AND mean_hard_score < 4.0
+ORDER BY rank LIMIT 3"""
+MANAGER_LOSS_RANKING_SQL = CLEAN_CTES + """
+, m AS (SELECT manager, sum(lost_total) AS lost_total FROM priced_total WHERE manager IS NOT NULL GROUP BY manager)
+SELECT manager, lost_total, CAST(row_number() OVER (ORDER BY lost_total DESC, manager) AS INTEGER) AS rank,
+  CASE WHEN max(lost_total) OVER () = min(lost_total) OVER () THEN 0.0
+       ELSE (lost_total - min(lost_total) OVER ()) / (max(lost_total) OVER () - min(lost_total) OVER ()) END AS loss_heat
+FROM m"""
+STACKED_DAILY_SCORES_SQL = CLEAN_CTES + """
+, t AS (SELECT call_date, manager, avg(hard_score) AS mean_hard_score FROM dv
+        WHERE call_date IS NOT NULL AND manager IS NOT NULL GROUP BY 1, 2)
+SELECT call_date, manager, mean_hard_score,
+  sum(mean_hard_score) OVER (PARTITION BY call_date ORDER BY manager ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    AS stacked_hard_score
+FROM t"""
+SKILL_RANKING_SQL = CLEAN_CTES + """
+, m AS (""" + SKILL_MATRIX_SQL[len(CLEAN_CTES):] + """)
+SELECT CAST(row_number() OVER (ORDER BY mean_hard_score DESC, manager) AS INTEGER) AS rank, * FROM m"""
+SKILL_MATRIX_HEAT_SQL = (
+    CLEAN_CTES
+    + ", m AS (" + SKILL_MATRIX_SQL[len(CLEAN_CTES):] + ")\n"
+    + ", long AS (" + " UNION ALL ".join(f"SELECT manager, '{k}' AS skill, {k} AS mean FROM m" for k in schema.SKILLS) + ")\n"
+    + "SELECT manager, skill, mean, CASE WHEN mean IS NULL THEN NULL ELSE least(greatest(mean / 2.0, 0.0), 1.0) END AS heat"
+    + " FROM long"
+)
+LATEST_CALL_VERSIONS_SQL = """
+WITH lines AS (
+  SELECT l.*, b.started_at, nullif(""" + _strip("l.call_id") + """, '') AS call_key
+  FROM call_sheet_rows l JOIN export_batches b ON l.export_id = b.export_id
+  WHERE b.source = 'sheet' AND b.status = 'complete'),
+holding AS (
+  SELECT call_key, export_id, started_at, min(sheet_row) AS sheet_row FROM lines
+  WHERE call_key IS NOT NULL GROUP BY 1, 2, 3),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY call_key ORDER BY started_at DESC, export_id DESC) AS recency,
+    count(*) OVER (PARTITION BY call_key) AS versions,
+    first(export_id) OVER (PARTITION BY call_key ORDER BY started_at, export_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_export_id
+  FROM holding),
+cur AS (SELECT * FROM ranked WHERE recency = 1),
+prev AS (SELECT * FROM ranked WHERE recency = 2)
+SELECT cur.call_key AS call_id, cur.export_id, cur.sheet_row, cur.versions, cur.first_export_id,
+  CASE WHEN cur.versions = 1 THEN NULL ELSE NOT (""" + " AND ".join(
+    f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in schema.TEXT_COLUMNS if c != "call_id"
+) + """) END AS changed
+FROM cur
+LEFT JOIN prev ON prev.call_key = cur.call_key
+LEFT JOIN call_sheet_rows a ON a.export_id = cur.export_id AND a.sheet_row = cur.sheet_row
+LEFT JOIN call_sheet_rows b ON b.export_id = prev.export_id AND b.sheet_row = prev.sheet_row"""
+REPEATED_CALL_LINES_SQL = """
+SELECT export_id, min(sheet_row) AS first_row, call_id, count(*) AS copies, list_sort(list(sheet_row)) AS sheet_rows
+FROM call_sheet_rows
+WHERE export_id IN (SELECT export_id FROM export_batches WHERE source = 'sheet' AND status = 'complete')
+GROUP BY export_id, """ + ", ".join(schema.TEXT_COLUMNS) + """
+HAVING count(*) > 1"""
+CHECK_REQUIRED_COLUMNS_SQL = """
+WITH h AS (SELECT export_id, source, list_transform(header, lambda x: """ + _strip("x") + """) AS stripped
+           FROM export_batches WHERE header IS NOT NULL)
+SELECT export_id, source,
+  list_filter(""" + "[" + ", ".join(f"'{c}'" for c in schema.REQUIRED_COLUMNS) + "]" + """,
+    lambda r: NOT list_contains(list_transform(stripped, lambda x: """ + _HEADER_MAP + """[x]), r)) AS missing_required,
+  list_filter(stripped, lambda x: """ + _HEADER_MAP + """[x] IS NULL) AS unknown_headers,
+  len(list_filter(""" + "[" + ", ".join(f"'{c}'" for c in schema.REQUIRED_COLUMNS) + "]" + """,
+    lambda r: NOT list_contains(list_transform(stripped, lambda x: """ + _HEADER_MAP + """[x]), r))) = 0 AS usable
+FROM h"""
+RECONCILE_WORKBOOK_CALLS_SQL = """
+WITH wb AS (
+  SELECT nullif(""" + _strip("w.call_id") + """, '') AS call_id,
+    first(w.export_id ORDER BY b.started_at, w.export_id) AS workbook_export_id
+  FROM workbook_rows w JOIN export_batches b ON w.export_id = b.export_id
+  WHERE b.source = 'workbook' AND b.status = 'complete' GROUP BY 1),
+sh AS (
+  SELECT nullif(""" + _strip("l.call_id") + """, '') AS call_id,
+    first(l.export_id ORDER BY b.started_at, l.export_id) AS sheet_export_id
+  FROM call_sheet_rows l JOIN export_batches b ON l.export_id = b.export_id
+  WHERE b.source = 'sheet' AND b.status = 'complete' GROUP BY 1)
+SELECT wb.call_id, wb.workbook_export_id, sh.sheet_export_id, sh.sheet_export_id IS NOT NULL AS recovered
+FROM wb LEFT JOIN sh ON wb.call_id = sh.call_id WHERE wb.call_id IS NOT NULL"""
+VALIDATE_CALL_VALUES_SQL = """
+WITH l AS (SELECT * FROM call_sheet_rows
+           WHERE export_id IN (SELECT export_id FROM export_batches WHERE source = 'sheet' AND status = 'complete'))
+SELECT b.export_id, coalesce(c.lines, 0) AS lines, coalesce(c.bad_date, 0) AS bad_date, coalesce(c.bad_hard, 0) AS bad_hard,
+  coalesce(c.bad_soft, 0) AS bad_soft, coalesce(c.bad_skill, 0) AS bad_skill, coalesce(c.out_of_range, 0) AS out_of_range,
+  coalesce(c.null_call_id, 0) AS null_call_id, coalesce(c.null_manager, 0) AS null_manager
+FROM (SELECT export_id FROM export_batches WHERE source = 'sheet' AND status = 'complete') b
+LEFT JOIN (SELECT export_id, count(*) AS lines,
+  count(*) FILTER (WHERE call_date IS NOT NULL AND """ + _date("call_date") + """ IS NULL) AS bad_date,
+  count(*) FILTER (WHERE hard_score IS NOT NULL AND """ + _number("hard_score") + """ IS NULL) AS bad_hard,
+  count(*) FILTER (WHERE soft_score IS NOT NULL AND """ + _number("soft_score") + """ IS NULL) AS bad_soft,
+  CAST(sum(""" + " + ".join(
+    f"CASE WHEN {c} IS NOT NULL AND {_number(c)} IS NULL THEN 1 ELSE 0 END" for c in [*schema.SKILLS, "objection_score"]
+) + """) AS BIGINT) AS bad_skill,
+  CAST(sum(""" + " + ".join(
+    f"CASE WHEN {_number(c)} < {lo} OR {_number(c)} > {hi} THEN 1 ELSE 0 END" for c, (lo, hi) in schema.SCORE_SCALES.items()
+) + """) AS BIGINT) AS out_of_range,
+  count(*) FILTER (WHERE nullif(""" + _strip("call_id") + """, '') IS NULL) AS null_call_id,
+  count(*) FILTER (WHERE nullif(""" + _strip("manager") + """, '') IS NULL) AS null_manager
+  FROM l GROUP BY export_id) c ON b.export_id = c.export_id"""
+
+SQL_BY_REPORT.update({
+    "facet_options": FACET_OPTIONS_SQL,
+    "call_history": CALL_HISTORY_SQL,
+    "call_verdicts": CALL_VERDICTS_SQL,
+    "score_band_counts": SCORE_BAND_COUNTS_SQL,
+    "transfer_quality_by_manager": TRANSFER_QUALITY_BY_MANAGER_SQL,
+    "objection_handling_by_manager": OBJECTION_HANDLING_BY_MANAGER_SQL,
+    "manager_vs_company": MANAGER_VS_COMPANY_SQL,
+    "quality_leader": QUALITY_LEADER_SQL,
+    "top_managers": TOP_MANAGERS_SQL,
+    "needs_attention": NEEDS_ATTENTION_SQL,
+    "manager_loss_ranking": MANAGER_LOSS_RANKING_SQL,
+    "stacked_daily_scores": STACKED_DAILY_SCORES_SQL,
+    "skill_ranking": SKILL_RANKING_SQL,
+    "skill_matrix_heat": SKILL_MATRIX_HEAT_SQL,
+    "latest_call_versions": LATEST_CALL_VERSIONS_SQL,
+    "repeated_call_lines": REPEATED_CALL_LINES_SQL,
+    "check_required_columns": CHECK_REQUIRED_COLUMNS_SQL,
+    "reconcile_workbook_calls": RECONCILE_WORKBOOK_CALLS_SQL,
+    "validate_call_values": VALIDATE_CALL_VALUES_SQL,
+})
