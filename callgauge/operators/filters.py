@@ -211,8 +211,10 @@ def saved_view_rows(calls: DataFrame, views: DataFrame, columns: list[str] | Non
         F.when(F.col("audience") == "personal", F.array().cast("array<string>"))
         .otherwise(F.col("managers")).alias("managers"),
     )
-    explicit_range = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-    default_range = F.col("start_date").isNull() & F.col("end_date").isNull() & ~F.col("complaints_only")
+    # Complaint mode ignores dates: such a view gets every day and the undated rows.
+    complaints = F.col("complaints_only")
+    explicit_range = F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & ~complaints
+    default_range = F.col("start_date").isNull() & F.col("end_date").isNull() & ~complaints
     if lo is not None:
         lo_lit, hi_lit = F.lit(lo), F.lit(hi)
         span_from = F.when(explicit_range, F.greatest(F.col("start_date"), lo_lit)).otherwise(lo_lit)
