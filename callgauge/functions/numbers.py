@@ -23,9 +23,16 @@ SERIAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
 
 
 def parse_number(c: Column | str) -> Column:
-    """The stripped text as a double when it is a plain number, else NULL."""
-    s = ustrip(c)
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    """The stripped text as a double when it is a plain number, else NULL.
+
+    Most cells already hold a bare number, so they are matched first without
+    stripping; only the rest pay for the white-space removal.
+    """
+    raw = _col(c)
+    s = ustrip(raw)
+    return F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double")).when(
+        s.rlike(NUMBER_PATTERN), s.try_cast("double")
+    )
 
 
 def parse_call_date(c: Column | str) -> Column:

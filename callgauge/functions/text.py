@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from callgauge import schema
 
-# Leading or trailing Unicode white space: Java's Unicode-aware \s plus the
-# four information separators that Python's str.strip also removes.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
-_INNER_SPACE = r"(?U)[\s\x1c-\x1f]+"
+# Unicode white space as Python's str.strip removes it: the Unicode White_Space
+# characters plus the four information separators. Spelled out as one character
+# class, which Java matches much faster than its Unicode-aware \s.
+WHITE_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+_EDGE_SPACE = f"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+_INNER_SPACE = f"{WHITE_SPACE}+"
 
 
 def _col(c: Column | str) -> Column:

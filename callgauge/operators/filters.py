@@ -266,3 +266,74 @@ def personal_rows(view_rows: DataFrame, views: DataFrame) -> DataFrame:
     """A personal view's rows of its own agent: manager equals the view's manager_name."""
     personal = views.where(F.col("audience") == "personal").select("view_id", "manager_name")
     return view_rows.join(personal, "view_id").where(F.col("manager") == F.col("manager_name"))
+
+
+@dataclass(frozen=True)
+class Filters:
+    """One dashboard filter selection.
+
+    Dates: both bounds keep that inclusive range, one bound means no date
+    filter, none means the default (every dated row). Each facet takes ``None``
+    (its default), an empty list (no filter) or the values to keep.
+    Complaint mode replaces every other stage. ``personal`` views have no
+    manager facet.
+    """
+
+    start: object = None
+    end: object = None
+    managers: list[str] | None = None
+    call_types: list[str] | None = None
+    directions: list[str] | None = None
+    intents: list[str] | None = None
+    transfers: list[str] | None = None
+    results: list[str] | None = None
+    root_problems: list[str] | None = None
+    complaints_only: bool = False
+    personal: bool = False
+
+    def selection(self, facet: Facet) -> list[str] | None:
+        if facet.selection == "managers" and self.personal:
+            return []
+        return getattr(self, facet.selection)
+
+
+def apply_filters(calls: DataFrame, filters: Filters) -> DataFrame:
+    """Rows of cleaned calls kept by one filter selection, stages in cascade order.
+
+    As for the default view, one bounded aggregate (at most 128 pass masks)
+    decides which default stages stay on; the result is a single filter.
+    """
+    if filters.complaints_only:
+        return complaint_calls(calls)
+    if filters.start is not None and filters.end is not None:
+        date_pred = F.col("call_date").between(F.lit(filters.start), F.lit(filters.end))
+        dated = calls.where(date_pred)
+    elif filters.start is None and filters.end is None:
+        any_dated = calls.where(F.col("call_date").isNotNull()).limit(1).count() > 0
+        date_pred = F.col("call_date").isNotNull() if any_dated else F.lit(True)
+        dated = calls.where(date_pred)
+    else:
+        date_pred, dated = F.lit(True), calls
+    preds, forced, off = [], 0, 0
+    for k, f in enumerate(FACETS):
+        sel = filters.selection(f)
+        if sel is None:
+            preds.append(default_predicate(f.column))
+        elif sel:
+            preds.append(F.coalesce(F.col(f.column).isin(*sel), F.lit(False)))
+            forced |= 1 << k
+        else:
+            preds.append(F.lit(True))
+            off |= 1 << k
+    masks = dated.agg(F.collect_set(_mask(preds)).alias("m")).first()["m"] or []
+    on = decide_stages(list(masks), forced, off)
+    cond = date_pred
+    for k, p in enumerate(preds):
+        if on & (1 << k):
+            cond = cond & p
+    return calls.where(cond)
+
+
+def scope_to_manager(df: DataFrame, name: str) -> DataFrame:
+    """One agent's rows of a filtered view (the personal dashboard's scope)."""
+    return df.where(F.col("manager") == name)

@@ -12,12 +12,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_all(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add a consecutive 1-based ``rank`` in the given order.
-
-    Used on per-agent aggregates (one row per agent), never on call rows.
+def rank_all(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """Add a consecutive 1-based ``rank`` in the given order, without gathering rows into one task.
+
+    Rows are range-partitioned on the order (each partition holds a contiguous
+    slice of the ranking) and numbered within their partition; each partition's
+    offset is the number of rows in the partitions before it, taken from one
+    small per-partition count. The partitioned rows are checkpointed to the
+    shared folder first, so both passes see the same partitions even if a task
+    is retried. The order must be total (end it with a unique key).
     """
-    return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    spark = df.sparkSession
+    from callgauge.session import shared_dir
+
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parted = (
+        df.repartitionByRange(n, *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    sizes = sorted((r["_part"], r["count"]) for r in parted.groupBy("_part").count().collect())
+    offsets, total = [], 0
+    for part, count in sizes:
+        offsets += [F.lit(part), F.lit(total)]
+        total += count
+    offset = F.try_element_at(F.create_map(*offsets), F.col("_part")) if offsets else F.lit(0)
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return parted.withColumn("rank", (offset + local).cast("int")).drop("_part")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callgauge.operators import cleaning, filters
 from callgauge.operators.losses import price_losses
+from callgauge.plans.reuse import reused
 from callgauge.sources.directory import load_directory
 from callgauge.sources.tables import read_table
 from callgauge.sources.workbooks import ingest_workbook_reports
@@ -36,8 +37,15 @@ def directory(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_calls(spark: SparkSession, base: str) -> DataFrame:
-    """Current call versions of complete sheet exports, typed and with resolved agent names."""
-    return cleaning.clean_call_rows(lines(spark, base), batches(spark, base), directory(spark, base))
+    """Current call versions of complete sheet exports, typed and with resolved agent names.
+
+    Reused within the session for a time-to-live (see ``callgauge.plans.reuse``).
+    """
+    return reused(
+        spark,
+        f"clean:{base}",
+        lambda: cleaning.clean_call_rows(lines(spark, base), batches(spark, base), directory(spark, base)),
+    )
 
 
 def clean_workbook_calls(spark: SparkSession, base: str) -> DataFrame:
@@ -46,8 +54,8 @@ def clean_workbook_calls(spark: SparkSession, base: str) -> DataFrame:
 
 
 def default_calls(spark: SparkSession, base: str) -> DataFrame:
-    """The default view: cleaned calls kept by the default filter cascade."""
-    return filters.default_view(clean_calls(spark, base))
+    """The default view: cleaned calls kept by the default filter cascade (reused like the cleaned calls)."""
+    return reused(spark, f"default:{base}", lambda: filters.default_view(clean_calls(spark, base)))
 
 
 def priced_default_calls(spark: SparkSession, base: str) -> DataFrame:

@@ -80,3 +80,8 @@ def current_versions_only(spark: SparkSession, path: str) -> DataFrame:
     return cleaning.current_versions(
         exports.complete_sheet_lines(base.lines(spark, path), base.batches(spark, path))
     )
+
+
+def late_call_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Per complete sheet export, the lines dated more than 30 days before the export started."""
+    return versions.late_call_lines(base.lines(spark, path), base.batches(spark, path))

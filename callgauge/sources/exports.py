@@ -33,6 +33,19 @@ def column_for_header(raw_header: Column) -> Column:
     return F.try_element_at(header_map(), ustrip(raw_header))
 
 
+def normalize_headers(raw: DataFrame) -> DataFrame:
+    """Rename the columns of a raw export read with its source headers to column names.
+
+    Headers are stripped of Unicode white space and matched exactly; unknown
+    headers are kept under their stripped text.
+    """
+    names = []
+    for h in raw.columns:
+        stripped = h.strip()
+        names.append(schema.SOURCE_HEADERS.get(stripped, stripped))
+    return raw.toDF(*names)
+
+
 def normalize_export_headers(batches: DataFrame) -> DataFrame:
     """One row per export and header position (1-based) with the column it maps to."""
     return (

@@ -169,3 +169,46 @@ def test_saved_views_without_dates(spark, hand_calls):
     rows = [r.asDict() for r in undated.collect()]
     for v in view_df.collect():
         assert got.get(v["view_id"], set()) == brute_force_view(rows, v.asDict()), v
+
+
+def test_apply_filters_matches_brute_force(spark, hand_calls):
+    rows = [r.asDict() for r in hand_calls.collect()]
+    for v in make_views()[::7]:
+        view = dict(zip([f.split()[0] for f in VIEW_COLUMNS.split(", ")], v))
+        f = filters.Filters(
+            start=view["start_date"], end=view["end_date"], managers=view["managers"],
+            call_types=view["call_types"], directions=view["directions"], intents=view["intents"],
+            transfers=view["transfers"], results=view["results"], root_problems=view["root_problems"],
+            complaints_only=view["complaints_only"], personal=view["audience"] == "personal",
+        )
+        assert set(kept(filters.apply_filters(hand_calls, f))) == brute_force_view(rows, view), view
+
+
+def test_first_available(spark):
+    from callgauge.sources.fallback import first_available
+
+    empty = spark.createDataFrame([], "x int")
+    full = spark.createDataFrame([(1,)], "x int")
+
+    def broken():
+        raise OSError("unreadable")
+
+    assert first_available([("a", broken), ("b", lambda: empty), ("c", lambda: full)]).count() == 1
+    with pytest.raises(RuntimeError, match="no source"):
+        first_available([("a", broken), ("b", lambda: empty)])
+
+
+def test_late_call_lines(spark):
+    from callgauge.operators.versions import late_call_lines
+
+    # Made-up export log and lines: one export started on 2024-03-01.
+    batches = spark.createDataFrame(
+        [(1, "sheet", "complete", dt.datetime(2024, 3, 1, 9, 0)), (2, "sheet", "error", dt.datetime(2024, 3, 2))],
+        "export_id long, source string, status string, started_at timestamp",
+    )
+    lines = spark.createDataFrame(
+        [(1, 1, "2024-02-29"), (1, 2, "31.01.2024"), (1, 3, "2024-01-01 10:00:00"), (1, 4, "n/a"), (2, 1, "2024-01-01")],
+        "export_id long, sheet_row long, call_date string",
+    )
+    row = late_call_lines(lines, batches).collect()
+    assert [tuple(r) for r in row] == [(1, 4, 3, 1, 60)]
