@@ -442,3 +442,139 @@ SQL_BY_REPORT.update({
     "reconcile_workbook_calls": RECONCILE_WORKBOOK_CALLS_SQL,
     "validate_call_values": VALIDATE_CALL_VALUES_SQL,
 })
+
+
+# --- saved views and personal coaching ----------------------------------------------------
+
+_FACET_SQL = [
+    ("manager", "managers", "{t}.manager IS NOT NULL"),
+    ("call_type", "call_types", "{t}.call_type <> 'Холодний'"),
+    ("direction", "directions", "{t}.direction IS NOT NULL"),
+    ("intent", "intents", "{t}.intent <> 'Low'"),
+    ("transferred", "transfers", "{t}.transferred IS NOT NULL"),
+    ("result", "results", "{t}.result IS NOT NULL"),
+    ("root_problem", "root_problems", "{t}.root_problem IS NOT NULL"),
+]
+
+
+def _view_stages() -> str:
+    parts = ["""
+, any_dated AS (SELECT count(call_date) > 0 AS yes FROM clean),
+v AS (SELECT view_id, audience, manager_name, start_date, end_date, complaints_only, avg_check, cross_check, cross_pct,
+        CASE WHEN audience = 'personal' THEN CAST([] AS VARCHAR[]) ELSE managers END AS managers,
+        call_types, directions, intents, transfers, results, root_problems FROM report_views),
+f0 AS (
+  SELECT v.view_id, c.* FROM v, clean c, any_dated
+  WHERE NOT v.complaints_only AND (
+       (v.start_date IS NOT NULL AND v.end_date IS NOT NULL AND c.call_date BETWEEN v.start_date AND v.end_date)
+    OR ((v.start_date IS NULL) <> (v.end_date IS NULL))
+    OR (v.start_date IS NULL AND v.end_date IS NULL AND (NOT any_dated.yes OR c.call_date IS NOT NULL))))"""]
+    for k, (col, sel, pred) in enumerate(_FACET_SQL, start=1):
+        parts.append(f""",
+f{k} AS (
+  SELECT x.* FROM f{k - 1} x JOIN v ON x.view_id = v.view_id
+  WHERE CASE WHEN v.{sel} IS NULL THEN
+          NOT EXISTS (SELECT 1 FROM f{k - 1} y WHERE y.view_id = x.view_id AND {pred.format(t='y')})
+          OR coalesce({pred.format(t='x')}, false)
+        WHEN len(v.{sel}) = 0 THEN true
+        ELSE coalesce(list_contains(v.{sel}, x.{col}), false) END)""")
+    parts.append(""",
+svf AS (
+  SELECT * FROM f7
+  UNION ALL
+  SELECT v.view_id, c.* FROM v, clean c WHERE v.complaints_only AND starts_with(c.tone, 'Скарга')),
+mine AS (
+  SELECT s.* FROM svf s JOIN v ON s.view_id = v.view_id
+  WHERE v.audience = 'personal' AND s.manager = v.manager_name),
+pv AS (SELECT view_id, manager_name FROM v WHERE audience = 'personal')
+""")
+    return "".join(parts)
+
+
+VIEW_CTES = CLEAN_CTES + _view_stages()
+
+SAVED_VIEW_FILTER_SQL = VIEW_CTES + "SELECT view_id, export_id, sheet_row FROM svf"
+
+_VIEW_PRICED = """
+, vp AS (
+  SELECT s.*, v.avg_check, v.cross_check, v.cross_pct,
+    CASE WHEN s.root_problem IS NOT DISTINCT FROM 'Немає' THEN 0.0
+         ELSE (CASE WHEN s.intent = 'High' THEN 1.0 WHEN s.intent = 'Medium' THEN 0.5 ELSE 0.0 END) * v.avg_check END AS lost_main,
+    CASE WHEN s.root_problem IS NOT DISTINCT FROM 'Немає' AND s.cross_sell_tried IS NOT DISTINCT FROM 'Ні'
+         THEN v.cross_check * v.cross_pct / 100.0 ELSE 0.0 END AS lost_cross
+  FROM svf s JOIN v ON s.view_id = v.view_id)
+"""
+SAVED_VIEW_KPIS_SQL = VIEW_CTES + _VIEW_PRICED + f"""
+SELECT v.view_id, coalesce(a.calls, 0) AS calls, coalesce(a.mean_hard_score, 0.0) AS mean_hard_score,
+  coalesce(a.sales, 0) AS sales, coalesce(CAST(a.sales AS DOUBLE) / nullif(a.calls, 0) * 100, 0.0) AS conversion,
+  coalesce(a.lost_main, 0.0) AS lost_main, coalesce(a.lost_cross, 0.0) AS lost_cross,
+  coalesce(a.lost_total, 0.0) AS lost_total
+FROM v LEFT JOIN (
+  SELECT view_id, count(*) AS calls, avg(hard_score) AS mean_hard_score, count(*) FILTER (WHERE {_SALE}) AS sales,
+    sum(lost_main) AS lost_main, sum(lost_cross) AS lost_cross, sum(lost_main + lost_cross) AS lost_total
+  FROM vp GROUP BY view_id) a ON v.view_id = a.view_id"""
+SAVED_VIEW_LOSS_BY_REASON_SQL = VIEW_CTES + _VIEW_PRICED + """
+SELECT view_id, CASE WHEN root_problem = 'Немає' THEN 'Відсутність Крос-селу' ELSE root_problem END AS reason,
+  sum(lost_main + lost_cross) AS lost_total
+FROM vp WHERE lost_main + lost_cross > 0 AND root_problem IS NOT NULL GROUP BY view_id, root_problem"""
+PERSONAL_KPIS_SQL = VIEW_CTES + f"""
+SELECT pv.view_id, pv.manager_name, coalesce(a.calls, 0) AS calls, coalesce(a.mean_hard_score, 0.0) AS mean_hard_score,
+  coalesce(a.sales, 0) AS sales, coalesce(CAST(a.sales AS DOUBLE) / nullif(a.calls, 0) * 100, 0.0) AS conversion
+FROM pv LEFT JOIN (
+  SELECT view_id, count(*) AS calls, avg(hard_score) AS mean_hard_score, count(*) FILTER (WHERE {_SALE}) AS sales
+  FROM mine GROUP BY view_id) a ON pv.view_id = a.view_id"""
+PERSONAL_FUNNEL_SQL = VIEW_CTES + f"""
+, n AS (SELECT pv.view_id, count(m.view_id) AS n1,
+          count(*) FILTER (WHERE m.next_step IS NOT DISTINCT FROM 'Так') AS n2,
+          count(*) FILTER (WHERE m.view_id IS NOT NULL AND m.root_problem IS NOT DISTINCT FROM 'Немає') AS n3
+        FROM pv LEFT JOIN mine m ON pv.view_id = m.view_id GROUP BY pv.view_id)
+SELECT view_id, 1 AS stage_no, 'Всі дзвінки' AS stage, n1 AS n, coalesce(CAST(n1 AS DOUBLE) / nullif(n1, 0) * 100, 0.0) AS pct_of_all FROM n
+UNION ALL SELECT view_id, 2, 'Успішні угоди', n2, coalesce(CAST(n2 AS DOUBLE) / nullif(n1, 0) * 100, 0.0) FROM n
+UNION ALL SELECT view_id, 3, 'Продажів закрито', n3, coalesce(CAST(n3 AS DOUBLE) / nullif(n1, 0) * 100, 0.0) FROM n"""
+PERSONAL_DAILY_TREND_SQL = VIEW_CTES + f"""
+SELECT view_id, call_date, avg(cross_sell) AS mean_cross_sell, avg(ecosystem) AS mean_ecosystem,
+  avg(hard_score) AS mean_hard_score, count(call_id) AS calls, count(*) FILTER (WHERE {_SALE}) AS sales,
+  {_CONV.format(sale=_SALE)} AS conversion
+FROM mine WHERE call_date IS NOT NULL GROUP BY view_id, call_date"""
+TREND_VS_COMPANY_SQL = VIEW_CTES + f"""
+SELECT view_id, 'Компанія (Середнє)' AS who, call_date, avg(cross_sell) AS mean_cross_sell, avg(ecosystem) AS mean_ecosystem,
+  avg(hard_score) AS mean_hard_score, count(call_id) AS calls, count(*) FILTER (WHERE {_SALE}) AS sales,
+  {_CONV.format(sale=_SALE)} AS conversion
+FROM svf WHERE call_date IS NOT NULL AND view_id IN (SELECT view_id FROM mine) GROUP BY view_id, call_date
+UNION ALL
+SELECT view_id, 'Ти (Менеджер)', call_date, avg(cross_sell), avg(ecosystem), avg(hard_score), count(call_id),
+  count(*) FILTER (WHERE {_SALE}), {_CONV.format(sale=_SALE)}
+FROM mine WHERE call_date IS NOT NULL GROUP BY view_id, call_date"""
+SKILL_PROFILE_SQL = VIEW_CTES + """
+, both_ AS (SELECT s.*, s.manager = pv.manager_name AS me FROM svf s JOIN pv ON s.view_id = pv.view_id
+            WHERE s.view_id IN (SELECT view_id FROM mine))
+""" + " UNION ALL ".join(
+    f"SELECT view_id, '{k}' AS skill, avg({k}) FILTER (WHERE me) AS my_mean, avg({k}) AS company_mean "
+    f"FROM both_ GROUP BY view_id" for k in schema.SKILLS
+)
+PERSONAL_STANDING_SQL = VIEW_CTES + f"""
+, summary AS (SELECT view_id, manager, count(call_id) AS calls, count(*) FILTER (WHERE {_SALE}) AS sales,
+    avg(hard_score) AS mean_hard_score FROM svf WHERE manager IS NOT NULL
+    AND view_id IN (SELECT view_id FROM pv) GROUP BY view_id, manager),
+boards AS (
+  SELECT view_id, 'leader' AS board, row_number() OVER (PARTITION BY view_id ORDER BY mean_hard_score DESC, manager) AS rank,
+    manager, calls, sales, mean_hard_score FROM summary
+  UNION ALL
+  SELECT view_id, 'top', row_number() OVER (PARTITION BY view_id ORDER BY sales DESC, mean_hard_score DESC, manager),
+    manager, calls, sales, mean_hard_score FROM summary)
+SELECT b.view_id, b.board, CAST(b.rank AS INTEGER) AS rank, b.manager, b.calls, b.sales, b.mean_hard_score,
+  b.manager = pv.manager_name AS is_me
+FROM boards b JOIN pv ON b.view_id = pv.view_id
+WHERE (b.board = 'leader' AND b.rank = 1) OR (b.board = 'top' AND b.rank <= 3)"""
+
+SQL_BY_REPORT.update({
+    "saved_view_filter": SAVED_VIEW_FILTER_SQL,
+    "saved_view_kpis": SAVED_VIEW_KPIS_SQL,
+    "saved_view_loss_by_reason": SAVED_VIEW_LOSS_BY_REASON_SQL,
+    "personal_kpis": PERSONAL_KPIS_SQL,
+    "personal_funnel": PERSONAL_FUNNEL_SQL,
+    "personal_daily_trend": PERSONAL_DAILY_TREND_SQL,
+    "trend_vs_company": TREND_VS_COMPANY_SQL,
+    "skill_profile": SKILL_PROFILE_SQL,
+    "personal_standing": PERSONAL_STANDING_SQL,
+})
