@@ -578,3 +578,135 @@ SQL_BY_REPORT.update({
     "skill_profile": SKILL_PROFILE_SQL,
     "personal_standing": PERSONAL_STANDING_SQL,
 })
+
+
+# --- items, cards, outcomes and staging ---------------------------------------------------
+
+
+def _items(col: str) -> str:
+    cleaned = (
+        f"list_transform(string_split(coalesce({col}, ''), chr(10)), "
+        f"lambda x: replace(replace({_strip('x')}, '- ', ''), '* ', ''))"
+    )
+    return f"list_filter({cleaned}, lambda x: x <> '' AND lower(x) NOT IN ('немає', 'ні', '-'))"
+
+
+FEEDBACK_ITEMS_SQL = CLEAN_CTES + f"""
+, lists AS (
+  SELECT export_id, sheet_row, 'strengths' AS list, {_items('strengths')} AS items FROM dv
+  UNION ALL SELECT export_id, sheet_row, 'weaknesses', {_items('weaknesses')} FROM dv)
+SELECT export_id, sheet_row, list, CAST(generate_subscripts(items, 1) AS INTEGER) AS item_no, unnest(items) AS item
+FROM lists"""
+
+_CARD_COMMON = f"""call_id, manager, call_date, client_phone, direction, call_type, intent, tone, hard_score,
+  CAST(trunc(soft_score) AS INTEGER) AS soft_points, {_BAND} AS score_band,
+  coalesce(starts_with(tone, 'Скарга'), false) AS is_complaint, {_TRANSFER} AS transfer_verdict"""
+_CARD_NOTES = f"""{_items('strengths')} AS strengths_items, {_items('weaknesses')} AS weaknesses_items,
+  audio_url, rationale, CASE WHEN nullif({_strip('review')}, '') IS NULL THEN NULL ELSE review END AS review"""
+EXECUTIVE_CALL_CARDS_SQL = CLEAN_CTES + f"""
+SELECT export_id, sheet_row, {_CARD_COMMON}, {_OBJECTION} AS objection_verdict,
+  CASE WHEN {_SALE} THEN 'won' WHEN coalesce({_REFUSED}, false) OR coalesce(contains(result, 'Відмова'), false)
+       THEN 'refused' ELSE 'open' END AS severity,
+  result, result_desc, objection_details, {_CARD_NOTES}, insight,
+  CASE WHEN lost_total > 0 THEN lost_total END AS lost_money
+FROM priced_total"""
+
+_CLASS = """CASE
+    WHEN lower(result) SIMILAR TO '.*(viber|вайбер|telegram|телеграм|месенджер).*' THEN 'Перехід у месенджер'
+    WHEN lower(result) SIMILAR TO '.*(відмов|скасовано|немає).*' THEN 'Відмова'
+    WHEN lower(result) SIMILAR TO '.*(думає|порадить|вирішує|замір).*' THEN 'Клієнт думає'
+    WHEN contains(lower(result), 'передзвон') OR contains(lower(result), 'зв''яз') THEN 'Домовились передзвонити'
+    WHEN lower(result) SIMILAR TO '.*(сервіс|консультац|уточнення).*' THEN 'Сервісний дзвінок'
+    WHEN lower(result) SIMILAR TO '.*(оформ|підтверд|роботі|змінено|скоригов|продаж|купив|успіш).*' THEN 'Продаж закрито'
+    ELSE result END"""
+OUTCOME_CLASSES_SQL = CLEAN_CTES + f"""
+SELECT result, {_CLASS} AS outcome, count(*) AS calls FROM dv WHERE result IS NOT NULL GROUP BY result"""
+OUTCOME_SHARES_SQL = CLEAN_CTES + f"""
+, c AS (SELECT {_CLASS} AS outcome, count(*) AS calls FROM dv WHERE result IS NOT NULL GROUP BY 1)
+SELECT outcome, calls, CAST(calls AS DOUBLE) / sum(calls) OVER () * 100 AS share FROM c"""
+PERSONAL_OUTCOMES_SQL = VIEW_CTES + f"""
+SELECT view_id, {_CLASS} AS outcome, count(*) AS calls FROM mine WHERE result IS NOT NULL GROUP BY 1, 2"""
+PERSONAL_CALL_CARDS_SQL = VIEW_CTES + f"""
+SELECT view_id, export_id, sheet_row, {_CARD_COMMON},
+  CASE WHEN {_SALE} THEN 'won' WHEN coalesce({_REFUSED}, false) THEN 'refused' ELSE 'open' END AS severity,
+  result, result_desc, {_CARD_NOTES}, advice
+FROM mine"""
+MANAGER_SCORECARD_HEAT_SQL = CLEAN_CTES + f"""
+, s AS ({MANAGER_SCORECARD_SQL[len(CLEAN_CTES):]})
+SELECT manager,
+  CASE WHEN conversion IS NULL THEN NULL WHEN max(conversion) OVER () = min(conversion) OVER () THEN 0.0
+       ELSE (conversion - min(conversion) OVER ()) / (max(conversion) OVER () - min(conversion) OVER ()) END AS conversion_heat,
+  CASE WHEN mean_hard_score IS NULL THEN NULL WHEN max(mean_hard_score) OVER () = min(mean_hard_score) OVER () THEN 0.0
+       ELSE (mean_hard_score - min(mean_hard_score) OVER ()) / (max(mean_hard_score) OVER () - min(mean_hard_score) OVER ()) END
+    AS hard_score_heat
+FROM s"""
+INGEST_SHEET_EXPORTS_SQL = f"""
+WITH chk AS ({CHECK_REQUIRED_COLUMNS_SQL})
+SELECT l.export_id, l.sheet_row, b.started_at, b.file_name, {", ".join("l." + c for c in schema.TEXT_COLUMNS)}
+FROM call_sheet_rows l JOIN export_batches b ON l.export_id = b.export_id
+WHERE b.source = 'sheet' AND b.status = 'complete'
+  AND l.export_id IN (SELECT export_id FROM chk WHERE usable)"""
+_SERIAL_TS = (
+    "(TIMESTAMP '1899-12-30 00:00:00' + to_seconds(CAST(round(CAST(call_date AS DECIMAL(38, 10)) * 86400) AS BIGINT)))"
+)
+INGEST_WORKBOOK_REPORTS_SQL = f"""
+SELECT w.export_id, w.sheet_row,
+  CASE WHEN regexp_full_match(call_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+         THEN try_strptime(call_date, '%Y-%m-%d %H:%M:%S')
+       WHEN regexp_full_match(call_date, '[0-9]+(\\.[0-9]+)?') THEN {_SERIAL_TS} END AS call_ts,
+  {", ".join("w." + c for c in schema.WORKBOOK_COLUMNS if c != "call_date")}
+FROM workbook_rows w WHERE w.export_id IN (SELECT export_id FROM export_batches WHERE status = 'complete')"""
+ASSEMBLE_CALLS_WITH_FALLBACK_SQL = """
+WITH n AS (SELECT export_id, count(*) AS n FROM call_sheet_rows GROUP BY 1
+           UNION ALL SELECT export_id, count(*) FROM workbook_rows GROUP BY 1),
+a AS (SELECT b.*, coalesce(n.n, 0) AS n,
+        CASE WHEN b.status = 'complete' AND coalesce(n.n, 0) > 0 AND b.source = 'sheet' THEN 2
+             WHEN b.status = 'complete' AND coalesce(n.n, 0) > 0 AND b.source = 'workbook' THEN 1 ELSE 0 END AS pref
+      FROM export_batches b LEFT JOIN n ON b.export_id = n.export_id),
+best AS (SELECT refresh_id, max(pref) AS pref,
+           arg_max(source, pref * 10000000000000000000 + export_id) AS source,
+           arg_max(export_id, pref * 10000000000000000000 + export_id) AS export_id,
+           arg_max(n, pref * 10000000000000000000 + export_id) AS n,
+           count(*) FILTER (WHERE status <> 'complete') AS failed_attempts
+         FROM a GROUP BY refresh_id)
+SELECT refresh_id, CASE WHEN pref > 0 THEN source END AS source_used, CASE WHEN pref > 0 THEN export_id END AS export_id,
+  CASE WHEN pref > 0 THEN n ELSE 0 END AS rows_used, failed_attempts
+FROM best"""
+LATE_CALL_LINES_SQL = f"""
+WITH l AS (
+  SELECT l.export_id, {_date('l.call_date')} AS call_day, CAST(b.started_at AS DATE) AS export_day
+  FROM call_sheet_rows l JOIN export_batches b ON l.export_id = b.export_id
+  WHERE b.source = 'sheet' AND b.status = 'complete')
+SELECT export_id, count(*) AS lines, count(call_day) AS dated_lines,
+  count(*) FILTER (WHERE date_diff('day', call_day, export_day) > 30) AS late_lines,
+  CAST(max(date_diff('day', call_day, export_day)) AS INTEGER) AS max_days_late
+FROM l GROUP BY export_id"""
+STREAM_DAILY_TOTALS_SQL = CLEAN_CTES + """
+SELECT call_date, count(*) AS lines, count(*) FILTER (WHERE root_problem IS NOT DISTINCT FROM 'Немає') AS sales,
+  sum(CASE WHEN root_problem IS NOT DISTINCT FROM 'Немає'
+           THEN CASE WHEN cross_sell_tried IS NOT DISTINCT FROM 'Ні' THEN 15.0 ELSE 0.0 END
+           ELSE (CASE WHEN intent = 'High' THEN 1.0 WHEN intent = 'Medium' THEN 0.5 ELSE 0.0 END) * 1500.0 END) AS lost_total
+FROM clean WHERE call_date IS NOT NULL GROUP BY call_date"""
+STREAM_COMPLAINT_ALERTS_SQL = f"""
+SELECT l.export_id, l.sheet_row, nullif({_strip('l.call_id')}, '') AS call_id, {_strip('l.manager')} AS login,
+  {_date('l.call_date')} AS call_date, l.tone, b.started_at AS alerted_at
+FROM call_sheet_rows l JOIN export_batches b ON l.export_id = b.export_id
+WHERE b.source = 'sheet' AND b.status = 'complete' AND starts_with(l.tone, 'Скарга')"""
+
+SQL_BY_REPORT.update({
+    "feedback_items": FEEDBACK_ITEMS_SQL,
+    "executive_call_cards": EXECUTIVE_CALL_CARDS_SQL,
+    "outcome_classes": OUTCOME_CLASSES_SQL,
+    "outcome_shares": OUTCOME_SHARES_SQL,
+    "personal_outcomes": PERSONAL_OUTCOMES_SQL,
+    "personal_call_cards": PERSONAL_CALL_CARDS_SQL,
+    "manager_scorecard_heat": MANAGER_SCORECARD_HEAT_SQL,
+    "ingest_sheet_exports": INGEST_SHEET_EXPORTS_SQL,
+    "ingest_workbook_reports": INGEST_WORKBOOK_REPORTS_SQL,
+    "assemble_calls_with_fallback": ASSEMBLE_CALLS_WITH_FALLBACK_SQL,
+    "late_call_lines": LATE_CALL_LINES_SQL,
+    "refresh_call_snapshot": CLEAN_CALL_ROWS_SQL,
+    "stream_current_calls": CLEAN_CALL_ROWS_SQL,
+    "stream_daily_totals": STREAM_DAILY_TOTALS_SQL,
+    "stream_complaint_alerts": STREAM_COMPLAINT_ALERTS_SQL,
+})
