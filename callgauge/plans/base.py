@@ -39,7 +39,7 @@ def directory(spark: SparkSession, base: str) -> DataFrame:
 def clean_calls(spark: SparkSession, base: str) -> DataFrame:
     """Current call versions of complete sheet exports, typed and with resolved agent names.
 
-    Reused within the session for a time-to-live (see ``callgauge.plans.reuse``).
+    Reused within the session when the session enables it (see ``callgauge.plans.reuse``).
     """
     return reused(
         spark,
@@ -54,7 +54,7 @@ def clean_workbook_calls(spark: SparkSession, base: str) -> DataFrame:
 
 
 def default_calls(spark: SparkSession, base: str) -> DataFrame:
-    """The default view: cleaned calls kept by the default filter cascade (reused like the cleaned calls)."""
+    """The default view: cleaned calls kept by the default filter cascade (reused like the cleaned calls when enabled)."""
     return reused(spark, f"default:{base}", lambda: filters.default_view(clean_calls(spark, base)))
 
 

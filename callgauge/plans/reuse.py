@@ -1,11 +1,16 @@
-"""Reuse of the cleaned calls within a session, for a time-to-live.
-
-Every report starts from the same cleaned calls and default view. Within one
-session they are persisted (memory, spilling to disk) the first time a report
-needs them and reused by later reports for ``TTL_SECONDS``, after which they
-are rebuilt from the exports, so new exports show up within that time. Only a
-few entries are kept per session; the oldest is released first. A lost
-executor's cached blocks are recomputed from the lineage.
+"""Optional reuse of the cleaned calls within a session, for a time-to-live.
+
+Every report starts from the same cleaned calls and default view. A session
+that serves many reports (a dashboard server) can set
+``callgauge.reuse.seconds`` to a positive time-to-live: the cleaned calls and
+the default view are then persisted (memory, spilling to disk) the first time
+a report needs them and reused by later reports until they are older than
+that, after which they are rebuilt from the exports. Only a few entries are
+kept per session; the oldest is released first. A lost executor's cached
+blocks are recomputed from the lineage.
+
+Reuse is off by default: a single report then reads only the columns it needs
+straight from the exports, which is what a one-off job on a large table wants.
 """
 
 from __future__ import annotations
@@ -17,14 +22,17 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-TTL_SECONDS = 600.0
+REUSE_CONF = "callgauge.reuse.seconds"
 MAX_ENTRIES = 4
 
 _entries: OrderedDict[tuple[str, str], tuple[DataFrame, float]] = OrderedDict()
 
 
-def reused(spark: SparkSession, key: str, build: Callable[[], DataFrame], ttl_seconds: float = TTL_SECONDS) -> DataFrame:
-    """The persisted result of ``build()`` for ``key``, rebuilt when older than ``ttl_seconds``."""
+def reused(spark: SparkSession, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The persisted result of ``build()`` for ``key`` when reuse is on, else ``build()`` itself."""
+    ttl_seconds = float(spark.conf.get(REUSE_CONF, "0") or 0)
+    if ttl_seconds <= 0:
+        return build()
     slot = (spark.sparkContext.applicationId, key)
     now = time.time()
     found = _entries.get(slot)

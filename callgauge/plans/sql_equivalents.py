@@ -710,3 +710,56 @@ SQL_BY_REPORT.update({
     "stream_daily_totals": STREAM_DAILY_TOTALS_SQL,
     "stream_complaint_alerts": STREAM_COMPLAINT_ALERTS_SQL,
 })
+
+
+# --- directory, workbook cleaning and lookup ------------------------------------------------
+
+DIRECTORY_CONFLICTS_SQL = "WITH " + DIRECTORY_SQL.strip() + f""",
+d AS (SELECT {_strip('username')} AS login, row_no FROM staff_directory)
+SELECT 'login_repeated' AS kind, login AS value, [login] AS logins, list_sort(list(row_no)) AS row_nos
+FROM d GROUP BY login HAVING count(*) >= 2
+UNION ALL
+SELECT 'name_shared', display_name, list(login ORDER BY login), list(row_no ORDER BY login)
+FROM directory WHERE display_name IS NOT NULL GROUP BY display_name HAVING count(*) >= 2"""
+
+
+def _workbook_typed_columns() -> str:
+    cols = []
+    for c in schema.CLEAN_COLUMNS:
+        if c == "advice":
+            continue
+        if c in ("export_id", "sheet_row"):
+            cols.append(f"w.{c}")
+        elif c == "call_id":
+            cols.append(f"nullif({_strip('w.call_id')}, '') AS call_id")
+        elif c == "call_date":
+            cols.append("CAST(w.call_ts AS DATE) AS call_date")
+        elif c == "manager":
+            cols.append(f"coalesce(d.display_name, {_strip('w.manager')}) AS manager")
+        elif c == "login":
+            cols.append(f"{_strip('w.manager')} AS login")
+        elif c == "result":
+            cols.append("w.result_plain AS result")
+        elif c in ("hard_score", "soft_score"):
+            cols.append(f"coalesce({_number('w.' + c)}, 0.0) AS {c}")
+        elif c in schema.NUMERIC_COLUMNS:
+            cols.append(f"{_number('w.' + c)} AS {c}")
+        else:
+            cols.append(f"w.{c}")
+    return ",\n  ".join(cols)
+
+
+CLEAN_WORKBOOK_ROWS_SQL = "WITH " + DIRECTORY_SQL.strip() + f""",
+w AS ({INGEST_WORKBOOK_REPORTS_SQL})
+SELECT {_workbook_typed_columns()}
+FROM w LEFT JOIN directory d ON d.login = {_strip('w.manager')} AND d.display_name IS NOT NULL"""
+
+CALL_LOOKUP_SQL = CLEAN_CTES + """
+, busiest AS (SELECT call_id FROM clean WHERE call_id IS NOT NULL GROUP BY call_id ORDER BY count(*) DESC, call_id LIMIT 1)
+SELECT * FROM clean WHERE call_id = (SELECT call_id FROM busiest)"""
+
+SQL_BY_REPORT.update({
+    "directory_conflicts": DIRECTORY_CONFLICTS_SQL,
+    "clean_workbook_rows": CLEAN_WORKBOOK_ROWS_SQL,
+    "call_lookup": CALL_LOOKUP_SQL,
+})
