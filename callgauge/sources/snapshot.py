@@ -82,6 +82,31 @@ def read_snapshot(spark: SparkSession, root: str, columns: list[str] | None = No
     return df.select(*columns) if columns else df
 
 
+def commit_version(spark: SparkSession, root: str, df: DataFrame, partition_by: list[str] | None = None,
+                   now: float | None = None) -> str:
+    """Write ``df`` as a new immutable version under ``root`` and commit it; returns the version name."""
+    now = time.time() if now is None else now
+    found = latest_version(spark, root)
+    if found is not None and found[1] >= now:
+        # Keep versions in commit order even when the clock has not moved on.
+        now = found[1] + 0.001
+    version = _version_name(now)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet("/".join([root.rstrip("/"), version]))
+    _Fs(spark, root).write_new(json.dumps({"version": version, "refreshed_at": now}), COMMITS, f"{version}.json")
+    return version
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version under ``root``, or None when nothing was committed yet."""
+    found = latest_version(spark, root)
+    if found is None:
+        return None
+    return spark.read.parquet("/".join([root.rstrip("/"), found[0]]))
+
+
 def refresh_snapshot(spark: SparkSession, build: Callable[[], DataFrame], root: str, ttl_seconds: float = 600,
                      force: bool = False, columns: list[str] | None = None, now: float | None = None) -> DataFrame:
     """Rebuild the snapshot unless the last one is younger than ``ttl_seconds``; return its rows."""
@@ -89,7 +114,5 @@ def refresh_snapshot(spark: SparkSession, build: Callable[[], DataFrame], root:
     found = latest_version(spark, root)
     if found is not None and not force and now - found[1] < ttl_seconds:
         return read_snapshot(spark, root, columns)
-    version = _version_name(now)
-    build().write.mode("errorifexists").partitionBy("call_date").parquet("/".join([root.rstrip("/"), version]))
-    _Fs(spark, root).write_new(json.dumps({"version": version, "refreshed_at": now}), COMMITS, f"{version}.json")
+    commit_version(spark, root, build(), ["call_date"], now)
     return read_snapshot(spark, root, columns)

@@ -13,8 +13,9 @@ and hands each micro-batch (a set of whole exports) to ``merge_batch``:
   already present by (export_id, sheet_row). Replaying a batch after a stop is
   therefore harmless: the result is the same, with no row missing or twice.
 * Daily totals are recomputed for every date the batch touched (dates of added
-  and retracted rows) from the merged table, and written by the same dynamic
-  partition overwrite, so a replay never double counts.
+  and retracted rows) from the merged table; the small totals table is written
+  as a new committed version (untouched dates carried over), so a replay never
+  double counts and readers never see a half-written table.
 
 Complaint alerts need no state: each complaint line is appended once through
 the file sink, whose commit log makes the output exactly-once across restarts.
@@ -35,6 +36,7 @@ from callgauge.functions.numbers import parse_call_date
 from callgauge.functions.text import is_complaint, is_sale, strip_or_null, ustrip
 from callgauge.operators import cleaning
 from callgauge.operators.losses import price_losses
+from callgauge.sources.snapshot import commit_version, read_latest
 
 BUCKETS = 64
 
@@ -108,8 +110,8 @@ class CurrentCallsState:
 
     def daily_totals(self, spark: SparkSession) -> DataFrame:
         """Totals per date; dates whose rows were all retracted hold zeros and are left out."""
-        totals = spark.read.parquet(self.totals).where(F.col("lines") > 0)
-        return totals.select("call_date", "lines", "sales", "lost_total")
+        totals = read_latest(spark, self.totals)
+        return totals.where(F.col("lines") > 0).select("call_date", "lines", "sales", "lost_total")
 
 
 def merge_batch(spark: SparkSession, raw: DataFrame, batches: DataFrame, directory: DataFrame,
@@ -149,12 +151,10 @@ def merge_batch(spark: SparkSession, raw: DataFrame, batches: DataFrame, directo
     )
 
     current = spark.read.parquet(state.table)
-    totals = _daily_totals(current, touched_dates)
-    (
-        totals.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("call_date").parquet(state.totals)
-    )
+    fresh = _daily_totals(current, touched_dates)
+    previous = read_latest(spark, state.totals)
+    totals = fresh if previous is None else previous.join(touched_dates, "call_date", "left_anti").unionByName(fresh)
+    commit_version(spark, state.totals, totals.coalesce(1))
     _remove_own_folder(spark, stage)
 
 
