@@ -54,13 +54,6 @@ def default_predicate(column: str) -> Column:
     return cond
 
 
-def default_on(facet_column: str, value: Column) -> Column:
-    """Whether a value offered by a facet is selected by default."""
-    if facet_column in DEFAULT_EXCLUDED:
-        return value != DEFAULT_EXCLUDED[facet_column]
-    return F.lit(True)
-
-
 def _mask(passes: list[Column]) -> Column:
     """Seven pass flags packed into one int, bit k for facet stage k."""
     out = F.lit(0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callgauge.operators import cleaning, versions
+from callgauge.operators import versions
 from callgauge.plans import base
 from callgauge.sources import directory as staff
 from callgauge.sources import exports
@@ -75,13 +75,6 @@ def unknown_manager_logins(spark: SparkSession, path: str) -> DataFrame:
     return versions.unknown_manager_logins(base.clean_calls(spark, path), base.directory(spark, path))
 
 
-def current_versions_only(spark: SparkSession, path: str) -> DataFrame:
-    """Staged lines reduced to each call's current version (before typing)."""
-    return cleaning.current_versions(
-        exports.complete_sheet_lines(base.lines(spark, path), base.batches(spark, path))
-    )
-
-
 def late_call_lines(spark: SparkSession, path: str) -> DataFrame:
     """Per complete sheet export, the lines dated more than 30 days before the export started."""
     return versions.late_call_lines(base.lines(spark, path), base.batches(spark, path))
