@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -89,3 +91,39 @@ def round_tenth(x: Column | str) -> Column:
 def rounded_pct(part: Column | str, whole: Column | str) -> Column:
     """Table conversion: part / whole * 100 rounded to a tenth; NULL when whole is 0."""
     return round_tenth(pct_or_null(part, whole))
+
+
+# Microseconds from 0001-01-01 to 1970-01-01, so any timestamp maps to a non-negative count.
+_MICROS_BEFORE_EPOCH = Decimal(62135596800000000)
+_LONG_OFFSET = Decimal(2**63)  # maps any bigint to a non-negative number
+_SHIFT = Decimal(10**20)  # room for the shifted export_id
+
+
+def _dec(value: Decimal) -> Column:
+    return F.lit(value).cast("decimal(38,0)")
+
+
+def version_key(started_at: Column | str, export_id: Column | str) -> Column:
+    """One decimal that orders exports by start time, then export_id.
+
+    Packing both into a single fixed-width number lets ``max``/``min`` run as a
+    hash aggregate (a struct-valued maximum would need a sort aggregate).
+    """
+    # Wall-clock microseconds since 0001-01-01, computed from the fields of a
+    # timestamp without time zone, so no session time zone enters the order.
+    ts = _col(started_at).cast("timestamp_ntz")
+    seconds_of_day = (
+        F.hour(ts).cast("decimal(38,6)") * 3600 + F.minute(ts).cast("decimal(38,6)") * 60 + F.date_part(F.lit("SECOND"), ts)
+    )
+    micros = (
+        F.unix_date(F.to_date(ts)).cast("decimal(38,0)") * _dec(Decimal(86_400_000_000))
+        + (seconds_of_day * 1_000_000).cast("decimal(38,0)")
+        + _dec(_MICROS_BEFORE_EPOCH)
+    )
+    ident = _col(export_id).cast("decimal(38,0)") + _dec(_LONG_OFFSET)
+    return (micros * _dec(_SHIFT) + ident).cast("decimal(38,0)")
+
+
+def export_of_version(key: Column | str) -> Column:
+    """The export_id packed into a ``version_key``."""
+    return (F.pmod(_col(key), _dec(_SHIFT)) - _dec(_LONG_OFFSET)).cast("long")

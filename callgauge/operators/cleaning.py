@@ -5,8 +5,9 @@ call_id; only the lines of the latest export holding a call (by the export's
 start time, then export_id) are its current version. Lines without a call_id
 have no versions and are all kept.
 
-Version selection is an aggregate (partial on the map side) followed by a
-semi-join on (call_key, export_id): no window over call_id, so a call repeated
+Version selection is a hash aggregate of one packed (start time, export_id)
+key per call (partial on the map side) followed by a semi-join on
+(call_key, export_id): no window over call_id, so a call repeated
 in many exports never has to sit in one sorted partition, and adaptive skew
 handling can split a hot join key.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgauge import schema
-from callgauge.functions.numbers import parse_call_date, parse_number
+from callgauge.functions.numbers import export_of_version, parse_call_date, parse_number, version_key
 from callgauge.functions.text import strip_or_null, ustrip
 
 
@@ -31,8 +32,8 @@ def current_versions(lines: DataFrame) -> DataFrame:
     with_id = keyed.where(F.col("call_key").isNotNull())
     latest = (
         with_id.groupBy("call_key")
-        .agg(F.max(F.struct("started_at", "export_id")).alias("latest"))
-        .select("call_key", F.col("latest.export_id").alias("export_id"))
+        .agg(F.max(version_key("started_at", "export_id")).alias("latest"))
+        .select("call_key", export_of_version("latest").alias("export_id"))
     )
     current = with_id.join(latest, ["call_key", "export_id"], "left_semi")
     return current.unionByName(keyed.where(F.col("call_key").isNull())).drop("call_key")

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from callgauge import schema
-from callgauge.functions.numbers import parse_call_date
+from callgauge.functions.numbers import export_of_version, parse_call_date, version_key
 from callgauge.functions.text import is_complaint, is_sale, strip_or_null, ustrip
 from callgauge.operators import cleaning
 from callgauge.operators.losses import price_losses
@@ -65,8 +65,8 @@ def _latest_only(rows: DataFrame) -> DataFrame:
     with_id = rows.where(F.col("call_id").isNotNull())
     latest = (
         with_id.groupBy("call_id")
-        .agg(F.max(F.struct("started_at", "export_id")).alias("v"))
-        .select("call_id", F.col("v.export_id").alias("export_id"))
+        .agg(F.max(version_key("started_at", "export_id")).alias("v"))
+        .select("call_id", export_of_version("v").alias("export_id"))
     )
     return with_id.join(latest, ["call_id", "export_id"], "left_semi").unionByName(
         rows.where(F.col("call_id").isNull())

@@ -103,3 +103,21 @@ def test_cell_timestamp(spark):
                      parse_cell_timestamp)
     assert got == [dt.datetime(2024, 1, 15, 11, 17, 4), dt.datetime(2024, 2, 7), dt.datetime(2024, 2, 7, 12),
                    dt.datetime(2024, 1, 30, 10, 30), None, None, None]
+
+
+def test_version_key_orders_by_time_then_export(spark):
+    from callgauge.functions.numbers import export_of_version, version_key
+
+    rows = [
+        (dt.datetime(2024, 1, 9, 20, 30, 0, 13707), 4000000000002),
+        (dt.datetime(2024, 1, 9, 20, 30, 0, 13707), 4000000000001),
+        (dt.datetime(1, 1, 1), -(2**63)),
+        (dt.datetime(9999, 12, 31, 23, 59, 59, 999999), 2**63 - 1),
+        (dt.datetime(2024, 1, 9, 20, 30, 0, 13708), 1),
+        (dt.datetime(2023, 1, 1), 5),
+    ]
+    df = spark.createDataFrame(rows, "started_at timestamp_ntz, export_id long")
+    keyed = df.select("started_at", "export_id", version_key("started_at", "export_id").alias("k"))
+    got = [(r.started_at, r.export_id) for r in keyed.orderBy("k").collect()]
+    assert got == sorted(rows)
+    assert all(r[0] == r[1] for r in keyed.select(export_of_version("k"), "export_id").collect())
