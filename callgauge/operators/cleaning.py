@@ -71,17 +71,42 @@ def resolve_managers(calls: DataFrame, directory: DataFrame) -> DataFrame:
     return joined.withColumn("manager", F.coalesce("_display_name", "login")).drop("_dir_login", "_display_name")
 
 
+def require_columns(df: DataFrame) -> None:
+    """Stop with an error naming every required column the calls lack."""
+    missing = [c for c in schema.REQUIRED_COLUMNS if c not in df.columns]
+    if missing:
+        raise ValueError(f"calls lack required columns: {', '.join(missing)}")
+
+
+def _result_column(df: DataFrame):
+    """The result text: the result title when that column exists, else the short result label."""
+    if "result_title" in df.columns:
+        return F.col("result_title")
+    if "result_plain" in df.columns:
+        return F.col("result_plain")
+    return None
+
+
 def clean_call_rows(lines: DataFrame, batches: DataFrame, directory: DataFrame) -> DataFrame:
-    """The typed table of current call versions that every report reads."""
+    """The typed table of current call versions that every report reads.
+
+    Optional columns absent from the exports stay absent (reports that need
+    them skip that part); a missing required column is an error.
+    """
+    require_columns(lines)
     exports = batches.where((F.col("source") == "sheet") & (F.col("status") == "complete")).select(
         "export_id", "started_at"
     )
     staged = lines.join(exports, "export_id", "inner")
     current = current_versions(staged)
-    typed = type_values(current).withColumn("call_date", parse_call_date("call_date"))
-    typed = typed.withColumn("result", F.col("result_title"))
+    typed = type_values(current)
+    if "call_date" in typed.columns:
+        typed = typed.withColumn("call_date", parse_call_date("call_date"))
+    result = _result_column(typed)
+    if result is not None:
+        typed = typed.withColumn("result", result)
     resolved = resolve_managers(typed, directory)
-    return resolved.select(*schema.CLEAN_COLUMNS)
+    return resolved.select(*[c for c in schema.CLEAN_COLUMNS if c in resolved.columns])
 
 
 def clean_workbook_rows(staged: DataFrame, directory: DataFrame) -> DataFrame:

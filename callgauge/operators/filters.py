@@ -45,6 +45,11 @@ FACETS: list[Facet] = [
 DEFAULT_EXCLUDED: dict[str, str] = {"call_type": schema.COLD, "intent": schema.LOW_INTENT}
 
 
+def present_facets(calls: DataFrame) -> list[Facet]:
+    """Facets whose column exists; an absent facet column skips that stage."""
+    return [f for f in FACETS if f.column in calls.columns]
+
+
 def default_predicate(column: str) -> Column:
     """The default selection of a facet: non-NULL values, minus an excluded value for some."""
     c = F.col(column)
@@ -129,7 +134,11 @@ def default_cascade(calls: DataFrame) -> DefaultCascade:
     so it keeps exactly the dated rows, and is skipped when no row has a date.
     The aggregate returns one row holding at most 2 x 128 masks.
     """
-    mask = _mask([default_predicate(f.column) for f in FACETS])
+    present = {f.column for f in present_facets(calls)}
+    mask = _mask([default_predicate(f.column) if f.column in present else F.lit(False) for f in FACETS])
+    if "call_date" not in calls.columns:
+        row = calls.agg(F.collect_set(mask).alias("all_masks")).first()
+        return DefaultCascade(date_on=False, facets_on=decide_stages(list(row["all_masks"] or [])))
     dated = F.col("call_date").isNotNull()
     row = calls.agg(
         F.max(dated.cast("int")).alias("any_dated"),
@@ -147,7 +156,12 @@ def default_view(calls: DataFrame) -> DataFrame:
 
 
 def complaint_calls(calls: DataFrame) -> DataFrame:
-    """Complaint mode: every call whose tone marks a complaint, ignoring dates and facets."""
+    """Complaint mode: every call whose tone marks a complaint, ignoring dates and facets.
+
+    Without a tone column there is no complaint mode, and no rows.
+    """
+    if "tone" not in calls.columns:
+        return calls.limit(0)
     return calls.where(is_complaint("tone"))
 
 
@@ -157,6 +171,7 @@ def facet_options(calls: DataFrame) -> DataFrame:
     offers = F.array(*[
         F.when(cascade.prefix(k) & F.col(f.column).isNotNull(), F.struct(F.lit(f.column).alias("facet"), F.col(f.column).alias("value")))
         for k, f in enumerate(FACETS)
+        if f.column in calls.columns
     ])
     opts = (
         calls.select(F.explode(offers).alias("o"))

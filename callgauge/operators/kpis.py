@@ -103,13 +103,15 @@ FUNNEL_STAGES: list[tuple[int, str]] = [
 ]
 
 
-def funnel_predicates() -> list[Column]:
-    return [F.lit(True), F.col("next_step").eqNullSafe(schema.YES), sale()]
+def funnel_predicates(columns: Sequence[str] = ("next_step",)) -> list[Column]:
+    """Stage predicates; without a next-step column the middle stage counts nothing."""
+    agreed = F.col("next_step").eqNullSafe(schema.YES) if "next_step" in columns else F.lit(False)
+    return [F.lit(True), agreed, sale()]
 
 
 def conversion_funnel(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Three independent counts (all rows, agreed next steps, sales) and each as a share of all rows."""
-    preds = funnel_predicates()
+    preds = funnel_predicates(df.columns)
     counts = _agg(df, by, *[F.count_if(p).alias(f"n{no}") for (no, _), p in zip(FUNNEL_STAGES, preds)])
     stages = F.array(*[
         F.struct(F.lit(no).alias("stage_no"), F.lit(label).alias("stage"), F.col(f"n{no}").alias("n"))

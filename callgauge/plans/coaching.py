@@ -53,7 +53,7 @@ def kpis_of(personal_views: DataFrame, mine: DataFrame) -> DataFrame:
 
 def funnel_of(personal_views: DataFrame, mine: DataFrame) -> DataFrame:
     """Three funnel rows per personal view, zero counts for views without own rows."""
-    preds = kpis.funnel_predicates()
+    preds = kpis.funnel_predicates(mine.columns)
     counts = mine.groupBy("view_id").agg(
         *[F.count_if(p).alias(f"n{no}") for (no, _), p in zip(kpis.FUNNEL_STAGES, preds)]
     )
