@@ -114,5 +114,9 @@ def refresh_snapshot(spark: SparkSession, build: Callable[[], DataFrame], root:
     found = latest_version(spark, root)
     if found is not None and not force and now - found[1] < ttl_seconds:
         return read_snapshot(spark, root, columns)
-    commit_version(spark, root, build(), ["call_date"], now)
+    # Rebalance by date: adaptive execution clusters each date's rows into few
+    # files, splits a date that holds a large share of the rows over several
+    # tasks, and merges small dates, instead of one file per task and date.
+    rows = build().hint("rebalance", "call_date")
+    commit_version(spark, root, rows, ["call_date"], now)
     return read_snapshot(spark, root, columns)
