@@ -117,9 +117,10 @@ class CurrentCallsState:
 def merge_batch(spark: SparkSession, raw: DataFrame, batches: DataFrame, directory: DataFrame,
                 state: CurrentCallsState) -> None:
     """Merge one micro-batch of raw lines into the current table and refresh the touched daily totals."""
-    if raw.isEmpty():
-        return
     incoming = _clean_batch(raw, batches, directory, state.buckets)
+    if incoming.isEmpty():
+        # Nothing from a complete sheet export: the tables stay as they are.
+        return
     touched = incoming.select("bucket").distinct()
     existing = state.read_table(spark)
     if existing is not None:
