@@ -115,8 +115,13 @@ class CurrentCallsState:
 
 
 def merge_batch(spark: SparkSession, raw: DataFrame, batches: DataFrame, directory: DataFrame,
-                state: CurrentCallsState) -> None:
-    """Merge one micro-batch of raw lines into the current table and refresh the touched daily totals."""
+                state: CurrentCallsState, batch_id: int | None = None) -> None:
+    """Merge one micro-batch of raw lines into the current table and refresh the touched daily totals.
+
+    With a ``batch_id`` (as a stream passes it), the dates touched by an earlier
+    attempt of the same batch that stopped midway are read back too, so the
+    totals of dates whose rows that attempt already retracted are also redone.
+    """
     incoming = _clean_batch(raw, batches, directory, state.buckets)
     if incoming.isEmpty():
         # Nothing from a complete sheet export: the tables stay as they are.
@@ -134,16 +139,19 @@ def merge_batch(spark: SparkSession, raw: DataFrame, batches: DataFrame, directo
     # Stage the merged buckets and the touched dates first: the table cannot be
     # read and overwritten in one job, and the retracted rows' dates must be
     # known before their files are replaced.
-    stage = os.path.join(state.staging, uuid.uuid4().hex)
-    merged.write.mode("overwrite").parquet(os.path.join(stage, "rows"))
-    staged = spark.read.schema(merged.schema).parquet(os.path.join(stage, "rows"))
+    attempt = uuid.uuid4().hex
+    batch_stage = os.path.join(state.staging, f"batch-{batch_id}" if batch_id is not None else attempt)
+    rows_path = os.path.join(batch_stage, f"rows-{attempt}")
+    dates_path = os.path.join(batch_stage, "dates", f"attempt-{attempt}")
+    merged.write.mode("errorifexists").parquet(rows_path)
+    staged = spark.read.schema(merged.schema).parquet(rows_path)
 
     dates = staged.select("call_date")
     if before is not None:
         dates = dates.unionByName(before.select("call_date"))
     dates = dates.where(F.col("call_date").isNotNull()).distinct()
-    dates.write.mode("overwrite").parquet(os.path.join(stage, "dates"))
-    touched_dates = spark.read.schema(dates.schema).parquet(os.path.join(stage, "dates"))
+    dates.write.mode("errorifexists").parquet(dates_path)
+    touched_dates = spark.read.schema(dates.schema).parquet(os.path.join(batch_stage, "dates", "*")).distinct()
 
     (
         staged.repartition("bucket").write.mode("overwrite")
@@ -156,11 +164,11 @@ def merge_batch(spark: SparkSession, raw: DataFrame, batches: DataFrame, directo
     previous = read_latest(spark, state.totals)
     totals = fresh if previous is None else previous.join(touched_dates, "call_date", "left_anti").unionByName(fresh)
     commit_version(spark, state.totals, totals.coalesce(1))
-    _remove_own_folder(spark, stage)
+    _remove_own_folder(spark, rows_path)
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this job created in the same run."""
+    """Delete a staging folder this call created (the small date lists are kept for replays)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -179,7 +187,7 @@ def start_current_calls(spark: SparkSession, landing: str, line_schema: StructTy
     batches = batches.cache()
 
     def each(df: DataFrame, batch_id: int) -> None:
-        merge_batch(df.sparkSession, df, batches, directory, state)
+        merge_batch(df.sparkSession, df, batches, directory, state, batch_id)
 
     return stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).start()
 

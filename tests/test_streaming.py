@@ -94,3 +94,26 @@ def test_complaint_alerts(spark, frames):
     lines, batches, _ = frames
     got = complaint_alerts(lines, batches).collect()
     assert sorted((r.export_id, r.sheet_row, r.call_id, r.login) for r in got) == [(1, 2, "c2", "u1"), (1, 4, "c2", "u1")]
+
+
+def test_attempt_stopped_after_table_rewrite_is_repaired(spark, frames, monkeypatch):
+    """A batch whose first attempt replaced the table but stopped before the totals is run again."""
+    from callgauge.streaming import current_calls
+
+    lines, batches, directory = frames
+    state = CurrentCallsState(os.path.join(job_dir(spark, "tests", uuid.uuid4().hex), "state"), buckets=4)
+    merge_batch(spark, lines.where("export_id = 1"), batches, directory, state, batch_id=0)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("executor lost")  # made up for the test: the attempt stops here
+
+    # First attempt of batch 1: the table is rewritten, then the attempt stops before the totals.
+    with monkeypatch.context() as m:
+        m.setattr(current_calls, "commit_version", stop)
+        with pytest.raises(RuntimeError):
+            merge_batch(spark, lines.where("export_id = 2"), batches, directory, state, batch_id=1)
+    # The replay finds the table already merged and still repairs the totals of retracted rows.
+    merge_batch(spark, lines.where("export_id = 2"), batches, directory, state, batch_id=1)
+    want = cleaning.clean_call_rows(lines, batches, directory)
+    assert normalize(state.current_calls(spark).collect()) == normalize(want.collect())
+    assert normalize(state.daily_totals(spark).collect()) == normalize(expected_totals(want).collect())
