@@ -13,6 +13,7 @@ import os
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +35,19 @@ def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _write_all(spark: SparkSession, folder: str, tables: dict[str, Callable[[], DataFrame]]) -> DataFrame:
-    manifest = []
-    for name, build in tables.items():
+def _write_all(spark: SparkSession, folder: str, tables: dict[str, Callable[[], DataFrame]],
+               parallel: int = 8) -> DataFrame:
+    """Write every report table; the tables are small and independent, so several
+    Spark jobs are submitted at once from a few driver threads."""
+
+    def write(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int, str]:
+        name, build = item
         path = os.path.join(folder, name)
-        df = build()
-        df.write.mode("errorifexists").parquet(path)
-        rows = spark.read.parquet(path).count()
-        manifest.append((name, rows, path))
+        build().write.mode("errorifexists").parquet(path)
+        return name, spark.read.parquet(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        manifest = list(pool.map(write, tables.items()))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
