@@ -59,3 +59,17 @@ def test_repartitioning_changes_nothing(spark, data_root):
     assert one.select(*key).exceptAll(many.select(*key)).count() == 0
     assert many.select(*key).exceptAll(one.select(*key)).count() == 0
     assert one.exceptAll(many).count() == 0
+
+
+def test_sql_views_match_the_operators(spark, data_root):
+    from callgauge.plans.sql_views import register_call_views
+
+    path = os.path.join(data_root, "sf0.01")
+    register_call_views(spark, path)
+    by_sql = spark.sql(
+        "SELECT count(*) AS calls, count_if(root_problem <=> 'Немає') AS sales FROM calls_default"
+    ).first()
+    figures = kpis.overview_kpis(base.default_calls(spark, path)).first()
+    assert (by_sql.calls, by_sql.sales) == (figures.calls, figures.sales)
+    lost = spark.sql("SELECT sum(lost_total) AS t FROM calls_priced").first().t
+    assert abs(lost - losses.loss_totals(losses.price_losses(base.default_calls(spark, path))).first().lost_total) < 1e-6
