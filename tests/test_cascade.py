@@ -212,3 +212,20 @@ def test_late_call_lines(spark):
     )
     row = late_call_lines(lines, batches).collect()
     assert [tuple(r) for r in row] == [(1, 4, 3, 1, 60)]
+
+
+def test_low_intent_kept_when_it_is_all_that_remains(hand_calls):
+    picked = filters.apply_filters(hand_calls, filters.Filters(start=D3, end=D3, managers=["B"]))
+    assert kept(picked) == [6]
+
+
+def test_default_view_rates(hand_calls):
+    view = filters.default_view(hand_calls)
+    hot = kpis.hot_loss_rate(view).first()
+    assert (hot.hot_calls, hot.hot_lost, hot.rate) == (5, 2, 40.0)
+    cross = kpis.missed_cross_sell_rate(view).first()
+    assert (cross.sales, cross.missed) == (3, 1)
+    eco = kpis.missed_ecosystem_rate(view).first()
+    assert (eco.sales, eco.missed) == (3, 2)
+    conv = {r.manager: r.conversion for r in kpis.manager_scorecard(view).collect()}
+    assert conv == {"A": 100.0, "B": 0.0, "C": 100.0}
