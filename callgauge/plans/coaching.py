@@ -31,9 +31,10 @@ def saved_view_filter(spark: SparkSession, path: str) -> DataFrame:
 
 def _personal(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(personal views, all rows of those views, the agents' own rows)."""
-    views = base.views(spark, path)
-    personal_views = views.where(F.col("audience") == "personal").select("view_id", "manager_name")
-    rows = base.view_rows(spark, path).join(personal_views.select("view_id"), "view_id", "left_semi")
+    views = base.views(spark, path).where(F.col("audience") == "personal")
+    personal_views = views.select("view_id", "manager_name")
+    # Only personal views are expanded to rows; executive views never meet the calls here.
+    rows = filters.saved_view_rows(base.clean_calls(spark, path), views)
     mine = filters.personal_rows(rows, views)
     return personal_views, rows, mine
 
