@@ -73,3 +73,13 @@ def test_sql_views_match_the_operators(spark, data_root):
     assert (by_sql.calls, by_sql.sales) == (figures.calls, figures.sales)
     lost = spark.sql("SELECT sum(lost_total) AS t FROM calls_priced").first().t
     assert abs(lost - losses.loss_totals(losses.price_losses(base.default_calls(spark, path))).first().lost_total) < 1e-6
+
+
+def test_command_line_finds_jobs():
+    from callgauge import run
+    from callgauge.plans import coaching, executive
+
+    assert run.find_job("manager_scorecard") is executive.manager_scorecard
+    assert run.find_job("personal_kpis") is coaching.personal_kpis
+    with pytest.raises(SystemExit):
+        run.find_job("no_such_report")
