@@ -19,6 +19,7 @@ from callgauge.functions.text import is_sale
 
 
 def sale() -> Column:
+    """Whether a row is a sale: its root problem is exactly the no-problem value."""
     return is_sale("root_problem")
 
 
@@ -40,8 +41,9 @@ def overview_kpis(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def audio_minutes(df: DataFrame) -> DataFrame:
-    """Total minutes of audio, 0 when there is none."""
-    return df.agg(F.coalesce(F.sum("duration_min"), F.lit(0.0)).cast("double").alias("total_minutes"))
+    """Total minutes of audio, 0 when there is none (or no duration column)."""
+    minutes = F.sum("duration_min") if "duration_min" in df.columns else F.lit(None)
+    return df.agg(F.coalesce(minutes, F.lit(0.0)).cast("double").alias("total_minutes"))
 
 
 def _managers(df: DataFrame) -> DataFrame:
