@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callgauge.operators import versions
+from callgauge.functions.text import ustrip
+from callgauge.operators import cleaning, versions
 from callgauge.plans import base
 from callgauge.sources import directory as staff
 from callgauge.sources import exports
@@ -72,7 +73,14 @@ def validate_call_values(spark: SparkSession, path: str) -> DataFrame:
 
 
 def unknown_manager_logins(spark: SparkSession, path: str) -> DataFrame:
-    return versions.unknown_manager_logins(base.clean_calls(spark, path), base.directory(spark, path))
+    """Logins on current calls that the directory does not list.
+
+    Only the current versions' stripped logins are needed, so the lines skip
+    typing and name resolution before the anti-join with the directory.
+    """
+    current = cleaning.current_versions(exports.complete_sheet_lines(base.lines(spark, path), base.batches(spark, path)))
+    logins = current.select(ustrip("manager").alias("login"))
+    return versions.unknown_manager_logins(logins, base.directory(spark, path))
 
 
 def late_call_lines(spark: SparkSession, path: str) -> DataFrame:
