@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callgauge.llm.components import connected_components
@@ -59,34 +59,29 @@ def _apart(a: str, b: str) -> Column:
 
 
 def linked_fingerprints(fps: DataFrame, max_bits: int) -> DataFrame:
-    """(fp, component) of the fingerprints that have another within ``max_bits``, reachable over such links.
+    """(fp, component) of all fingerprints, linked when at most ``max_bits`` apart.
 
-    A crowd of similar texts would make almost every pair in a bucket a link, so
-    buckets are first tied together by comparing each member with one pivot only.
-    What is left to compare is then members of different components, and of each
-    bucket only those outside its largest component need to look for partners.
+    A crowd of similar texts would make almost every pair in a bucket a link, so buckets
+    are first tied together by comparing each member with one pivot only. What is left to
+    compare is then members of different components, and of each bucket only those
+    outside its largest component look for partners.
     """
-    keyed = fps.select("fp", _keys(max_bits).alias("key")).repartition("key")
-    buckets = keyed.groupBy("key").agg(F.min("fp").alias("pivot"), F.max("fp").alias("last")).where("pivot != last")
-    shared = keyed.join(buckets, "key").select("key", "fp", "pivot").checkpoint()
-    stars = shared.where((F.col("fp") != F.col("pivot")) & (_apart("fp", "pivot") <= max_bits))
+    bucket = Window.partitionBy("key")
+    keyed = fps.select("fp", _keys(max_bits).alias("key")).withColumn("pivot", F.min("fp").over(bucket))
+    stars = keyed.where((F.col("fp") != F.col("pivot")) & (_apart("fp", "pivot") <= max_bits))
     tied = connected_components(stars.select(F.col("fp").alias("a"), F.col("pivot").alias("b")))
     sizes = tied.groupBy("component").agg(F.count("*").alias("size"))
-    tied = tied.join(sizes, "component").select(F.col("node").alias("fp"), F.col("component").alias("part"), "size").checkpoint()
-
-    members = shared.join(tied, "fp", "left").select("key", "fp", F.coalesce("part", "fp").alias("part"), F.coalesce("size", F.lit(1)).alias("size"))
-    mixed = (
-        members.groupBy("key")
-        .agg(F.min("part").alias("low"), F.max("part").alias("high"), F.max(F.struct("size", "part")).alias("main"))
-        .where("low != high")
-        .select("key", F.col("main.part").alias("main"))
-    )
-    seekers = members.join(mixed, "key").where("part != main").select("key", "main", F.col("fp").alias("fp_a"), F.col("part").alias("a"))
-    others = members.select("key", F.col("fp").alias("fp_b"), F.col("part").alias("b"))
-    links = seekers.join(others, "key").where((F.col("a") != F.col("b")) & ((F.col("b") == F.col("main")) | (F.col("a") > F.col("b"))) & (_apart("fp_a", "fp_b") <= max_bits))
-    merged = connected_components(links.select("a", "b"))
-    outer = tied.select("fp", "part").union(merged.select("node", "node")).distinct()
-    return outer.join(merged.select(F.col("node").alias("part"), "component"), "part", "left").select("fp", F.coalesce("component", "part").alias("component")).distinct()
+    tied = tied.join(sizes, "component").select(F.col("node").alias("fp"), F.col("component").alias("part"), "size")
+    parts = fps.join(tied, "fp", "left").select("fp", F.coalesce("part", "fp").alias("part"), F.coalesce("size", F.lit(1)).alias("size")).checkpoint()
+
+    ends = {"low": F.min("part").over(bucket), "high": F.max("part").over(bucket), "main": F.max(F.struct("size", "part")).over(bucket)["part"]}
+    mixed = parts.select("fp", "part", "size", _keys(max_bits).alias("key")).withColumns(ends).where("low != high").select("key", "fp", "part", "main").checkpoint()
+    seekers = mixed.where("part != main").select("key", "main", F.col("fp").alias("fp_a"), F.col("part").alias("a"))
+    others = mixed.select("key", F.col("fp").alias("fp_b"), F.col("part").alias("b"))
+    new = (F.col("b") == F.col("main")) | (F.col("a") > F.col("b"))
+    links = seekers.join(others, "key").where(new & (_apart("fp_a", "fp_b") <= max_bits))
+    merged = connected_components(links.select("a", "b")).select(F.col("node").alias("part"), "component")
+    return parts.join(merged, "part", "left").select("fp", F.coalesce("component", "part").alias("component"))
 
 
 def _grouped(docs: DataFrame, length: int, max_bits: int, *extra: Column) -> DataFrame:
@@ -94,7 +89,7 @@ def _grouped(docs: DataFrame, length: int, max_bits: int, *extra: Column) -> Dat
     shared_dir(docs.sparkSession)
     marked = add_from_text(docs.select(F.col("doc_id").cast("long").alias("doc_id"), *extra, "text"), "fp", "long", lambda column: pa.array(fingerprints(column, length))).drop("text").checkpoint()
     fps = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    named = fps.join(linked_fingerprints(fps.select("fp"), max_bits), "fp", "left").select("fp", "first_id", F.coalesce("component", "fp").alias("component"))
+    named = fps.join(linked_fingerprints(fps.select("fp"), max_bits), "fp")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return marked.join(named.join(smallest, "component"), "fp")
 
