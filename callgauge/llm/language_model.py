@@ -24,7 +24,7 @@ END = np.uint64(1)
 #: Tokens counted in a worker before it passes its counts on.
 HELD_TOKENS = 3_000_000
 #: Training tokens per slice of the stored arrays.
-SLICE_TOKENS = 2_000_000
+SLICE_TOKENS = 1_000_000
 
 
 def _tokens(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,10 +65,6 @@ def _count_words(batches):
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
-
-
 def _count_pairs(bits: int):
     def run(batches):
         for tokens in _held_tokens(batches):
@@ -77,10 +73,11 @@ def _count_pairs(bits: int):
             first, second = first[at], tokens[at]
             part = leading_bits(_pair_keys(first, second), bits)
             order = np.lexsort((first, part))  # equal first words side by side shrink well
-            slices, bounds = np.unique(part[order], return_index=True)
-            bounds = np.append(bounds, len(order))
-            columns = [_lists(x[order], bounds) for x in (first.view(np.int64), second.view(np.int64), n.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([pa.array(slices.astype(np.int32)), *columns], ["slice", "first", "second", "n"])
+            first, second, n, part = first.view(np.int64)[order], second.view(np.int64)[order], n.astype(np.int32)[order], part[order]
+            slices, starts = np.unique(part, return_index=True)
+            for k, a, b in zip(slices.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)]):
+                row = [pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), pa.array(x[a:b])) for x in (first, second, n)]
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), *row], ["slice", "first", "second", "n"])
 
     return run
 
@@ -134,6 +131,12 @@ def _discounted(n: str, d: tuple[float, float, float]):
     return F.greatest(F.col(n) - F.when(F.col(n) >= 3, d[2]).when(F.col(n) == 2, d[1]).when(F.col(n) == 1, d[0]).otherwise(0.0), F.lit(0.0))
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """The same rows, read back from a table in the shared folder."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def train(texts: DataFrame) -> PairModel:
     """Count the column ``text`` (null: empty) and store the model in the session's shared folder.
 
@@ -142,7 +145,7 @@ def train(texts: DataFrame) -> PairModel:
     spark = texts.sparkSession
     folder = make_folder(spark, "language-model", ["words", "pairs"])
     texts = texts.select("text")
-    words = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    words = _written(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), f"{folder}/counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     bits = max(0, int(tokens // SLICE_TOKENS).bit_length())
 
@@ -150,7 +153,7 @@ def train(texts: DataFrame) -> PairModel:
     pairs = texts.mapInArrow(_count_pairs(bits), "slice int, first array<long>, second array<long>, n array<int>")
     seen = pairs.groupBy("slice").applyInArrow(_merge_pairs(f"{folder}/pairs"), schema)
     seen = seen.groupBy("word").agg(*(F.sum(c).alias(c) for c in (*_FOLLOWERS, "preceding")))
-    words = words.join(seen, "word").checkpoint()
+    words = _written(words.join(seen, "word"), f"{folder}/followers")
 
     numbers = words.agg(*(F.coalesce(x, F.lit(0)) for x in (*map(F.sum, _FOLLOWERS[:4]), *(F.count_if(F.col("preceding") == k) for k in range(1, 5)), F.count_if(F.col("preceding") >= 3), F.sum("preceding")))).first()
     above, below, many, total = discounts(*numbers[:4]), discounts(*numbers[4:8]), numbers[8], numbers[9]
