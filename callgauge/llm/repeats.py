@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from callgauge.llm.frames import add_from_text
 from callgauge.llm.hash_arrays import SortedArrays, make_folder, store_table
-from callgauge.llm.words import prefix_hashes, text_blocks
+from callgauge.llm.words import mix, prefix_hashes, text_blocks
 
 #: Window starts that share an anchor at most; their outcomes fill three 64-bit numbers.
 SPANS = (192, 96, 48, 24, 12, 6, 3, 1)
 #: Text sorted together at least.
 SORTED_BYTES = 1 << 18
-#: Occurrences of an anchor above which the text around it is told apart by longer anchors.
+#: Different texts around an anchor above which they are told apart by longer anchors.
 CROWD = 20_000
 
 
@@ -72,8 +72,8 @@ def spans_for(length: int) -> tuple[int, ...]:
     return tuple(s for s in SPANS if s <= length // 2)
 
 
-def repeated_runs(hash_of: Callable, texts: np.ndarray, length: int, known: list[SortedArrays], crowd: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """(first start, last start, key) of the runs whose anchor is repeated, and the keys that still have to be counted.
+def repeated_runs(hash_of: Callable, texts: np.ndarray, length: int, known: list[SortedArrays], crowd: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """(first start, last start, key) of the runs whose anchor is repeated, and of those whose anchor has yet to be counted.
 
     Anchors of a crowd are lengthened: the run is split, and each part's key is the text
     that all of its windows share. The last parts are single windows.
@@ -93,14 +93,14 @@ def repeated_runs(hash_of: Callable, texts: np.ndarray, length: int, known: list
         first = anchor - place * span
         keys = hash_of(first, first - span + 1 + length)
         if level == len(known):
-            return [np.concatenate(x) for x in zip(*found)] if found else [low[:0], low[:0], keys[:0]], keys
-        (n,) = known[level].find(keys)
-        ready = (n > 0) & ((n <= crowd) | (span == 1))
+            break
+        (around,) = known[level].find(keys)
+        ready = (around > 0) & (around <= crowd)
         found.append([low[ready], high[ready], keys[ready]])
-        low, high, anchor = (x[n > crowd] for x in (low, high, anchor))
-        if not len(low) or span == 1:
+        low, high, anchor, keys = (x[around > crowd] for x in (low, high, anchor, keys))
+        if not len(low):
             break
-    return [np.concatenate(x) for x in zip(*found)], np.zeros(0, np.uint64)
+    return [np.concatenate(x) for x in zip(*found)] if found else [low[:0], low[:0], keys[:0]], [low, high, keys]
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -188,10 +188,15 @@ def _count_anchors(folder: str, levels: list[int], length: int, crowd: int):
     def run(batches):
         known = [SortedArrays(f"{folder}/anchors-{k}", bits, [np.int64]) for k, bits in enumerate(levels)]
         for batch in batches:
-            keys = [repeated_runs(prefix_hashes(data), texts, length, known, crowd)[1] for _, data, texts in text_blocks(batch.column(0))]
-            if keys:
-                keys, n = np.unique(np.concatenate(keys), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+            pairs = []
+            for _, data, texts in text_blocks(batch.column(0)):
+                hash_of = prefix_hashes(data)
+                low, high, keys = repeated_runs(hash_of, texts, length, known, crowd)[1]
+                pairs.append((keys, hash_of(low, high + length)))
+            if pairs:
+                keys, around = (np.concatenate(x) for x in zip(*pairs))
+                _, at, n = np.unique(keys ^ mix(around), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[at].view(np.int64)), pa.array(around[at].view(np.int64)), pa.array(n)], ["key", "around", "n"])
 
     return run
 
@@ -261,8 +266,10 @@ def find_repeats(texts: DataFrame, length: int, crowd: int = CROWD) -> tuple[str
     folder = make_folder(spark, "repeats", [*(f"anchors-{k}" for k in range(len(SPANS))), "windows"])
     levels: list[int] = []
     for _ in spans_for(length):
-        counted = texts.mapInArrow(_count_anchors(folder, levels, length, crowd), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").checkpoint()
-        rows, most = counted.agg(F.count("*"), F.coalesce(F.max("n"), F.lit(0))).first()
+        seen = texts.mapInArrow(_count_anchors(folder, levels, length, crowd), "key long, around long, n long").repartition("key")
+        different = seen.groupBy("key", "around").agg(F.sum("n").alias("n"))
+        counted = different.groupBy("key").agg(F.count("*").alias("different"), F.sum("n").alias("n")).where("n > 1").drop("n").checkpoint()
+        rows, most = counted.agg(F.count("*"), F.coalesce(F.max("different"), F.lit(0))).first()
         bits = int(rows // 1_000_000).bit_length()
         store_table(counted, f"{folder}/anchors-{len(levels)}", bits, [np.int64])
         levels.append(bits)
