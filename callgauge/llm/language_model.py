@@ -25,6 +25,8 @@ END = np.uint64(1)
 HELD_TOKENS = 3_000_000
 #: Training tokens per slice of the stored arrays.
 SLICE_TOKENS = 1_000_000
+#: Rows a worker hands over at a time.
+SENT_ROWS = 20_000
 
 
 def _tokens(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,19 +85,33 @@ def _count_pairs(bits: int):
 
 
 def _merge_pairs(uri: str):
-    def run(key, group):
-        first, second, n = (group[c].combine_chunks().flatten().to_numpy() for c in ("first", "second", "n"))
-        first, second = first.view(np.uint64), second.view(np.uint64)
+    """Store the pairs of each slice; gives, per word, how many pairs it begins by their count, and how many it ends."""
+
+    def merged(part: int, first: np.ndarray, second: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
         keys = _pair_keys(first, second)
         order = np.argsort(keys)
         starts = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
         n, at = np.add.reduceat(n[order].astype(np.int64), starts), order[starts]
-        store_arrays(uri, f"{key[0].as_py():08d}", [keys[at], n.astype(np.float32)])
+        store_arrays(uri, f"{part:08d}", [keys[at], n.astype(np.float32)])
         words, which = np.unique(np.concatenate([first[at], second[at]]), return_inverse=True)
         after, before = which[: len(at)], which[len(at) :]
-        columns = [np.bincount(after, np.minimum(n, 5) == k, len(words)).astype(np.int64) for k in range(1, 6)]
-        columns.append(np.bincount(before, minlength=len(words)))
-        return pa.table([pa.array(words.view(np.int64)), *map(pa.array, columns)], ["word", *_FOLLOWERS, "preceding"])
+        columns = [np.bincount(after[np.minimum(n, 5) == k], minlength=len(words)) for k in range(1, 6)]
+        columns = [words.view(np.int64), *(x.astype(np.int32) for x in (*columns, np.bincount(before, minlength=len(words))))]
+        for k in range(0, len(words), SENT_ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(x[k : k + SENT_ROWS]) for x in columns], ["word", *_FOLLOWERS, "preceding"])
+
+    def run(batches):
+        held, last = [], None
+        for batch in batches:
+            for k, part in enumerate(batch.column(0).to_pylist()):
+                if part != last and held:
+                    yield from merged(last, *(np.concatenate(x) for x in zip(*held)))
+                    held = []
+                last = part
+                first, second, n = (batch.column(c)[k].values.to_numpy() for c in (1, 2, 3))
+                held.append((first.view(np.uint64), second.view(np.uint64), n))
+        if held:
+            yield from merged(last, *(np.concatenate(x) for x in zip(*held)))
 
     return run
 
@@ -149,9 +165,9 @@ def train(texts: DataFrame) -> PairModel:
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     bits = max(0, int(tokens // SLICE_TOKENS).bit_length())
 
-    schema = "word long, " + ", ".join(f"{c} long" for c in (*_FOLLOWERS, "preceding"))
+    schema = "word long, " + ", ".join(f"{c} int" for c in (*_FOLLOWERS, "preceding"))
     pairs = texts.mapInArrow(_count_pairs(bits), "slice int, first array<long>, second array<long>, n array<int>")
-    seen = pairs.groupBy("slice").applyInArrow(_merge_pairs(f"{folder}/pairs"), schema)
+    seen = pairs.repartition("slice").sortWithinPartitions("slice").mapInArrow(_merge_pairs(f"{folder}/pairs"), schema)
     seen = seen.groupBy("word").agg(*(F.sum(c).alias(c) for c in (*_FOLLOWERS, "preceding")))
     words = _written(words.join(seen, "word"), f"{folder}/followers")
 
