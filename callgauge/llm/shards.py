@@ -52,7 +52,6 @@ def cut_cells(cells: DataFrame, shards: int) -> list[int]:
     current shard is nearest to an equal share of what is left, unless the shards after it
     could then no longer hold the rest.
     """
-    shared_dir(cells.sparkSession)
     ordered = cells.agg(F.sort_array(F.collect_list(F.struct("cell", "size"))).alias("cells"))
     row = ordered.select(F.col("cells.cell").alias("ids"), F.col("cells.size").alias("sizes")).checkpoint()
     sizes = F.col("sizes")
@@ -103,8 +102,14 @@ def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16) -> Da
         F.crc32(text).alias("text_crc32"),
         F.pmod(F.xxhash64(text), F.lit(CELLS)).cast("int").alias("cell"),
     )
-    cuts = cut_cells(sized.groupBy("cell").agg(F.sum("size").alias("size")), shards)
-    shard = F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<int>"), lambda first: first <= F.col("cell")))
+    shared_dir(docs.sparkSession)
+    cells = sized.groupBy("cell").agg(F.sum("size").alias("size")).checkpoint()
+    total = cells.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    # Cells above an equal share, of which there are fewer than shards, come first, so that what follows is shared out evenly.
+    large = [r["cell"] for r in cells.where(F.col("size") * shards > total).select("cell").collect()]
+    ordered = F.when(F.col("cell").isin(large), F.col("cell") - CELLS).otherwise(F.col("cell")).alias("cell")
+    cuts = cut_cells(cells.select(ordered, "size"), shards)
+    shard = F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<int>"), lambda first: first <= ordered))
     placed = sized.select("doc_id", "size", "text_crc32", shard.alias("shard"), F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(LANES)).alias("lane"))
     # A row's slot is its place in its lane after all rows of the shard's earlier lanes.
     earlier = Window.partitionBy("shard").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)

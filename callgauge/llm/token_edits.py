@@ -19,13 +19,16 @@ from callgauge.llm.bpe import Vocabulary, encode
 from callgauge.llm.frames import add_from_text
 
 #: Characters in a stretch at least.
-STRETCH = 256
+STRETCH = 1024
 _CUT = regex.compile(r"(?<=\P{White_Space})\p{White_Space}")
 _BLANK = regex.compile(r"\p{White_Space}")
 
 #: What the redaction report masks: secrets in assignments, e-mail addresses, phone numbers, long numbers.
 REDACTIONS = regex.compile(r"""(?<secret>(?<=[=:]\s?")[0-9a-fA-F]{32,}(?="))|(?<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)|(?<phone>\+\d[\d ().-]{7,}\d)|(?<number>(?<!\d)\d{9,}(?!\d))""")
 
+#: Every redaction has one of these characters.
+_HINT = regex.compile(r'[\d@"]')
+
 
 class TokenTree:
     """The stretches of one text as leaves, with length and token sums above them."""
@@ -126,4 +129,6 @@ def token_counts_after_edits(docs: DataFrame, tokenizer: str, edits: Callable[[s
 
 def redactions(text: str) -> list[tuple[int, int, str]]:
     """Edits that put the kind of value, such as [email], in place of each sensitive one; last first, so places stay right."""
+    if not _HINT.search(text):
+        return []
     return [(m.start(), m.end() - m.start(), f"[{m.lastgroup}]") for m in reversed(list(REDACTIONS.finditer(text)))]
