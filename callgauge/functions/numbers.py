@@ -11,7 +11,8 @@ from callgauge.functions.text import _col, ustrip
 
 # A plain decimal number with an optional exponent, ASCII digits only. Anything
 # else (decimal commas, "n/a", "NaN", "inf", "1d", "8/10", words) is not a number.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# \z is the very end: $ would also match before a final line break.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Accepted call-date layouts: (shape, date pattern, date-time pattern).
 DATE_LAYOUTS: list[tuple[str, str, str]] = [
@@ -21,20 +22,22 @@ DATE_LAYOUTS: list[tuple[str, str, str]] = [
 
 # Spreadsheet day serials count days after this instant.
 SERIAL_EPOCH = "1899-12-30 00:00:00"
-SERIAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+SERIAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
+# The first day serial after 9999-12-31.
+SERIAL_END = 2958466
 
 
 def parse_number(c: Column | str) -> Column:
     """The stripped text as a double when it is a plain number, else NULL.
 
     Most cells already hold a bare number, so they are matched first without
-    stripping; only the rest pay for the white-space removal.
+    stripping; only the rest pay for the white-space removal. A number too large
+    for a double is missing, as infinity would spoil every mean.
     """
     raw = _col(c)
     s = ustrip(raw)
-    return F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double")).when(
-        s.rlike(NUMBER_PATTERN), s.try_cast("double")
-    )
+    value = F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double")).when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def parse_call_date(c: Column | str) -> Column:
@@ -58,17 +61,12 @@ def parse_cell_timestamp(c: Column | str) -> Column:
     the nearest second. Anything else is NULL.
     """
     s = _col(c)
-    text_ts = F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss"))
-    seconds = F.round(s.try_cast("decimal(38,10)") * F.lit(86400), 0).cast("long")
+    days = s.try_cast("decimal(38,10)")
+    seconds = F.round(F.when(days < SERIAL_END, days) * F.lit(86400), 0).cast("long")
     serial_ts = F.to_timestamp_ntz(F.lit(SERIAL_EPOCH)) + F.make_dt_interval(secs=seconds)
-    # Read the text form as local wall-clock time so the result does not depend
-    # on the session time zone.
-    text_ntz = F.make_timestamp_ntz(
-        F.year(text_ts), F.month(text_ts), F.dayofmonth(text_ts),
-        F.hour(text_ts), F.minute(text_ts), F.second(text_ts),
-    )
+    # Read as wall-clock time, so no session time zone can shift it.
     return (
-        F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$") & text_ts.isNotNull(), text_ntz)
+        F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), s.try_cast("timestamp_ntz"))
         .when(s.rlike(SERIAL_PATTERN), serial_ts)
     )
 

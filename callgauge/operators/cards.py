@@ -63,7 +63,7 @@ def _card_common(df: DataFrame) -> list:
     return [
         "call_id", "manager", "call_date", "client_phone", "direction", "call_type", "intent", "tone",
         "hard_score",
-        F.col("soft_score").cast("int").alias("soft_points"),
+        F.col("soft_score").try_cast("int").alias("soft_points"),
         score_band("hard_score").alias("score_band"),
         is_complaint("tone").alias("is_complaint"),
         transfer_verdict("transferred", "transfer_note").alias("transfer_verdict"),

@@ -155,6 +155,16 @@ def default_view(calls: DataFrame) -> DataFrame:
     return calls.where(default_cascade(calls).predicate())
 
 
+def hidden_calls(calls: DataFrame) -> DataFrame:
+    """The rows the default view leaves out, each with the first stage that removes it."""
+    cascade = default_cascade(calls)
+    stage = F.when(F.col("call_date").isNull(), F.lit("dates")) if cascade.date_on else F.when(F.lit(False), F.lit("dates"))
+    for k, f in enumerate(FACETS):
+        if cascade.facets_on & (1 << k):
+            stage = stage.when(~default_predicate(f.column), F.lit(f.column))
+    return calls.select("export_id", "sheet_row", "call_id", "call_date", "manager", stage.alias("hidden_by")).where(F.col("hidden_by").isNotNull())
+
+
 def complaint_calls(calls: DataFrame) -> DataFrame:
     """Complaint mode: every call whose tone marks a complaint, ignoring dates and facets.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from callgauge import schema
 from callgauge.functions.numbers import pct, rounded_pct
 from callgauge.functions.text import is_sale
+from callgauge.session import shared_dir
 
 
 def sale() -> Column:
@@ -72,6 +73,12 @@ def manager_scorecard(df: DataFrame, by: Sequence[str] = ("manager",)) -> DataFr
     return out.withColumn("conversion", rounded_pct("sales", "calls"))
 
 
+def intent_conversion_by_manager(df: DataFrame) -> DataFrame:
+    """Calls, sales, lost rows and conversion per agent and intent, intents taken as they are written."""
+    out = manager_scorecard(df.where(F.col("intent").isNotNull()), by=("manager", "intent"))
+    return out.select("manager", "intent", "calls", "sales", "lost", "conversion")
+
+
 def min_max_heat(df: DataFrame, metric: str, alias: str) -> DataFrame:
     """Add ``alias`` = (metric - min) / (max - min) over all rows; 0 when max equals min.
 
@@ -91,8 +98,13 @@ def min_max_heat(df: DataFrame, metric: str, alias: str) -> DataFrame:
 
 
 def manager_scorecard_heat(scorecard: DataFrame) -> DataFrame:
-    """Conversion and mean hard score of each agent scaled to 0..1 across agents."""
-    out = min_max_heat(scorecard, "conversion", "conversion_heat")
+    """Conversion and mean hard score of each agent scaled to 0..1 across agents.
+
+    The scorecard is computed once: a mean worked out again can differ in its last
+    digit, and a value would then leave the bounds.
+    """
+    shared_dir(scorecard.sparkSession)
+    out = min_max_heat(scorecard.select("manager", "conversion", "mean_hard_score").checkpoint(), "conversion", "conversion_heat")
     out = min_max_heat(out, "mean_hard_score", "hard_score_heat")
     return out.select("manager", "conversion_heat", "hard_score_heat")
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgauge import schema
+from callgauge.functions.numbers import pct_or_null
+from callgauge.functions.text import is_sale
 
 SKILL_SCALE = (0.0, 2.0)
 
@@ -64,3 +66,15 @@ def skill_profile(view_rows: DataFrame, mine, by: Sequence[str] = ()) -> DataFra
         .select(*by, F.explode(pairs).alias("p"))
         .select(*by, "p.skill", "p.my_mean", "p.company_mean")
     )
+
+
+def sales_by_skill_score(priced: DataFrame) -> DataFrame:
+    """Rows, sales, conversion and money lost per skill and score given; missing scores are left out."""
+    scores = F.explode(F.array(*[F.struct(F.lit(c).alias("skill"), F.col(c).alias("score")) for c in schema.SKILLS if c in priced.columns]))
+    out = (
+        priced.select(scores.alias("s"), "root_problem", "lost_total")
+        .where(F.col("s.score").isNotNull())
+        .groupBy("s.skill", "s.score")
+        .agg(F.count("*").alias("calls"), F.count_if(is_sale("root_problem")).alias("sales"), F.sum("lost_total").alias("lost_total"))
+    )
+    return out.select("skill", "score", "calls", "sales", pct_or_null("sales", "calls").alias("conversion"), "lost_total")

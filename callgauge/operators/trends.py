@@ -33,6 +33,12 @@ def daily_trend(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return out.withColumn("conversion", rounded_pct("sales", "calls")).select(*by, *TREND_COLUMNS)
 
 
+def weekly_manager_trend(df: DataFrame) -> DataFrame:
+    """The daily trend's figures per ISO week (named by its Monday) and agent, every row weighing the same."""
+    weeks = df.where(F.col("manager").isNotNull()).withColumn("call_date", F.trunc("call_date", "week"))
+    return daily_trend(weeks, by=["manager"]).withColumnRenamed("call_date", "week_start").select("week_start", "manager", *TREND_COLUMNS[1:])
+
+
 def daily_manager_trend(df: DataFrame) -> DataFrame:
     """Per date and agent: mean cross-sell, ecosystem and hard scores."""
     return (

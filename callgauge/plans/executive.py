@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.operators import cards, filters, kpis, losses, outcomes, rankings, skills, trends
+from callgauge.operators import cards, filters, kpis, losses, near_misses, outcomes, rankings, skills, trends
 from callgauge.plans import base
 
 
@@ -53,6 +53,26 @@ def call_lookup(spark: SparkSession, path: str, call_id: str | None = None) -> D
     return filters.lookup_call(calls, call_id)
 
 
+def hidden_calls(spark: SparkSession, path: str) -> DataFrame:
+    return filters.hidden_calls(base.clean_calls(spark, path))
+
+
+def near_miss_category_values(spark: SparkSession, path: str) -> DataFrame:
+    return near_misses.near_miss_category_values(base.clean_calls(spark, path))
+
+
+def intent_conversion_by_manager(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.intent_conversion_by_manager(base.default_calls(spark, path))
+
+
+def weekly_manager_trend(spark: SparkSession, path: str) -> DataFrame:
+    return trends.weekly_manager_trend(base.default_calls(spark, path))
+
+
+def sales_by_skill_score(spark: SparkSession, path: str) -> DataFrame:
+    return skills.sales_by_skill_score(base.priced_default_calls(spark, path))
+
+
 def price_call_losses(spark: SparkSession, path: str) -> DataFrame:
     return losses.price_call_losses(base.default_calls(spark, path))
 

@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callgauge.functions.text import ustrip
 from callgauge.operators import cleaning, versions
 from callgauge.plans import base
+from callgauge.session import job_dir
 from callgauge.sources import directory as staff
 from callgauge.sources import exports
 from callgauge.sources.tables import read_table
 from callgauge.sources.workbooks import ingest_workbook_reports as stage_workbooks
 
 
+def _staged(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write the rows as a table of its own in the shared folder and read them back."""
+    table = job_dir(spark, "staged", f"{name}-{uuid.uuid4().hex}")
+    rows.write.parquet(table)
+    return spark.read.parquet(table)
+
+
 def ingest_sheet_exports(spark: SparkSession, path: str) -> DataFrame:
-    return exports.ingest_sheet_exports(base.lines(spark, path), base.batches(spark, path))
+    """The staged table of raw lines; exports without a required column are left out and logged."""
+    batches = base.batches(spark, path)
+    exports.log_unusable_exports(batches)
+    return _staged(spark, "sheet-lines", exports.ingest_sheet_exports(base.lines(spark, path), batches))
 
 
 def normalize_export_headers(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +51,8 @@ def directory_conflicts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_workbook_reports(spark: SparkSession, path: str) -> DataFrame:
-    return stage_workbooks(base.workbook_rows(spark, path), base.batches(spark, path))
+    """The staged table of workbook rows, with cell dates as timestamps."""
+    return _staged(spark, "workbook-rows", stage_workbooks(base.workbook_rows(spark, path), base.batches(spark, path)))
 
 
 def clean_workbook_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -50,6 +64,7 @@ def assemble_calls_with_fallback(spark: SparkSession, path: str) -> DataFrame:
     assembled = versions.assemble_calls_with_fallback(
         base.batches(spark, path), base.lines(spark, path), base.workbook_rows(spark, path)
     )
+    versions.log_failed_attempts(base.batches(spark, path))
     versions.check_assembly(assembled)
     return assembled
 
@@ -86,3 +101,11 @@ def unknown_manager_logins(spark: SparkSession, path: str) -> DataFrame:
 def late_call_lines(spark: SparkSession, path: str) -> DataFrame:
     """Per complete sheet export, the lines dated more than 30 days before the export started."""
     return versions.late_call_lines(base.lines(spark, path), base.batches(spark, path))
+
+
+def cycle_freshness(spark: SparkSession, path: str) -> DataFrame:
+    return versions.cycle_freshness(base.batches(spark, path), base.lines(spark, path), base.workbook_rows(spark, path))
+
+
+def rescored_call_changes(spark: SparkSession, path: str) -> DataFrame:
+    return versions.rescored_call_changes(base.lines(spark, path), base.batches(spark, path), base.directory(spark, path))

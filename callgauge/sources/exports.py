@@ -63,7 +63,9 @@ def normalize_export_headers(batches: DataFrame) -> DataFrame:
 def check_required_columns(batches: DataFrame) -> DataFrame:
     """Per export with a header: missing required columns, unknown headers, usable flag.
 
-    Works on the header array of each export row, so no shuffle is needed.
+    Works on the header array of each export row, so no shuffle is needed. An
+    unknown header maps to NULL, which makes ``array_contains`` NULL for every
+    column that isn't there.
     """
     mapped = F.transform("header", column_for_header)
     stripped = F.transform("header", ustrip)
@@ -71,7 +73,7 @@ def check_required_columns(batches: DataFrame) -> DataFrame:
     out = batches.where(F.col("header").isNotNull()).select(
         "export_id",
         "source",
-        F.filter(required, lambda r: ~F.array_contains(mapped, r)).alias("missing_required"),
+        F.filter(required, lambda r: ~F.coalesce(F.array_contains(mapped, r), F.lit(False))).alias("missing_required"),
         F.filter(stripped, lambda h: F.try_element_at(header_map(), h).isNull()).alias("unknown_headers"),
     )
     return out.withColumn("usable", F.size("missing_required") == 0)
@@ -87,9 +89,11 @@ def usable_sheet_exports(batches: DataFrame) -> DataFrame:
     )
 
 
-def log_unusable_exports(batches: DataFrame) -> DataFrame:
-    """Unusable exports with the names of their missing columns (for logging and alerts)."""
-    return check_required_columns(batches).where(~F.col("usable")).select("export_id", "source", "missing_required")
+def log_unusable_exports(batches: DataFrame) -> None:
+    """Warn of every sheet export that is rejected, with the names of its missing columns."""
+    rejected = check_required_columns(batches).where((F.col("source") == "sheet") & ~F.col("usable"))
+    for row in rejected.select("export_id", "missing_required").toLocalIterator():
+        log.warning("export %s rejected: missing required columns %s", row["export_id"], ", ".join(row["missing_required"]))
 
 
 def ingest_sheet_exports(lines: DataFrame, batches: DataFrame) -> DataFrame:
@@ -144,12 +148,11 @@ def read_sheet_csv(spark: SparkSession, files: DataFrame) -> DataFrame:
     a placeholder and dropped) and the layouts are unioned by name. Values stay
     text. Feedback cells hold line breaks, so files are read whole (multiLine);
     a file is one export and is read by one task, and ``sheet_row`` numbers its
-    lines in file order.
+    lines in file order. Spark reports file names URL-encoded, so they are decoded
+    before lines are matched to their export.
     """
     checked = check_required_columns(files.select("export_id", "header", F.lit("sheet").alias("source")))
-    bad = checked.where(~F.col("usable")).select("export_id", "missing_required").collect()
-    for row in bad:
-        log.warning("export %s rejected: missing required columns %s", row["export_id"], row["missing_required"])
+    log_unusable_exports(files.select("export_id", "header", F.lit("sheet").alias("source")))
     usable = files.join(checked.where("usable").select("export_id"), "export_id", "left_semi")
     # Distinct header layouts are few (one per sheet template), whatever the data volume.
     layouts = [r["header"] for r in usable.select("header").distinct().collect()]
@@ -168,7 +171,7 @@ def read_sheet_csv(spark: SparkSession, files: DataFrame) -> DataFrame:
             .option("escape", '"')
             .option("mode", "FAILFAST")
             .csv(paths)
-            .withColumn("path", F.input_file_name())
+            .withColumn("path", F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B"))))
             .withColumn("_pos", F.monotonically_increasing_id())
         )
         parts.append(df.drop(*[n for n in names if n.startswith("_unknown_")]))
