@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 COMMITS = "_commits"
 
 
-class _Fs:
+class FileStore:
     """Thin access to the Hadoop file system of a path, so the snapshot works on any cluster store."""
 
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
+        self._text = jvm.org.apache.commons.io.IOUtils.toString
         self.root = root
         self.fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -43,6 +44,14 @@ class _Fs:
             return []
         return sorted(s.getPath().getName() for s in self.fs.listStatus(folder) if s.getPath().getName().endswith(".json"))
 
+    def read(self, *parts: str) -> str:
+        """The text of a small file."""
+        stream = self.fs.open(self.path(*parts))
+        try:
+            return self._text(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def write_new(self, text: str, *parts: str) -> None:
         """Create a file that must not exist yet: write a temporary file, then rename it into place."""
         final = self.path(*parts)
@@ -64,7 +73,7 @@ def _version_name(now: float) -> str:
 
 def latest_version(spark: SparkSession, root: str) -> tuple[str, float] | None:
     """The newest committed version and its refresh time, if any."""
-    fs = _Fs(spark, root)
+    fs = FileStore(spark, root)
     names = fs.commits()
     if not names:
         return None
@@ -95,18 +104,10 @@ def commit_version(spark: SparkSession, root: str, df: DataFrame, partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet("/".join([root.rstrip("/"), version]))
-    _Fs(spark, root).write_new(json.dumps({"version": version, "refreshed_at": now}), COMMITS, f"{version}.json")
+    FileStore(spark, root).write_new(json.dumps({"version": version, "refreshed_at": now}), COMMITS, f"{version}.json")
     return version
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version under ``root``, or None when nothing was committed yet."""
-    found = latest_version(spark, root)
-    if found is None:
-        return None
-    return spark.read.parquet("/".join([root.rstrip("/"), found[0]]))
-
-
 def refresh_snapshot(spark: SparkSession, build: Callable[[], DataFrame], root: str, ttl_seconds: float = 600,
                      force: bool = False, columns: list[str] | None = None, now: float | None = None) -> DataFrame:
     """Rebuild the snapshot unless the last one is younger than ``ttl_seconds``; return its rows."""

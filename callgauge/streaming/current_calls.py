@@ -5,17 +5,19 @@ export's lines inside one file. A Structured Streaming query reads the folder
 and hands each micro-batch (a set of whole exports) to ``merge_batch``:
 
 * The batch's lines are cleaned like ``clean_call_rows`` (only complete sheet
-  exports count) and merged into the current table, which is stored as Parquet
-  partitioned by a hash bucket of the call id. Only the buckets the batch
-  touches are rewritten, through Spark's dynamic partition overwrite.
+  exports count) and merged into the current table, which is kept in hash buckets
+  of the call id. Only the buckets the batch touches are written again, always to a
+  new folder.
 * The merge keeps, per call id, the rows of the latest export by the export's
   start time then export_id, whatever order exports arrive in, and drops rows
-  already present by (export_id, sheet_row). Replaying a batch after a stop is
-  therefore harmless: the result is the same, with no row missing or twice.
-* Daily totals are recomputed for every date the batch touched (dates of added
-  and retracted rows) from the merged table; the small totals table is written
-  as a new committed version (untouched dates carried over), so a replay never
-  double counts and readers never see a half-written table.
+  already present by (export_id, sheet_row).
+* Daily totals change by the rows added minus the rows retracted in those buckets.
+* One small commit file then names the folder of every bucket and of the totals.
+  Until it is there, readers see the state before the batch, so a stop at any point
+  loses nothing, and replaying a batch changes nothing.
+
+Folders of superseded buckets stay for readers that still use them; a store's own
+retention rules can remove them by age.
 
 Complaint alerts need no state: each complaint line is appended once through
 the file sink, whose commit log makes the output exactly-once across restarts.
@@ -23,6 +25,7 @@ the file sink, whose commit log makes the output exactly-once across restarts.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -36,8 +39,9 @@ from callgauge.functions.numbers import export_of_version, parse_call_date, vers
 from callgauge.functions.text import is_complaint, is_sale, strip_or_null, ustrip
 from callgauge.operators import cleaning
 from callgauge.operators.losses import price_losses
-from callgauge.sources.snapshot import commit_version, read_latest
+from callgauge.sources.snapshot import COMMITS, FileStore
 
+#: Buckets of a new table; a table keeps the number it began with.
 BUCKETS = 64
 
 
@@ -73,106 +77,64 @@ def _latest_only(rows: DataFrame) -> DataFrame:
     )
 
 
-def _daily_totals(rows: DataFrame, dates: DataFrame) -> DataFrame:
-    """Totals of the given dates; a date left without rows gets zeros, so its old totals are replaced."""
-    priced = price_losses(rows.join(dates, "call_date", "left_semi"))
-    sums = priced.groupBy("call_date").agg(
-        F.count("*").alias("lines"),
-        F.count_if(is_sale("root_problem")).alias("sales"),
-        F.sum("lost_total").alias("lost_total"),
-    )
-    return dates.join(sums, "call_date", "left").select(
+def _totals(rows: DataFrame, sign: int) -> DataFrame:
+    """What rows add to (or, with sign -1, take from) each date's totals."""
+    return price_losses(rows.where(F.col("call_date").isNotNull())).select(
         "call_date",
-        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
-        F.coalesce("sales", F.lit(0)).cast("long").alias("sales"),
-        F.coalesce("lost_total", F.lit(0.0)).alias("lost_total"),
+        F.lit(sign).cast("long").alias("lines"),
+        (is_sale("root_problem").cast("long") * sign).alias("sales"),
+        (F.col("lost_total") * sign).alias("lost_total"),
     )
 
 
 class CurrentCallsState:
-    """Folders of the maintained tables under one root in the shared folder."""
+    """The maintained tables under one root in the shared folder, as the newest commit describes them."""
 
     def __init__(self, root: str, buckets: int = BUCKETS):
         self.root = root
         self.buckets = buckets
-        self.table = os.path.join(root, "current_calls")
-        self.totals = os.path.join(root, "daily_totals")
-        self.staging = os.path.join(root, "staging")
 
-    def read_table(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.table)
-        except Exception:
-            return None
+    def newest(self, spark: SparkSession) -> dict:
+        """The newest commit: its number, the bucket count, and the folders of each bucket and of the totals."""
+        store = FileStore(spark, self.root)
+        names = store.commits()
+        if not names:
+            return {"number": 0, "bucket_count": self.buckets, "buckets": {}, "totals": None}
+        return json.loads(store.read(COMMITS, names[-1]))
+
+    def commit(self, spark: SparkSession, state: dict) -> None:
+        FileStore(spark, self.root).write_new(json.dumps(state), COMMITS, f"{state['number']:012d}.json")
 
     def current_calls(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.table).select(*schema.CLEAN_COLUMNS)
+        return spark.read.parquet(*self.newest(spark)["buckets"].values()).select(*schema.CLEAN_COLUMNS)
 
     def daily_totals(self, spark: SparkSession) -> DataFrame:
-        """Totals per date; dates whose rows were all retracted hold zeros and are left out."""
-        totals = read_latest(spark, self.totals)
-        return totals.where(F.col("lines") > 0).select("call_date", "lines", "sales", "lost_total")
-
+        return spark.read.parquet(self.newest(spark)["totals"])
 
-def merge_batch(spark: SparkSession, raw: DataFrame, batches: DataFrame, directory: DataFrame,
-                state: CurrentCallsState, batch_id: int | None = None) -> None:
-    """Merge one micro-batch of raw lines into the current table and refresh the touched daily totals.
 
-    With a ``batch_id`` (as a stream passes it), the dates touched by an earlier
-    attempt of the same batch that stopped midway are read back too, so the
-    totals of dates whose rows that attempt already retracted are also redone.
-    """
-    incoming = _clean_batch(raw, batches, directory, state.buckets)
-    if incoming.isEmpty():
+def merge_batch(spark: SparkSession, raw: DataFrame, batches: DataFrame, directory: DataFrame, state: CurrentCallsState) -> None:
+    """Merge one micro-batch of raw lines into the current table and the daily totals."""
+    old = state.newest(spark)
+    count = old["bucket_count"]
+    incoming = _clean_batch(raw, batches, directory, count)
+    touched = [str(r["bucket"]) for r in incoming.select("bucket").distinct().collect()]
+    if not touched:
         # Nothing from a complete sheet export: the tables stay as they are.
         return
-    touched = incoming.select("bucket").distinct()
-    existing = state.read_table(spark)
-    if existing is not None:
-        before = existing.join(touched, "bucket", "left_semi")
-        candidates = before.unionByName(incoming).dropDuplicates(["export_id", "sheet_row"])
-    else:
-        before = None
-        candidates = incoming
-    merged = _latest_only(candidates)
-
-    # Stage the merged buckets and the touched dates first: the table cannot be
-    # read and overwritten in one job, and the retracted rows' dates must be
-    # known before their files are replaced.
-    attempt = uuid.uuid4().hex
-    batch_stage = os.path.join(state.staging, f"batch-{batch_id}" if batch_id is not None else attempt)
-    rows_path = os.path.join(batch_stage, f"rows-{attempt}")
-    dates_path = os.path.join(batch_stage, "dates", f"attempt-{attempt}")
-    merged.write.mode("errorifexists").parquet(rows_path)
-    staged = spark.read.schema(merged.schema).parquet(rows_path)
-
-    dates = staged.select("call_date")
-    if before is not None:
-        dates = dates.unionByName(before.select("call_date"))
-    dates = dates.where(F.col("call_date").isNotNull()).distinct()
-    dates.write.mode("errorifexists").parquet(dates_path)
-    touched_dates = spark.read.schema(dates.schema).parquet(os.path.join(batch_stage, "dates", "*")).distinct()
-
-    (
-        staged.repartition("bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket").parquet(state.table)
-    )
-
-    current = spark.read.parquet(state.table)
-    fresh = _daily_totals(current, touched_dates)
-    previous = read_latest(spark, state.totals)
-    totals = fresh if previous is None else previous.join(touched_dates, "call_date", "left_anti").unionByName(fresh)
-    commit_version(spark, state.totals, totals.coalesce(1))
-    _remove_own_folder(spark, rows_path)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this call created (the small date lists are kept for replays)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(p, True)
+    known = [old["buckets"][k] for k in touched if k in old["buckets"]]
+    before = spark.read.parquet(*known).withColumn("bucket", _bucket(F.col("call_id"), F.col("export_id"), count)) if known else incoming.limit(0)
+    merged = _latest_only(before.unionByName(incoming).dropDuplicates(["export_id", "sheet_row"]))
+
+    folder = os.path.join(state.root, uuid.uuid4().hex)
+    # Rebalancing gathers each bucket in few files and splits one that outgrows a task.
+    merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(os.path.join(folder, "calls"))
+    changes = _totals(spark.read.parquet(os.path.join(folder, "calls")), 1).unionByName(_totals(before, -1))
+    if old["totals"]:
+        changes = changes.unionByName(spark.read.parquet(old["totals"]))
+    totals = changes.groupBy("call_date").agg(*(F.sum(c).alias(c) for c in ("lines", "sales", "lost_total")))
+    totals.where("lines > 0").coalesce(1).write.parquet(os.path.join(folder, "totals"))
+    buckets = old["buckets"] | {k: os.path.join(folder, "calls", f"bucket={k}") for k in touched}
+    state.commit(spark, {"number": old["number"] + 1, "bucket_count": count, "buckets": buckets, "totals": os.path.join(folder, "totals")})
 
 
 def start_current_calls(spark: SparkSession, landing: str, line_schema: StructType, batches: DataFrame,
@@ -187,7 +149,7 @@ def start_current_calls(spark: SparkSession, landing: str, line_schema: StructTy
     batches = batches.cache()
 
     def each(df: DataFrame, batch_id: int) -> None:
-        merge_batch(df.sparkSession, df, batches, directory, state, batch_id)
+        merge_batch(df.sparkSession, df, batches, directory, state)
 
     return stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).start()
 

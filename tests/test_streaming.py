@@ -96,24 +96,41 @@ def test_complaint_alerts(spark, frames):
     assert sorted((r.export_id, r.sheet_row, r.call_id, r.login) for r in got) == [(1, 2, "c2", "u1"), (1, 4, "c2", "u1")]
 
 
-def test_attempt_stopped_after_table_rewrite_is_repaired(spark, frames, monkeypatch):
-    """A batch whose first attempt replaced the table but stopped before the totals is run again."""
-    from callgauge.streaming import current_calls
-
+def test_attempt_stopped_before_its_commit_loses_nothing(spark, frames, monkeypatch):
+    """A batch whose first attempt wrote its tables but stopped before the commit is run again."""
     lines, batches, directory = frames
-    state = CurrentCallsState(os.path.join(job_dir(spark, "tests", uuid.uuid4().hex), "state"), buckets=4)
-    merge_batch(spark, lines.where("export_id = 1"), batches, directory, state, batch_id=0)
+    state = CurrentCallsState(os.path.join(job_dir(spark, "tests", uuid.uuid4().hex), "state"), buckets=2)
+    merge_batch(spark, lines.where("export_id = 1"), batches, directory, state)
 
     def stop(*args, **kwargs):
-        raise RuntimeError("executor lost")  # made up for the test: the attempt stops here
+        raise RuntimeError("driver lost")  # made up for the test: the attempt stops here
 
-    # First attempt of batch 1: the table is rewritten, then the attempt stops before the totals.
     with monkeypatch.context() as m:
-        m.setattr(current_calls, "commit_version", stop)
+        m.setattr(CurrentCallsState, "commit", stop)
         with pytest.raises(RuntimeError):
-            merge_batch(spark, lines.where("export_id = 2"), batches, directory, state, batch_id=1)
-    # The replay finds the table already merged and still repairs the totals of retracted rows.
-    merge_batch(spark, lines.where("export_id = 2"), batches, directory, state, batch_id=1)
+            merge_batch(spark, lines.where("export_id = 2"), batches, directory, state)
+    first = cleaning.clean_call_rows(lines.where("export_id = 1"), batches, directory)
+    assert normalize(state.current_calls(spark).collect()) == normalize(first.collect())
+    assert normalize(state.daily_totals(spark).collect()) == normalize(expected_totals(first).collect())
+    merge_batch(spark, lines.where("export_id = 2"), batches, directory, state)
     want = cleaning.clean_call_rows(lines, batches, directory)
     assert normalize(state.current_calls(spark).collect()) == normalize(want.collect())
     assert normalize(state.daily_totals(spark).collect()) == normalize(expected_totals(want).collect())
+
+
+def test_failed_read_stops_the_merge(spark, frames, monkeypatch):
+    """An error of the store must not pass for an empty table."""
+    from callgauge.sources.snapshot import FileStore
+
+    lines, batches, directory = frames
+    state = CurrentCallsState(os.path.join(job_dir(spark, "tests", uuid.uuid4().hex), "state"), buckets=2)
+    merge_batch(spark, lines.where("export_id = 1"), batches, directory, state)
+
+    def fail(*args):
+        raise OSError("store not reachable")  # made up for the test
+
+    with monkeypatch.context() as m:
+        m.setattr(FileStore, "read", fail)
+        with pytest.raises(OSError):
+            merge_batch(spark, lines.where("export_id = 2"), batches, directory, state)
+    assert state.current_calls(spark).where("call_id = 'c2'").count() == 2
