@@ -203,6 +203,9 @@ def lookup_call(calls: DataFrame, call_id: str) -> DataFrame:
     return calls.where(F.col("call_id") == key)
 
 
+# Saved views whose decided stages (two numbers each) may be broadcast.
+BROADCAST_VIEWS = 1_000_000
+
 # Sentinel day key for rows without a date, outside the range of real dates.
 _NO_DATE_KEY = -(1 << 40)
 
@@ -273,6 +276,9 @@ def saved_view_rows(calls: DataFrame, views: DataFrame, columns: list[str] | Non
         .agg(F.collect_set("_mask").alias("_masks"))
         .select("view_id", _decide_stages_expr(F.col("_masks"), F.col("_forced"), F.col("_off")).alias("_on"))
     )
+    # One small row per view: below this many views it is sent to the rows, which then stay where they are.
+    if views.count() <= BROADCAST_VIEWS:
+        decided = F.broadcast(decided)
     kept = pairs.join(decided, "view_id", "left").where(
         F.when(F.col("complaints_only"), is_complaint("tone"))
         .otherwise(F.col("_mask").bitwiseAND(F.col("_on")) == F.col("_on"))

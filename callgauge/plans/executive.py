@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.operators import cards, filters, kpis, losses, near_misses, outcomes, rankings, skills, trends
+from callgauge.functions.text import strip_or_null
+from callgauge.operators import cards, cleaning, filters, kpis, losses, near_misses, outcomes, rankings, skills, trends
 from callgauge.plans import base
 
 
@@ -40,16 +41,20 @@ def complaint_calls(spark: SparkSession, path: str) -> DataFrame:
 
 
 def call_lookup(spark: SparkSession, path: str, call_id: str | None = None) -> DataFrame:
-    """Every current row of one call. Without an id, looks up the call with the most rows."""
-    calls = base.clean_calls(spark, path)
+    """Every current row of one call. Without an id, looks up the call with the most rows.
+
+    A call's versions depend on its own lines only, so the raw lines are filtered first.
+    """
     if call_id is None:
         busiest = (
-            calls.where(F.col("call_id").isNotNull())
+            base.clean_calls(spark, path).where(F.col("call_id").isNotNull())
             .groupBy("call_id").count()
             .orderBy(F.desc("count"), "call_id")
             .first()
         )
         call_id = busiest["call_id"] if busiest else ""
+    lines = base.lines(spark, path).where(strip_or_null("call_id") == call_id.strip())
+    calls = cleaning.clean_call_rows(lines, base.batches(spark, path), base.directory(spark, path))
     return filters.lookup_call(calls, call_id)
 
 
