@@ -1,0 +1,42 @@
+"""The snapshot's time-to-live, forced refreshes, and refreshes that stop midway; rows made up for the tests."""
+
+import os
+import uuid
+
+import pytest
+
+from callgauge.session import job_dir
+from callgauge.sources.snapshot import FileStore, read_snapshot, refresh_snapshot
+
+
+@pytest.fixture()
+def refresh(spark):
+    root = os.path.join(job_dir(spark, "tests", uuid.uuid4().hex), "snapshot")
+
+    def run(value, now, force=False):
+        rows = spark.createDataFrame([(value, "2024-01-01"), (value, None)], "v int, d string").selectExpr("v", "CAST(d AS date) AS call_date")
+        return sorted(r.v for r in refresh_snapshot(spark, lambda: rows, root, 600, force, ["v", "call_date"], now).collect())
+
+    run.root = root
+    return run
+
+
+def test_young_snapshot_is_reused_unless_forced(refresh):
+    assert refresh(1, now=1000.0) == [1, 1]
+    assert refresh(2, now=1599.0) == [1, 1]
+    assert refresh(3, now=1599.0, force=True) == [3, 3]
+    assert refresh(4, now=2199.5) == [4, 4]
+
+
+def test_refresh_that_stops_leaves_the_old_snapshot(spark, refresh, monkeypatch):
+    refresh(1, now=1000.0)
+
+    def stop(*args):
+        raise RuntimeError("driver lost")  # made up for the test: the refresh stops before its commit
+
+    with monkeypatch.context() as m:
+        m.setattr(FileStore, "write_new", stop)
+        with pytest.raises(RuntimeError):
+            refresh(2, now=2000.0)
+    assert [r.v for r in read_snapshot(spark, refresh.root).collect()] == [1, 1]
+    assert refresh(2, now=2000.0) == [2, 2]
