@@ -15,6 +15,7 @@ aggregated per view and decided by a Spark SQL fold, then applied as a filter.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -67,6 +68,11 @@ def _mask(passes: list[Column]) -> Column:
     return out
 
 
+def default_mask(columns: Sequence[str]) -> Column:
+    """The default stages a row passes; a facet without its column is passed by no row."""
+    return _mask([default_predicate(f.column) if f.column in columns else F.lit(False) for f in FACETS])
+
+
 def decide_stages(masks: list[int], forced: int = 0, off: int = 0, n: int = len(FACETS)) -> int:
     """Which stages are on, given the distinct pass masks of the rows entering the facets.
 
@@ -86,7 +92,7 @@ def decide_stages(masks: list[int], forced: int = 0, off: int = 0, n: int = len(
     return on
 
 
-def _decide_stages_expr(masks: Column, forced: Column, off: Column, n: int = len(FACETS)) -> Column:
+def decided_stages(masks: Column, forced: Column, off: Column, n: int = len(FACETS)) -> Column:
     """``decide_stages`` as a Spark SQL fold over an array of masks, evaluated per row."""
 
     def step(acc: Column, bit: Column) -> Column:
@@ -134,8 +140,7 @@ def default_cascade(calls: DataFrame) -> DefaultCascade:
     so it keeps exactly the dated rows, and is skipped when no row has a date.
     The aggregate returns one row holding at most 2 x 128 masks.
     """
-    present = {f.column for f in present_facets(calls)}
-    mask = _mask([default_predicate(f.column) if f.column in present else F.lit(False) for f in FACETS])
+    mask = default_mask(calls.columns)
     if "call_date" not in calls.columns:
         row = calls.agg(F.collect_set(mask).alias("all_masks")).first()
         return DefaultCascade(date_on=False, facets_on=decide_stages(list(row["all_masks"] or [])))
@@ -274,7 +279,7 @@ def saved_view_rows(calls: DataFrame, views: DataFrame, columns: list[str] | Non
         pairs.where(~F.col("complaints_only"))
         .groupBy("view_id", "_forced", "_off")
         .agg(F.collect_set("_mask").alias("_masks"))
-        .select("view_id", _decide_stages_expr(F.col("_masks"), F.col("_forced"), F.col("_off")).alias("_on"))
+        .select("view_id", decided_stages(F.col("_masks"), F.col("_forced"), F.col("_off")).alias("_on"))
     )
     # One small row per view: below this many views it is sent to the rows, which then stay where they are.
     if views.count() <= BROADCAST_VIEWS:

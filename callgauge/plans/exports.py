@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from callgauge.functions.text import ustrip
-from callgauge.operators import cleaning, versions
+from callgauge.operators import cleaning, history, versions
 from callgauge.plans import base
 from callgauge.session import job_dir
 from callgauge.sources import directory as staff
@@ -107,5 +107,9 @@ def cycle_freshness(spark: SparkSession, path: str) -> DataFrame:
     return versions.cycle_freshness(base.batches(spark, path), base.lines(spark, path), base.workbook_rows(spark, path))
 
 
+def headline_figures_by_cycle(spark: SparkSession, path: str) -> DataFrame:
+    return history.headline_figures_by_cycle(base.batches(spark, path), base.lines(spark, path), base.workbook_rows(spark, path))
+
+
 def rescored_call_changes(spark: SparkSession, path: str) -> DataFrame:
     return versions.rescored_call_changes(base.lines(spark, path), base.batches(spark, path), base.directory(spark, path))
