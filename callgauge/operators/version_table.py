@@ -1,0 +1,84 @@
+"""A table of every call's current version that takes in each new export once.
+
+Per call the table keeps its two newest versions, its first export and the number of
+exports that held it: all that a later export can change. A version is its line number
+and a digest of its texts, so the texts themselves are neither stored nor shuffled.
+
+Each merge writes new folders, then one commit file that names them. Until that file is
+there, readers see the table as it was, and a merge that stopped can simply run again.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from callgauge import schema
+from callgauge.functions.text import strip_or_null
+from callgauge.operators.versions import complete_exports
+from callgauge.sources.snapshot import COMMITS, FileStore
+
+
+def _held_calls(lines: DataFrame, exports: DataFrame) -> DataFrame:
+    """One row per call and export, shaped like the table: the export's smallest line of the call."""
+    texts = [c for c in schema.TEXT_COLUMNS if c != "call_id" and c in lines.columns]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*texts), {"ignoreNullFields": "false"}), 256))
+    held = (
+        lines.join(exports, "export_id")
+        .select(strip_or_null("call_id").alias("call_id"), "started_at", "export_id", "sheet_row", digest.alias("texts"))
+        .where(F.col("call_id").isNotNull())
+        .groupBy("call_id", "started_at", "export_id")
+        .agg(F.min_by(F.struct("sheet_row", "texts"), "sheet_row").alias("line"))
+    )
+    return held.select(
+        "call_id",
+        F.array(F.struct("started_at", "export_id", "line.sheet_row", "line.texts")).alias("newest"),
+        F.struct("started_at", "export_id").alias("first"),
+        F.lit(1).cast("long").alias("versions"),
+    )
+
+
+def _combine(rows: DataFrame) -> DataFrame:
+    """One row per call. A call has at most one row per export merged, and one from the table."""
+    newest = F.sort_array(F.flatten(F.collect_list("newest")), asc=False)
+    return rows.groupBy("call_id").agg(
+        F.slice(newest, 1, 2).alias("newest"), F.min("first").alias("first"), F.sum("versions").alias("versions")
+    )
+
+
+def merge_new_exports(spark: SparkSession, root: str, lines: DataFrame, batches: DataFrame) -> None:
+    """Merge the complete sheet exports that the table under ``root`` hasn't taken in yet, in whatever order they come."""
+    store = FileStore(spark, root)
+    commits = store.commits()
+    old = json.loads(store.read(COMMITS, commits[-1])) if commits else None
+    exports = complete_exports(batches, "sheet").select("export_id", "started_at")
+    if old:
+        exports = exports.join(spark.read.parquet(*old["exports"]), "export_id", "left_anti")
+    folder = os.path.join(root, uuid.uuid4().hex)
+    new = {"exports": os.path.join(folder, "exports"), "calls": os.path.join(folder, "calls")}
+    # Written first, so that an export completed meanwhile waits for the next merge.
+    exports.write.parquet(new["exports"])
+    exports = spark.read.parquet(new["exports"])
+    if old and exports.isEmpty():
+        return
+    rows = _held_calls(lines, exports)
+    if old:
+        rows = rows.unionByName(spark.read.parquet(old["calls"]))
+    _combine(rows).write.parquet(new["calls"])
+    state = {"exports": [*(old["exports"] if old else []), new["exports"]], "calls": new["calls"]}
+    store.write_new(json.dumps(state), COMMITS, f"{len(commits) + 1:012d}.json")
+
+
+def read_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Per call: its current export and line, how many exports held it, the first, and whether the last re-scoring changed it."""
+    store = FileStore(spark, root)
+    table = spark.read.parquet(json.loads(store.read(COMMITS, store.commits()[-1]))["calls"])
+    current, previous = F.col("newest")[0], F.try_element_at("newest", F.lit(2))
+    return table.select(
+        "call_id", current["export_id"].alias("export_id"), current["sheet_row"].alias("sheet_row"), "versions",
+        F.col("first.export_id").alias("first_export_id"), (current["texts"] != previous["texts"]).alias("changed"),
+    )

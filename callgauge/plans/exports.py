@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from callgauge.functions.text import ustrip
-from callgauge.operators import cleaning, history, versions
+from callgauge.operators import cleaning, history, version_table, versions
 from callgauge.plans import base
 from callgauge.session import job_dir
 from callgauge.sources import directory as staff
@@ -75,8 +75,14 @@ def reconcile_workbook_calls(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def latest_call_versions(spark: SparkSession, path: str) -> DataFrame:
-    return versions.latest_call_versions(base.lines(spark, path), base.batches(spark, path))
+def latest_call_versions(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """The table of current call versions, after merging the exports it hasn't taken in yet.
+
+    ``table`` is the folder of a table kept from run to run; without it, a new one is begun.
+    """
+    table = table or job_dir(spark, "call-versions", uuid.uuid4().hex)
+    version_table.merge_new_exports(spark, table, base.lines(spark, path), base.batches(spark, path))
+    return version_table.read_versions(spark, table)
 
 
 def repeated_call_lines(spark: SparkSession, path: str) -> DataFrame:

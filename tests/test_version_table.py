@@ -1,0 +1,36 @@
+"""The version table after merges in several steps, out of order, repeated and stopped midway."""
+
+import os
+import uuid
+
+import pytest
+from pyspark.sql import functions as F
+
+from callgauge.operators.version_table import merge_new_exports, read_versions
+from callgauge.plans import base
+from callgauge.plans.sql_equivalents import SQL_BY_REPORT
+from callgauge.session import job_dir
+from callgauge.sources.snapshot import FileStore
+from compare import assert_same
+
+
+def test_merging_in_steps_gives_the_table_of_all_exports(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "odd")
+    lines, log = base.lines(spark, folder), base.batches(spark, folder)
+    root = job_dir(spark, "tests", uuid.uuid4().hex)
+    ids = [r.export_id for r in log.orderBy("started_at").collect()]
+
+    def merge(some):
+        merge_new_exports(spark, root, lines, log.where(F.col("export_id").isin(some)))
+        return read_versions(spark, root).orderBy("call_id").collect()
+
+    late = merge(ids[3:5])
+    assert merge(ids[3:5]) == late
+    with monkeypatch.context() as m:
+        m.setattr(FileStore, "write_new", lambda *a: 1 / 0)  # made up for the test: a stop before the commit
+        with pytest.raises(ZeroDivisionError):
+            merge(ids)
+    assert read_versions(spark, root).orderBy("call_id").collect() == late
+    merge(ids[:4])
+    merge(ids)
+    assert_same(read_versions(spark, root), folder, SQL_BY_REPORT["latest_call_versions"])
