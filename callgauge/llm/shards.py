@@ -111,6 +111,8 @@ def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16) -> Da
     cuts = cut_cells(cells.select(ordered, "size"), shards)
     shard = F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<int>"), lambda first: first <= ordered))
     placed = sized.select("doc_id", "size", "text_crc32", shard.alias("shard"), F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(LANES)).alias("lane"))
+    # Both steps below read these few bytes a row, not the texts again.
+    placed = placed.checkpoint()
     # A row's slot is its place in its lane after all rows of the shard's earlier lanes.
     earlier = Window.partitionBy("shard").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
     lanes = placed.groupBy("shard", "lane").agg(F.count("*").alias("rows")).select("shard", "lane", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset"))
