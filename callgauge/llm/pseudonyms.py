@@ -15,11 +15,22 @@ ROUNDS = 8
 
 _EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
-_CARD = r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?![\d-])"
 _ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"
 _SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 _DATE = r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d-])"
-PERSONAL = "|".join((_EMAIL, _PHONE, _ADDRESS, _SOCIAL, _DATE, _CARD))
+#: Numbers side by side, up to another kind of value; a card may be any of them or several.
+_NUMBERS = rf"(?<![\d.+-])(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{_EMAIL}|{_ADDRESS}|{_SOCIAL}|{_DATE})\d++)*+(?:-(?!\d))?"
+PERSONAL = "|".join((_EMAIL, _PHONE, _ADDRESS, _SOCIAL, _DATE, _NUMBERS))
+
+_ONE_NUMBER = r"[ -]?\d+(?:-(?!\d))?"
+#: How card numbers are printed, in order of preference: the longest looks like a shorter one with its security code.
+_CARDS = tuple(
+    rf"^[ -]?({'|'.join(shapes)})(?!\d|-(?!\d))"
+    for shapes in (
+        [r"\d{13,19}", *(sep.join(rf"\d{{{n}}}" for n in sizes) for sizes in ((4, 4, 4, 4), (4, 6, 5), (4, 6, 4)) for sep in " -")],
+        [sep.join(rf"\d{{{n}}}" for n in (4, 4, 4, 4, 3)) for sep in " -"],
+    )
+)
 
 #: The Gregorian calendar repeats after 400 years of 189 * 773 days.
 CALENDAR = (189, 773)
@@ -76,7 +87,44 @@ def _card(value: Column, key: str) -> Column:
     size = F.length(digits) - 1
     body = _padded(permuted(F.substring(digits, F.lit(1), size).cast("long"), *_halves(size), key, "card"), size)
     check = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))), _checks_out)
-    return F.when(_checks_out(digits), _refilled(value, F.get(check, F.lit(0))))
+    return _refilled(value, F.get(check, F.lit(0)))
+
+
+def _cards(numbers: Column, key: str) -> Column:
+    """Numbers side by side with the cards among them replaced, and how many were; null without any.
+
+    Short numbers next to a card, such as its expiry date, aren't part of it. A card in
+    unusual groups is only told from its neighbours when it has none.
+    """
+
+    def replaced_in(groups: Column) -> Column:
+        def card_at(i: Column) -> Column:
+            ahead = F.array_join(F.slice(groups, i + 1, F.lit(5)), "")
+            return F.coalesce(*(F.when(_checks_out(_digits(card)), card) for card in (F.regexp_extract(ahead, shape, 1) for shape in _CARDS)))
+
+        def joined(first: Column, end: Column) -> Column:
+            return F.array_join(F.slice(groups, first + 1, end - first), "")
+
+        def replaced(s: Column, card: Column) -> Column:
+            before = F.concat(s["text"], joined(s["end"], card["at"]), F.regexp_extract(F.get(groups, card["at"]), "^[ -]?", 0))
+            end = card["at"] + F.size(F.split(card["value"], "[ -]"))
+            return F.when(card["at"] >= s["end"], F.struct(F.concat(before, _card(card["value"], key)).alias("text"), end.alias("end"), (s["n"] + 1).alias("n"))).otherwise(s)
+
+        places = F.transform(F.sequence(F.lit(0), F.size(groups) - 1), lambda i: F.struct(i.alias("at"), card_at(i).alias("value")))
+        digits = _digits(numbers)
+        whole = F.when(F.length(digits).between(13, 19) & ~numbers.endswith("-") & _checks_out(digits), numbers)
+        # The whole comes last, so it counts only when nothing before it did.
+        found = F.filter(F.concat(places, F.array(F.struct(F.lit(0).alias("at"), whole.alias("value")))), lambda card: card["value"].isNotNull())
+        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"), F.lit(0).alias("n"))
+        return F.aggregate(found, start, replaced, lambda s: F.when(s["n"] > 0, F.struct(F.concat(s["text"], joined(s["end"], F.size(groups))).alias("text"), s["n"].alias("n"))))
+
+    # The lambda keeps the groups from being cut anew for each of them.
+    split = F.array(F.regexp_extract_all(numbers, F.lit(_ONE_NUMBER), F.lit(0)))
+    return F.get(F.transform(split, replaced_in), F.lit(0))
+
+
+def _counted(name: Column) -> Column:
+    return F.get(F.filter(F.array(F.struct(name.alias("text"), F.lit(1).alias("n"))), lambda x: x["text"].isNotNull()), F.lit(0))
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -121,15 +169,15 @@ def _email(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value found by ``PERSONAL``; null when it fails its format's validation."""
-    return (
+    """What takes the place of a match of ``PERSONAL``, and how many values that replaces; null when none passes its format's validation."""
+    single = (
         F.when(value.contains("@"), _email(value, key))
         .when(value.startswith("+"), _phone(value, key))
         .when(value.rlike(f"^{_ADDRESS}$"), _address(value, key))
         .when(value.rlike(f"^{_SOCIAL}$"), _social(value, key))
         .when(value.rlike(f"^{_DATE}$"), _date(value, key))
-        .otherwise(_card(value, key))
     )
+    return F.when(value.rlike(f"[@+]|^(?:{_ADDRESS}|{_SOCIAL}|{_DATE})$"), _counted(single)).otherwise(_cards(value, key))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -149,10 +197,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     gaps = F.split("text", PERSONAL)
     rebuilt = F.concat(
         F.get(gaps, F.lit(0)),
-        F.array_join(F.zip_with(F.zip_with("values", "names", lambda v, n: F.coalesce(n, v)), F.slice(gaps, F.lit(2), F.greatest(F.size(gaps) - 1, F.lit(0))), lambda v, gap: F.concat(v, gap)), ""),
+        F.array_join(F.zip_with(F.zip_with("values", "names", lambda v, n: F.coalesce(n["text"], v)), F.slice(gaps, F.lit(2), F.greatest(F.size(gaps) - 1, F.lit(0))), lambda v, gap: F.concat(v, gap)), ""),
     )
     return named.select(
         "doc_id",
         F.when(F.size("names") > 0, rebuilt).otherwise(F.col("text")).alias("text"),
-        F.coalesce(F.size(F.filter("names", lambda n: n.isNotNull())), F.lit(0)).cast("long").alias("n_replaced"),
+        F.coalesce(F.aggregate("names", F.lit(0), lambda total, n: total + F.coalesce(n["n"], F.lit(0))), F.lit(0)).cast("long").alias("n_replaced"),
     )

@@ -139,3 +139,22 @@ def test_pseudonyms_keep_formats_and_links(make_docs):
     assert re.fullmatch(r"born \d{4}-\d\d-\d\d, \d+\.\d+\.\d+\.\d+, \d{3}-\d\d-\d{4}, \+1 \(\d{3}\) \d{3}-\d{4}\.", got[3].text)
     assert [got[k].n_replaced for k in range(1, 6)] == [2, 1, 4, 0, 0] and got[4].text is None and got[5].text == "no values"
     assert pseudonymise(make_docs(rows), "other").where("doc_id = 1").first().text != got[1].text
+
+
+def test_cards_next_to_other_numbers_get_their_pseudonym(make_docs):
+    # All values are made up for the test.
+    card, short, long_ = "5500 0055 5555 5559", "3782 822463 10005", "6200 0000 0000 0000 000"
+    around = ["{}", "{} 12/27", "{} 123", "{} 12 27 123", "Invoice 42 {}", "in 2024 {} 1227", "7-{}-123", "{} 10.0.0.256", "42 {}, 1"]
+    rows = [(k, shape.format(value)) for k, (shape, value) in enumerate((s, v) for v in (card, card.replace(" ", ""), card.replace(" ", "-"), short) for s in around)]
+    rows += [(100, f"{card} {short} 9"), (101, f"{card} 2027-12-01"), (102, long_), (103, "5500 00555555 5559"), (104, "1 " * 9000), (105, "5500005555555559-a")]
+    got = {r.doc_id: r for r in pseudonymise(make_docs(rows), "secret").collect()}
+    name, other = got[0].text, got[3 * len(around)].text
+    assert name != card and other != short
+    names = [name, name.replace(" ", ""), name.replace(" ", "-"), other]
+    assert [got[k].text for k in range(4 * len(around))] == [s.format(n) for n in names for s in around]
+    assert all(got[k].n_replaced == 1 for k in range(4 * len(around)))
+    assert got[100].text == f"{name} {other} 9" and got[100].n_replaced == 2
+    assert got[101].text.startswith(name) and "2027-12-01" not in got[101].text and got[101].n_replaced == 2
+    assert re.fullmatch(r"\d{4} \d{4} \d{4} \d{4} \d{3}", got[102].text) and got[102].n_replaced == 1
+    assert got[103].text.replace(" ", "") == name.replace(" ", "")
+    assert got[104].n_replaced == got[105].n_replaced == 0 and got[104].text == "1 " * 9000 and got[105].text == "5500005555555559-a"
