@@ -32,6 +32,9 @@ _CARDS = tuple(
     )
 )
 
+#: Calling codes of one and two digits; all others have three.
+_CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 #: The Gregorian calendar repeats after 400 years of 189 * 773 days.
 CALENDAR = (189, 773)
 
@@ -128,10 +131,12 @@ def _counted(name: Column) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+(?:\d{1,3}(?=[ .(-])|\d)", 0)
-    rest = F.substring(value, F.length(country) + 1, F.length(value))
-    digits = _digits(rest)
-    return F.concat(country, _refilled(rest, _padded(permuted(digits.cast("long"), *_halves(F.length(digits)), key, "phone"), F.length(digits))))
+    """The country's calling code stays; it is told by the digits alone, so every spelling of a number moves alike."""
+    digits = _digits(value)
+    country = F.regexp_extract(digits, _CALLING_CODE, 0)
+    rest = F.substring(digits, F.length(country) + 1, F.length(digits))
+    size = F.length(rest)
+    return _refilled(value, F.concat(country, _padded(permuted(rest.cast("long"), *_halves(size), key, "phone"), size)))
 
 
 def _address(value: Column, key: str) -> Column:

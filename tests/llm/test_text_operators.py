@@ -158,3 +158,12 @@ def test_cards_next_to_other_numbers_get_their_pseudonym(make_docs):
     assert re.fullmatch(r"\d{4} \d{4} \d{4} \d{4} \d{3}", got[102].text) and got[102].n_replaced == 1
     assert got[103].text.replace(" ", "") == name.replace(" ", "")
     assert got[104].n_replaced == got[105].n_replaced == 0 and got[104].text == "1 " * 9000 and got[105].text == "5500005555555559-a"
+
+
+def test_spellings_of_a_phone_number_share_a_pseudonym(make_docs):
+    # All numbers are made up for the test.
+    rows = enumerate(["+380 50 123 4567", "+380501234567", "+380-50-123-4567", "+44 20 7946 0958", "+442079460958", "+1 (212) 555-0199", "+12125550199"])
+    got = [re.sub("[^+0-9]", "", r.text) for r in sorted(pseudonymise(make_docs(rows), "secret").collect())]
+    assert got[0] == got[1] == got[2] != "+380501234567" and got[0].startswith("+380")
+    assert got[3] == got[4] != "+442079460958" and got[3].startswith("+44")
+    assert got[5] == got[6] != "+12125550199" and got[5].startswith("+1")
