@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from callgauge.llm.bpe import Vocabulary, encode
 from callgauge.llm.frames import add_from_text
 
-#: Characters in a stretch at least.
-STRETCH = 1024
+#: Characters in a stretch at least, a few words.
+STRETCH = 32
 _CUT = regex.compile(r"(?<=\P{White_Space})\p{White_Space}")
 _BLANK = regex.compile(r"\p{White_Space}")
 
@@ -33,9 +33,9 @@ _HINT = regex.compile(r'[\d@"]')
 class TokenTree:
     """The stretches of one text as leaves, with length and token sums above them."""
 
-    def __init__(self, text: str):
+    def __init__(self, text: str, stretch: int = STRETCH):
         cuts = [0]
-        while m := _CUT.search(text, cuts[-1] + STRETCH):
+        while m := _CUT.search(text, cuts[-1] + stretch):
             cuts.append(m.start())
         self.parts = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
         self.size = 1 << (len(self.parts) - 1).bit_length()
@@ -112,10 +112,11 @@ def token_counts_after_edits(docs: DataFrame, tokenizer: str, edits: Callable[[s
         rows = []
         for start in range(0, len(column), 256):
             texts = [x.as_py() or "" for x in column[start : start + 256]]
-            trees = [TokenTree(text) for text in texts]
+            made = [edits(text) for text in texts]
+            # A text that nothing edits is counted in one piece.
+            trees = [TokenTree(text, STRETCH if changes else len(text) + 1) for text, changes in zip(texts, made)]
             count_changed(trees, vocab.value)
             before = [tree.tokens[1] for tree in trees]
-            made = [edits(text) for text in texts]
             for tree, changes in zip(trees, made):
                 for change in changes:
                     tree.edit(*change)

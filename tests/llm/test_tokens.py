@@ -57,3 +57,10 @@ def test_only_touched_stretches_are_encoded_again(make_docs, tokenizer):
     text = "some words " * 2000 + "someone@mail.example.com " + "more words " * 2000
     row = token_counts_after_edits(make_docs([(1, text)]), tokenizer, redactions).first()
     assert row.n_edits == 1 and row.n_tokens_after < row.n_tokens and row.n_encoded_again < 3000
+
+
+def test_an_edit_of_a_short_text_encodes_only_the_words_around_it(make_docs, tokenizer):
+    # The address is made up for the test.
+    text = "some words " * 30 + "someone@mail.example.com " + "more words " * 30
+    row = token_counts_after_edits(make_docs([(1, text)]), tokenizer, redactions).first()
+    assert row.n_edits == 1 and row.n_tokens_after < row.n_tokens and row.n_encoded_again < 100
