@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.llm import bpe, decontaminate, exact_dedup, language_model, near_dedup, pseudonyms, quality, repeats, shards, token_edits
+from callgauge.llm import bpe, decontaminate, exact_dedup, language_model, near_dedup, phrases, pseudonyms, quality, repeats, shards, token_edits, whitening
 from callgauge.sources.tables import read_table
 
 
@@ -85,3 +85,23 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Texts with consistent pseudonyms for personal values, under the session's secret ``callgauge.pseudonym.key``."""
     return pseudonyms.pseudonymise(documents(spark, folder), spark.conf.get("callgauge.pseudonym.key", "unset"))
+
+
+def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts without the runs of twenty words that an earlier document, or the same one, already had."""
+    left = phrases.repeated_phrases(documents(spark, folder), 20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), F.col("kept").alias("kept_text"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in steps of 1/64, whitened: a row per vector and component, up to the 32 strongest."""
+    vectors = read_table(spark, folder, "embeddings").where(whitening.usable("embedding"))
+    whole = vectors.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("steps"))
+    fitted = whitening.fit(whole, "steps", 32)
+    whitened = whitening.whiten(whole, "steps", fitted)
+    shares = F.array(*(F.lit(float(e / fitted.total)) for e in fitted.variances)).cast("array<double>")
+    error = whitening.identity_error(whitened, "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("value").alias("whitened"), F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
