@@ -64,8 +64,8 @@ def _numbers(places: pa.Scalar) -> np.ndarray:
 def _candidates(batches: Iterator[pa.RecordBatch], length: int, size: int, before: int | None) -> Iterator[tuple[np.ndarray, ...]]:
     """(hash, second hash, doc, place) of the windows of ``size`` words to judge, block by block."""
     for batch in batches:
-        docs, tags = (batch.column(k).to_numpy() for k in (0, 1))
-        for row, data, texts in text_blocks(batch.column(2)):
+        docs, tags = (batch.column(k).to_numpy() for k in (1, 2))
+        for row, data, texts in text_blocks(batch.column(3)):
             starts, ends, words = word_bounds(data, texts, NOT_SPACE)
             hashes = prefix_hashes(data)(starts, ends)
             full = _starts(words, length, len(starts))
@@ -74,7 +74,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], length: int, size: int, befor
             if before is not None:
                 survived = np.zeros(len(starts), bool)
                 for k in range(len(texts) - 1):
-                    survived[words[k] + _numbers(batch.column(3)[row + k])] = True
+                    survived[words[k] + _numbers(batch.column(4)[row + k])] = True
                 full = full[survived[chosen_windows(hashes, before, length - before + 1)[full]]]
             at = np.unique(chosen_windows(hashes, size, length - size + 1)[full]) if size < length else full
             text = np.searchsorted(words, at, "right") - 1
@@ -98,7 +98,10 @@ def _compared(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
     if repeated_row.any():
         a, b, doc, at = (x[np.append(True, ~repeated_row)] for x in (a, b, doc, at))
         same = (a[1:] == a[:-1]) & (b[1:] == b[:-1])
-    seen = np.where(np.append(False, same), _LATER, np.where(np.append(same, False), _OFTEN, _ONCE)).astype(np.int8)
+    later = np.append(False, same)
+    seen = np.where(later, _LATER, np.where(np.append(same, False), _OFTEN, _ONCE)).astype(np.int8)
+    # Settled windows get keys of their own, so that no key has more rows than there are tasks.
+    a, b = np.where(later, doc, a), np.where(later, at, b)
     for k in range(0, len(a), 100_000):
         yield pa.RecordBatch.from_arrays([pa.array(x[k : k + 100_000]) for x in (a, b, doc, at, seen)], ["a", "b", "doc", "at", "seen"])
 
@@ -127,14 +130,15 @@ def _places(windows: DataFrame, found) -> DataFrame:
     )
 
 
-def _kept(column: pa.Array, places: pa.Array, length: int) -> pa.Array:
-    """What is left of each text without the windows that start at ``places``."""
+def _kept(column: pa.Array, places: pa.Array, copies: pa.Array, length: int) -> pa.Array:
+    """What is left of each text without the windows that start at ``places``, or of a copy without all its windows."""
     counts, texts_out = [], []
     for row, data, texts in text_blocks(column):
         starts, ends, words = word_bounds(data, texts, NOT_SPACE)
         change = np.zeros(len(starts) + 1, np.int64)
         for k in range(len(texts) - 1):
-            first = words[k] + _numbers(places[row + k])
+            all_ = np.arange(max(0, words[k + 1] - words[k] - length + 1)) if copies[row + k].as_py() else None
+            first = words[k] + (_numbers(places[row + k]) if all_ is None else all_)
             change[first] += 1
             change[first + length] -= 1
         left = np.cumsum(change[:-1]) == 0
@@ -170,29 +174,36 @@ def repeated_phrases(docs: DataFrame, length: int = 20, held: int = HELD_WINDOWS
     if length < 1:
         raise ValueError("a phrase needs a word at least")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    texts = docs.select(doc.alias("doc"), F.hash("text").alias("tag"), "text", F.col("doc_id").cast("long").alias("doc_id"))
-    source, before = texts.select("doc", "tag", "text"), None
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), doc.alias("doc"), F.hash("text").alias("tag"), "text")
+    copies = _copies(texts)
+    source, before = texts.join(copies, ["doc", "tag"], "left_anti"), None
     for size in levels(length):
-        windows = source.mapInArrow(_windows(length, size, before, held), _WINDOWS)
-        # Windows a task has seen before are settled; each has a group of its own, so no group outgrows the number of tasks.
-        apart = F.when(F.col("seen") == _LATER, F.xxhash64("doc", "at")).otherwise(0)
-        same = Window.partitionBy("a", "b", "seen_before", "apart")
-        windows = windows.withColumns({"apart": apart, "seen_before": F.col("seen") == _LATER})
+        # All steps read the same columns, so that the texts are shuffled once.
+        windows = source.select(*texts.columns, *(["places"] if before else [])).mapInArrow(_windows(length, size, before, held), _WINDOWS)
+        same = Window.partitionBy("a", "b")
         if size < length:
             found = windows.withColumn("found", (F.max("seen").over(same) > _ONCE) | (F.count("*").over(same) > 1))
-            source, before = texts.select("doc", "tag", "text").join(_places(found, "found"), ["doc", "tag"]), size
+            source, before = texts.join(_places(found, "found"), ["doc", "tag"]), size
         else:
             here = F.struct("doc", "at")
-            found = windows.withColumn("found", F.col("seen_before") | (here != F.min(here).over(same)))
-    return _without(texts, _places(found, "found"), length)
+            found = windows.withColumn("found", (F.col("seen") == _LATER) | (here != F.min(here).over(same)))
+    gone = _places(found, "found").withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
+    return _without(texts, gone, length)
 
 
-def _without(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
-    marked = texts.join(places, ["doc", "tag"], "left").select("doc_id", "text", "places")
+def _copies(texts: DataFrame) -> DataFrame:
+    """The documents whose whole text is an earlier document's; their windows need no comparing."""
+    digests = texts.select("doc", "tag", F.unhex(F.sha2(F.col("text"), 256)).alias("digest")).where("digest IS NOT NULL")
+    first = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last")
+    return digests.join(first, "digest").where("doc != first").select("doc", "tag").distinct()
+
+
+def _without(texts: DataFrame, gone: DataFrame, length: int) -> DataFrame:
+    marked = texts.join(gone, ["doc", "tag"], "left").select("doc_id", "text", "places", "copy")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left = _kept(batch.column(1), batch.column(2), length)
+            left = _kept(*batch.columns[1:], length)
             yield pa.RecordBatch.from_arrays([batch.column(0), *left.flatten()], ["doc_id", "n_words", "n_removed", "kept"])
 
     return marked.mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
