@@ -92,15 +92,20 @@ def _compared(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
     """Mark which windows a task has seen before, so that only the first of equal ones is compared with other tasks'."""
     a, b, doc, at = (np.concatenate(x) for x in zip(*parts))
     order = np.lexsort((at, doc, b, a))
-    a, b, doc, at = a[order], b[order], doc[order], at[order]
-    same = (a[1:] == a[:-1]) & (b[1:] == b[:-1])
-    repeated_row = same & (doc[1:] == doc[:-1]) & (at[1:] == at[:-1])
+    low, high = order[:-1], order[1:]
+    same = (a[high] == a[low]) & (b[high] == b[low])
+    repeated_row = same & (doc[high] == doc[low]) & (at[high] == at[low])
     if repeated_row.any():
-        a, b, doc, at = (x[np.append(True, ~repeated_row)] for x in (a, b, doc, at))
-        same = (a[1:] == a[:-1]) & (b[1:] == b[:-1])
-    later = np.append(False, same)
-    seen = np.where(later, _LATER, np.where(np.append(same, False), _OFTEN, _ONCE)).astype(np.int8)
+        once = np.ones(len(a), bool)
+        once[high[repeated_row]] = False
+        yield from _compared([(a[once], b[once], doc[once], at[once])])
+        return
+    # Rows keep their order, by document, which compresses well.
+    seen = np.zeros(len(a), np.int8)
+    seen[low[same]] = _OFTEN
+    seen[high[same]] = _LATER
     # Settled windows get keys of their own, so that no key has more rows than there are tasks.
+    later = seen == _LATER
     a, b = np.where(later, doc, a), np.where(later, at, b)
     for k in range(0, len(a), 100_000):
         yield pa.RecordBatch.from_arrays([pa.array(x[k : k + 100_000]) for x in (a, b, doc, at, seen)], ["a", "b", "doc", "at", "seen"])
@@ -195,7 +200,10 @@ def _copies(texts: DataFrame) -> DataFrame:
     """The documents whose whole text is an earlier document's; their windows need no comparing."""
     digests = texts.select("doc", "tag", F.unhex(F.sha2(F.col("text"), 256)).alias("digest")).where("digest IS NOT NULL")
     first = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last")
-    return digests.join(first, "digest").where("doc != first").select("doc", "tag").distinct()
+    # Sixteen salts part the copies of a very common text.
+    first = first.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(15))))
+    salted = digests.withColumn("salt", F.pmod("doc", F.lit(16)).cast("int"))
+    return salted.join(first, ["digest", "salt"]).where("doc != first").select("doc", "tag").distinct()
 
 
 def _without(texts: DataFrame, gone: DataFrame, length: int) -> DataFrame:
