@@ -87,6 +87,15 @@ def _result_column(df: DataFrame):
     return None
 
 
+def type_lines(lines: DataFrame) -> DataFrame:
+    """Sheet lines with typed values and their result text; agents keep their logins."""
+    typed = type_values(lines)
+    if "call_date" in typed.columns:
+        typed = typed.withColumn("call_date", parse_call_date("call_date"))
+    result = _result_column(typed)
+    return typed if result is None else typed.withColumn("result", result)
+
+
 def clean_call_rows(lines: DataFrame, batches: DataFrame, directory: DataFrame) -> DataFrame:
     """The typed table of current call versions that every report reads.
 
@@ -98,14 +107,7 @@ def clean_call_rows(lines: DataFrame, batches: DataFrame, directory: DataFrame)
         "export_id", "started_at"
     )
     staged = lines.join(exports, "export_id", "inner")
-    current = current_versions(staged)
-    typed = type_values(current)
-    if "call_date" in typed.columns:
-        typed = typed.withColumn("call_date", parse_call_date("call_date"))
-    result = _result_column(typed)
-    if result is not None:
-        typed = typed.withColumn("result", result)
-    resolved = resolve_managers(typed, directory)
+    resolved = resolve_managers(type_lines(current_versions(staged)), directory)
     return resolved.select(*[c for c in schema.CLEAN_COLUMNS if c in resolved.columns])
 
 

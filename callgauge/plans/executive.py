@@ -7,12 +7,18 @@ the report says so).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions.text import strip_or_null
 from callgauge.operators import cards, cleaning, filters, kpis, losses, near_misses, outcomes, rankings, skills, trends
 from callgauge.plans import base
+from callgauge.session import job_dir
+from callgauge.sources.call_table import CallTable
+from callgauge.sources.commits import FileStore
+from callgauge.sources.snapshot import refresh_snapshot
 
 
 def clean_call_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -276,17 +282,9 @@ def approx_top_result_texts(spark: SparkSession, path: str) -> DataFrame:
 def refresh_call_snapshot(spark: SparkSession, path: str, ttl_seconds: float = 600, force: bool = False) -> DataFrame:
     """The cleaned calls, materialised as a date-partitioned snapshot in the shared folder.
 
-    The snapshot of a data set folder is reused for ``ttl_seconds`` unless forced.
+    The snapshot of a data set folder is reused for ``ttl_seconds`` unless forced, then
+    takes in the exports completed since.
     """
-    import hashlib
-    import os
-
-    from callgauge.schema import CLEAN_COLUMNS
-    from callgauge.session import job_dir
-    from callgauge.sources.snapshot import refresh_snapshot
-
-    key = hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:16]
-    root = job_dir(spark, "snapshots", key)
-    return refresh_snapshot(
-        spark, lambda: base.clean_calls(spark, path), root, ttl_seconds, force, columns=CLEAN_COLUMNS
-    )
+    address = FileStore(spark, path).address()
+    root = job_dir(spark, "snapshots", hashlib.sha1(address.encode()).hexdigest()[:16])
+    return refresh_snapshot(CallTable(spark, root, by_date=True), base.lines(spark, path), base.batches(spark, path), base.directory(spark, path), ttl_seconds, force)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callgauge.functions.text import ustrip
-from callgauge.operators import cleaning, history, version_table, versions
+from callgauge.operators import cleaning, history, versions
 from callgauge.plans import base
 from callgauge.session import job_dir
 from callgauge.sources import directory as staff
 from callgauge.sources import exports
+from callgauge.sources.call_table import CallTable
 from callgauge.sources.tables import read_table
 from callgauge.sources.workbooks import ingest_workbook_reports as stage_workbooks
 
+log = logging.getLogger(__name__)
+
 
 def _staged(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     """Write the rows as a table of its own in the shared folder and read them back."""
@@ -75,14 +79,25 @@ def reconcile_workbook_calls(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _loaded(spark: SparkSession, path: str, table: str | None) -> CallTable:
+    """The call table in the folder ``table``, after taking in new exports; without a folder, a new table is begun."""
+    found = CallTable(spark, table or job_dir(spark, "call-tables", uuid.uuid4().hex))
+    found.load(base.lines(spark, path), base.batches(spark, path), base.workbook_rows(spark, path))
+    found.compact()
+    return found
+
+
 def latest_call_versions(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
-    """The table of current call versions, after merging the exports it hasn't taken in yet.
+    """Every call's current version, after merging the exports the call table hasn't taken in yet."""
+    return _loaded(spark, path, table).versions()
 
-    ``table`` is the folder of a table kept from run to run; without it, a new one is begun.
-    """
-    table = table or job_dir(spark, "call-versions", uuid.uuid4().hex)
-    version_table.merge_new_exports(spark, table, base.lines(spark, path), base.batches(spark, path))
-    return version_table.read_versions(spark, table)
+
+def load_new_exports(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """Load new exports into the call table; tells what became of every export attempt."""
+    attempts = _loaded(spark, path, table).attempts()
+    for row in attempts.where("outcome != 'read'").select("export_id", "source", "outcome").toLocalIterator():
+        log.warning("%s export %s: %s", row["source"], row["export_id"], row["outcome"])
+    return base.batches(spark, path).select("export_id", "refresh_id").join(attempts, "export_id")
 
 
 def repeated_call_lines(spark: SparkSession, path: str) -> DataFrame:

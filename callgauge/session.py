@@ -31,12 +31,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
+#: Temporary folders of local sessions without a shared folder, by application.
+_own_folders: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and materialised tables.
 
     Read from ``spark.checkpoint.dir``. Only a local session without that
-    setting gets a fresh temporary folder of its own, which is then recorded as
-    the session's checkpoint folder.
+    setting gets a fresh temporary folder of its own, used until it ends.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -45,10 +48,11 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="callgauge-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    app = spark.sparkContext.applicationId
+    if app not in _own_folders:
+        _own_folders[app] = tempfile.mkdtemp(prefix="callgauge-")
+        spark.sparkContext.setCheckpointDir(_own_folders[app])
+    return _own_folders[app]
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:

@@ -1,123 +1,25 @@
-"""A materialised, date-partitioned snapshot of the cleaned calls, reused for a time-to-live.
+"""A snapshot of the cleaned calls, partitioned by date and reused for a time-to-live.
 
-Layout under the snapshot folder:
-
-* ``<version>/`` - one immutable Parquet table per refresh, partitioned by call_date;
-* ``_commits/<version>.json`` - written only after its table is complete.
-
-Readers take the newest committed version, so they see either the old or the
-new snapshot, never a mix. A refresh that stops midway leaves an uncommitted
-folder that no reader ever looks at; running it again writes a new version, so
-the result has no row missing and none twice. A refresh within the time-to-live
-of the last committed one is skipped unless forced.
+A refresh takes in only the exports completed since the last one. Where an export already
+taken in has changed or gone, or the refresh is forced, everything is read again. Readers
+see the old or the new snapshot, never a mix, and a refresh that stopped can simply run again.
 """
 
 from __future__ import annotations
 
-import json
 import time
-import uuid
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-COMMITS = "_commits"
-
-
-class FileStore:
-    """Thin access to the Hadoop file system of a path, so the snapshot works on any cluster store."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._text = jvm.org.apache.commons.io.IOUtils.toString
-        self.root = root
-        self.fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def path(self, *parts: str):
-        return self._Path("/".join([self.root.rstrip("/"), *parts]))
-
-    def commits(self) -> list[str]:
-        folder = self.path(COMMITS)
-        if not self.fs.exists(folder):
-            return []
-        return sorted(s.getPath().getName() for s in self.fs.listStatus(folder) if s.getPath().getName().endswith(".json"))
 
-    def read(self, *parts: str) -> str:
-        """The text of a small file."""
-        stream = self.fs.open(self.path(*parts))
-        try:
-            return self._text(stream, "UTF-8")
-        finally:
-            stream.close()
+from pyspark.sql import DataFrame
 
-    def write_new(self, text: str, *parts: str) -> None:
-        """Create a file that must not exist yet: write a temporary file, then rename it into place."""
-        final = self.path(*parts)
-        tmp = self.path(COMMITS, f".tmp-{uuid.uuid4().hex}")
-        out = self.fs.create(tmp, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        if not self.fs.rename(tmp, final):
-            self.fs.delete(tmp, False)
-            raise RuntimeError(f"could not commit {final}")
-
-
-def _version_name(now: float) -> str:
-    # Sortable by time: zero-padded milliseconds, then a random suffix.
-    return f"v{int(now * 1000):015d}-{uuid.uuid4().hex[:8]}"
-
-
-def latest_version(spark: SparkSession, root: str) -> tuple[str, float] | None:
-    """The newest committed version and its refresh time, if any."""
-    fs = FileStore(spark, root)
-    names = fs.commits()
-    if not names:
-        return None
-    name = names[-1]
-    refreshed = int(name[1:16]) / 1000.0
-    return name[: -len(".json")], refreshed
-
-
-def read_snapshot(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    found = latest_version(spark, root)
-    if found is None:
-        raise FileNotFoundError(f"no committed snapshot under {root}")
-    df = spark.read.parquet("/".join([root.rstrip("/"), found[0]]))
-    df = df.withColumn("call_date", F.col("call_date").cast("date"))
-    return df.select(*columns) if columns else df
-
-
-def commit_version(spark: SparkSession, root: str, df: DataFrame, partition_by: list[str] | None = None,
-                   now: float | None = None) -> str:
-    """Write ``df`` as a new immutable version under ``root`` and commit it; returns the version name."""
-    now = time.time() if now is None else now
-    found = latest_version(spark, root)
-    if found is not None and found[1] >= now:
-        # Keep versions in commit order even when the clock has not moved on.
-        now = found[1] + 0.001
-    version = _version_name(now)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet("/".join([root.rstrip("/"), version]))
-    FileStore(spark, root).write_new(json.dumps({"version": version, "refreshed_at": now}), COMMITS, f"{version}.json")
-    return version
+from callgauge.sources.call_table import CallTable
 
 
-def refresh_snapshot(spark: SparkSession, build: Callable[[], DataFrame], root: str, ttl_seconds: float = 600,
-                     force: bool = False, columns: list[str] | None = None, now: float | None = None) -> DataFrame:
-    """Rebuild the snapshot unless the last one is younger than ``ttl_seconds``; return its rows."""
+def refresh_snapshot(table: CallTable, lines: DataFrame, batches: DataFrame, directory: DataFrame, ttl_seconds: float = 600,
+                     force: bool = False, now: float | None = None) -> DataFrame:
+    """Refresh the snapshot unless the last refresh is younger than ``ttl_seconds``; return its rows."""
     now = time.time() if now is None else now
-    found = latest_version(spark, root)
-    if found is not None and not force and now - found[1] < ttl_seconds:
-        return read_snapshot(spark, root, columns)
-    # Rebalance by date: adaptive execution clusters each date's rows into few
-    # files, splits a date that holds a large share of the rows over several
-    # tasks, and merges small dates, instead of one file per task and date.
-    rows = build().hint("rebalance", "call_date")
-    commit_version(spark, root, rows, ["call_date"], now)
-    return read_snapshot(spark, root, columns)
+    last = table.state()["refreshed_at"]
+    if last is None or force or now - last >= ttl_seconds:
+        table.load(lines, batches, directory=directory, refreshed_at=now, afresh=force or not table.covers(batches))
+        table.compact()
+    return table.calls()

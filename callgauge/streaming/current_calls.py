@@ -1,23 +1,9 @@
-"""Keep the cleaned current-version call table, daily totals and complaint alerts up to date as exports arrive.
+"""Keep the current call table, daily totals and complaint alerts up to date as exports arrive.
 
-Exports land as Parquet files of raw sheet lines in a landing folder, every
-export's lines inside one file. A Structured Streaming query reads the folder
-and hands each micro-batch (a set of whole exports) to ``merge_batch``:
-
-* The batch's lines are cleaned like ``clean_call_rows`` (only complete sheet
-  exports count) and merged into the current table, which is kept in hash buckets
-  of the call id. Only the buckets the batch touches are written again, always to a
-  new folder.
-* The merge keeps, per call id, the rows of the latest export by the export's
-  start time then export_id, whatever order exports arrive in, and drops rows
-  already present by (export_id, sheet_row).
-* Daily totals change by the rows added minus the rows retracted in those buckets.
-* One small commit file then names the folder of every bucket and of the totals.
-  Until it is there, readers see the state before the batch, so a stop at any point
-  loses nothing, and replaying a batch changes nothing.
-
-Folders of superseded buckets stay for readers that still use them; a store's own
-retention rules can remove them by age.
+Exports land as Parquet files of raw sheet lines in a landing folder, every export's lines
+inside one file. A Structured Streaming query reads the folder in order and loads each
+micro-batch of waiting exports into a ``CallTable``, which takes in each export once. So a
+replayed batch changes nothing, and a stop at any point loses nothing.
 
 Complaint alerts need no state: each complaint line is appended once through
 the file sink, whose commit log makes the output exactly-once across restarts.
@@ -25,133 +11,31 @@ the file sink, whose commit log makes the output exactly-once across restarts.
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from callgauge import schema
-from callgauge.functions.numbers import export_of_version, parse_call_date, version_key
-from callgauge.functions.text import is_complaint, is_sale, strip_or_null, ustrip
-from callgauge.operators import cleaning
-from callgauge.operators.losses import price_losses
-from callgauge.sources.snapshot import COMMITS, FileStore
-
-#: Buckets of a new table; a table keeps the number it began with.
-BUCKETS = 64
-
-
-def _bucket(call_id, export_id, buckets: int):
-    # A line without a call id is never superseded; spread such lines by export.
-    key = F.coalesce(call_id, F.concat(F.lit("#"), export_id.cast("string")))
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _clean_batch(raw: DataFrame, batches: DataFrame, directory: DataFrame, buckets: int) -> DataFrame:
-    exports = batches.where((F.col("source") == "sheet") & (F.col("status") == "complete")).select(
-        "export_id", "started_at"
-    )
-    staged = raw.join(exports, "export_id")
-    typed = cleaning.type_values(staged).withColumn("call_date", parse_call_date("call_date"))
-    typed = typed.withColumn("result", F.col("result_title"))
-    resolved = cleaning.resolve_managers(typed, directory)
-    return resolved.select(*schema.CLEAN_COLUMNS, "started_at").withColumn(
-        "bucket", _bucket(F.col("call_id"), F.col("export_id"), buckets)
-    )
-
-
-def _latest_only(rows: DataFrame) -> DataFrame:
-    """Per call id keep the rows of its latest export; rows without an id all stay."""
-    with_id = rows.where(F.col("call_id").isNotNull())
-    latest = (
-        with_id.groupBy("call_id")
-        .agg(F.max(version_key("started_at", "export_id")).alias("v"))
-        .select("call_id", export_of_version("v").alias("export_id"))
-    )
-    return with_id.join(latest, ["call_id", "export_id"], "left_semi").unionByName(
-        rows.where(F.col("call_id").isNull())
-    )
-
-
-def _totals(rows: DataFrame, sign: int) -> DataFrame:
-    """What rows add to (or, with sign -1, take from) each date's totals."""
-    return price_losses(rows.where(F.col("call_date").isNotNull())).select(
-        "call_date",
-        F.lit(sign).cast("long").alias("lines"),
-        (is_sale("root_problem").cast("long") * sign).alias("sales"),
-        (F.col("lost_total") * sign).alias("lost_total"),
-    )
-
-
-class CurrentCallsState:
-    """The maintained tables under one root in the shared folder, as the newest commit describes them."""
-
-    def __init__(self, root: str, buckets: int = BUCKETS):
-        self.root = root
-        self.buckets = buckets
+from callgauge.functions.numbers import parse_call_date
+from callgauge.functions.text import is_complaint, strip_or_null, ustrip
+from callgauge.sources.call_table import CallTable
 
-    def newest(self, spark: SparkSession) -> dict:
-        """The newest commit: its number, the bucket count, and the folders of each bucket and of the totals."""
-        store = FileStore(spark, self.root)
-        names = store.commits()
-        if not names:
-            return {"number": 0, "bucket_count": self.buckets, "buckets": {}, "totals": None}
-        return json.loads(store.read(COMMITS, names[-1]))
 
-    def commit(self, spark: SparkSession, state: dict) -> None:
-        FileStore(spark, self.root).write_new(json.dumps(state), COMMITS, f"{state['number']:012d}.json")
+def merge_batch(raw: DataFrame, batches: DataFrame, table: CallTable) -> None:
+    """Load the exports whose lines are in one micro-batch."""
+    table.load(raw, batches.join(raw.select("export_id"), "export_id", "left_semi"))
+    table.compact()
 
-    def current_calls(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(*self.newest(spark)["buckets"].values()).select(*schema.CLEAN_COLUMNS)
 
-    def daily_totals(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.newest(spark)["totals"])
-
-
-def merge_batch(spark: SparkSession, raw: DataFrame, batches: DataFrame, directory: DataFrame, state: CurrentCallsState) -> None:
-    """Merge one micro-batch of raw lines into the current table and the daily totals."""
-    old = state.newest(spark)
-    count = old["bucket_count"]
-    incoming = _clean_batch(raw, batches, directory, count)
-    touched = [str(r["bucket"]) for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        # Nothing from a complete sheet export: the tables stay as they are.
-        return
-    known = [old["buckets"][k] for k in touched if k in old["buckets"]]
-    before = spark.read.parquet(*known).withColumn("bucket", _bucket(F.col("call_id"), F.col("export_id"), count)) if known else incoming.limit(0)
-    merged = _latest_only(before.unionByName(incoming).dropDuplicates(["export_id", "sheet_row"]))
-
-    folder = os.path.join(state.root, uuid.uuid4().hex)
-    # Rebalancing gathers each bucket in few files and splits one that outgrows a task.
-    merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(os.path.join(folder, "calls"))
-    changes = _totals(spark.read.parquet(os.path.join(folder, "calls")), 1).unionByName(_totals(before, -1))
-    if old["totals"]:
-        changes = changes.unionByName(spark.read.parquet(old["totals"]))
-    totals = changes.groupBy("call_date").agg(*(F.sum(c).alias(c) for c in ("lines", "sales", "lost_total")))
-    totals.where("lines > 0").coalesce(1).write.parquet(os.path.join(folder, "totals"))
-    buckets = old["buckets"] | {k: os.path.join(folder, "calls", f"bucket={k}") for k in touched}
-    state.commit(spark, {"number": old["number"] + 1, "bucket_count": count, "buckets": buckets, "totals": os.path.join(folder, "totals")})
-
-
-def start_current_calls(spark: SparkSession, landing: str, line_schema: StructType, batches: DataFrame,
-                        directory: DataFrame, state: CurrentCallsState, checkpoint: str,
-                        max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Start the stream that maintains the current call table and daily totals."""
+def start_current_calls(spark: SparkSession, landing: str, line_schema: StructType, batches: DataFrame, table: CallTable,
+                        checkpoint: str, max_files_per_trigger: int = 32) -> StreamingQuery:
+    """Start the stream that maintains the table; it takes up to ``max_files_per_trigger`` waiting exports at a time."""
     stream = (
         spark.readStream.schema(line_schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing)
     )
-    batches = batches.cache()
-
-    def each(df: DataFrame, batch_id: int) -> None:
-        merge_batch(df.sparkSession, df, batches, directory, state)
-
-    return stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).start()
+    return stream.writeStream.foreachBatch(lambda raw, _: merge_batch(raw, batches, table)).option("checkpointLocation", checkpoint).start()
 
 
 def complaint_alerts(lines: DataFrame, batches: DataFrame) -> DataFrame:
@@ -171,7 +55,7 @@ def complaint_alerts(lines: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def start_complaint_alerts(spark: SparkSession, landing: str, line_schema: StructType, batches: DataFrame,
-                           out: str, checkpoint: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+                           out: str, checkpoint: str, max_files_per_trigger: int = 32) -> StreamingQuery:
     """Stream complaint alerts into a Parquet folder; the file sink commits each batch exactly once."""
     stream = (
         spark.readStream.schema(line_schema)

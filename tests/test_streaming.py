@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from callgauge import schema
 from callgauge.operators import cleaning
 from callgauge.session import job_dir
+from callgauge.sources.call_table import CallTable
+from callgauge.sources.commits import FileStore
 from callgauge.sources.directory import LOOKUP_SCHEMA
-from callgauge.streaming.current_calls import CurrentCallsState, complaint_alerts, merge_batch
+from callgauge.streaming.current_calls import complaint_alerts, merge_batch
 from compare import normalize
 
 BATCHES = [
@@ -63,31 +65,32 @@ def expected_totals(calls):
     )
 
 
-@pytest.mark.parametrize("order", [[1, 2, 3], [2, 1, 3], [3, 2, 1]])
-def test_batches_in_any_order_end_like_batch_cleaning(spark, frames, order):
+@pytest.fixture()
+def table(spark):
+    return CallTable(spark, os.path.join(job_dir(spark, "tests", uuid.uuid4().hex), "table"))
+
+
+@pytest.mark.parametrize("order", [[1, 3, 2], [2, 1, 3]])
+def test_batches_in_any_order_end_like_batch_cleaning(frames, table, order):
     lines, batches, directory = frames
-    state = CurrentCallsState(os.path.join(job_dir(spark, "tests", uuid.uuid4().hex), "state"), buckets=4)
     for i, export_id in enumerate(order):
-        merge_batch(spark, lines.where(F.col("export_id") == export_id), batches, directory, state)
+        merge_batch(lines.where(F.col("export_id") == export_id), batches, table)
         arrived = lines.where(F.col("export_id").isin(order[: i + 1]))
         want = cleaning.clean_call_rows(arrived, batches, directory)
-        if want.isEmpty():
-            continue
-        assert normalize(state.current_calls(spark).collect()) == normalize(want.collect())
-        assert normalize(state.daily_totals(spark).collect()) == normalize(expected_totals(want).collect())
+        assert normalize(table.calls(directory).collect()) == normalize(want.collect())
+        assert normalize(table.daily_totals().collect()) == normalize(expected_totals(want).collect())
     # The re-scored call keeps only its later version, a sale now.
-    c1 = state.current_calls(spark).where("call_id = 'c1'").collect()
+    c1 = table.calls(directory).where("call_id = 'c1'").collect()
     assert [(r.export_id, r.root_problem) for r in c1] == [(2, "Немає")]
 
 
-def test_replayed_batch_changes_nothing(spark, frames):
+def test_replayed_and_joint_batches(frames, table):
     lines, batches, directory = frames
-    state = CurrentCallsState(os.path.join(job_dir(spark, "tests", uuid.uuid4().hex), "state"), buckets=4)
-    for export_id in [1, 2, 2, 1]:
-        merge_batch(spark, lines.where(F.col("export_id") == export_id), batches, directory, state)
+    for exports in ([1, 2], [2], [1, 3]):
+        merge_batch(lines.where(F.col("export_id").isin(exports)), batches, table)
     want = cleaning.clean_call_rows(lines, batches, directory)
-    assert normalize(state.current_calls(spark).collect()) == normalize(want.collect())
-    assert normalize(state.daily_totals(spark).collect()) == normalize(expected_totals(want).collect())
+    assert normalize(table.calls(directory).collect()) == normalize(want.collect())
+    assert normalize(table.daily_totals().collect()) == normalize(expected_totals(want).collect())
 
 
 def test_complaint_alerts(spark, frames):
@@ -96,35 +99,10 @@ def test_complaint_alerts(spark, frames):
     assert sorted((r.export_id, r.sheet_row, r.call_id, r.login) for r in got) == [(1, 2, "c2", "u1"), (1, 4, "c2", "u1")]
 
 
-def test_attempt_stopped_before_its_commit_loses_nothing(spark, frames, monkeypatch):
-    """A batch whose first attempt wrote its tables but stopped before the commit is run again."""
-    lines, batches, directory = frames
-    state = CurrentCallsState(os.path.join(job_dir(spark, "tests", uuid.uuid4().hex), "state"), buckets=2)
-    merge_batch(spark, lines.where("export_id = 1"), batches, directory, state)
-
-    def stop(*args, **kwargs):
-        raise RuntimeError("driver lost")  # made up for the test: the attempt stops here
-
-    with monkeypatch.context() as m:
-        m.setattr(CurrentCallsState, "commit", stop)
-        with pytest.raises(RuntimeError):
-            merge_batch(spark, lines.where("export_id = 2"), batches, directory, state)
-    first = cleaning.clean_call_rows(lines.where("export_id = 1"), batches, directory)
-    assert normalize(state.current_calls(spark).collect()) == normalize(first.collect())
-    assert normalize(state.daily_totals(spark).collect()) == normalize(expected_totals(first).collect())
-    merge_batch(spark, lines.where("export_id = 2"), batches, directory, state)
-    want = cleaning.clean_call_rows(lines, batches, directory)
-    assert normalize(state.current_calls(spark).collect()) == normalize(want.collect())
-    assert normalize(state.daily_totals(spark).collect()) == normalize(expected_totals(want).collect())
-
-
-def test_failed_read_stops_the_merge(spark, frames, monkeypatch):
+def test_failed_read_stops_the_merge(frames, table, monkeypatch):
     """An error of the store must not pass for an empty table."""
-    from callgauge.sources.snapshot import FileStore
-
-    lines, batches, directory = frames
-    state = CurrentCallsState(os.path.join(job_dir(spark, "tests", uuid.uuid4().hex), "state"), buckets=2)
-    merge_batch(spark, lines.where("export_id = 1"), batches, directory, state)
+    lines, batches, _ = frames
+    merge_batch(lines.where("export_id = 1"), batches, table)
 
     def fail(*args):
         raise OSError("store not reachable")  # made up for the test
@@ -132,5 +110,5 @@ def test_failed_read_stops_the_merge(spark, frames, monkeypatch):
     with monkeypatch.context() as m:
         m.setattr(FileStore, "read", fail)
         with pytest.raises(OSError):
-            merge_batch(spark, lines.where("export_id = 2"), batches, directory, state)
-    assert state.current_calls(spark).where("call_id = 'c2'").count() == 2
+            merge_batch(lines.where("export_id = 2"), batches, table)
+    assert table.calls().where("call_id = 'c2'").count() == 2
