@@ -16,6 +16,7 @@ from callgauge.sources import exports
 from callgauge.sources.call_table import CallTable
 from callgauge.sources.tables import read_table
 from callgauge.sources.workbooks import ingest_workbook_reports as stage_workbooks
+from callgauge.sources.workbooks import read_workbook_files
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +28,15 @@ def _staged(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def ingest_sheet_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The staged table of raw lines; exports without a required column are left out and logged."""
+def ingest_sheet_exports(spark: SparkSession, path: str, files: str | None = None) -> DataFrame:
+    """The staged table of raw lines; exports without a required column are left out and logged.
+
+    ``files`` names a folder with the exports' CSV files, read instead of the table of lines.
+    """
     batches = base.batches(spark, path)
     exports.log_unusable_exports(batches)
-    return _staged(spark, "sheet-lines", exports.ingest_sheet_exports(base.lines(spark, path), batches))
+    lines = exports.read_sheet_files(spark, batches, files) if files else base.lines(spark, path)
+    return _staged(spark, "sheet-lines", exports.ingest_sheet_exports(lines, batches))
 
 
 def normalize_export_headers(spark: SparkSession, path: str) -> DataFrame:
@@ -54,9 +59,14 @@ def directory_conflicts(spark: SparkSession, path: str) -> DataFrame:
     return staff.directory_conflicts(read_table(spark, path, "staff_directory"))
 
 
-def ingest_workbook_reports(spark: SparkSession, path: str) -> DataFrame:
-    """The staged table of workbook rows, with cell dates as timestamps."""
-    return _staged(spark, "workbook-rows", stage_workbooks(base.workbook_rows(spark, path), base.batches(spark, path)))
+def ingest_workbook_reports(spark: SparkSession, path: str, files: str | None = None) -> DataFrame:
+    """The staged table of workbook rows, with cell dates as timestamps.
+
+    ``files`` names a folder with the .xlsx workbooks, decoded instead of reading the table of rows.
+    """
+    batches = base.batches(spark, path)
+    rows = read_workbook_files(spark, batches, files) if files else base.workbook_rows(spark, path)
+    return _staged(spark, "workbook-rows", stage_workbooks(rows, batches))
 
 
 def clean_workbook_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -65,10 +75,9 @@ def clean_workbook_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def assemble_calls_with_fallback(spark: SparkSession, path: str) -> DataFrame:
     """Which export serves each refresh cycle; logs failures and stops when no cycle has rows."""
-    assembled = versions.assemble_calls_with_fallback(
-        base.batches(spark, path), base.lines(spark, path), base.workbook_rows(spark, path)
-    )
-    versions.log_failed_attempts(base.batches(spark, path))
+    tables = base.batches(spark, path), base.lines(spark, path), base.workbook_rows(spark, path)
+    assembled = versions.assemble_calls_with_fallback(*tables)
+    versions.log_failed_attempts(*tables)
     versions.check_assembly(assembled)
     return assembled
 
@@ -79,10 +88,14 @@ def reconcile_workbook_calls(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _loaded(spark: SparkSession, path: str, table: str | None) -> CallTable:
+def _loaded(spark: SparkSession, path: str, table: str | None, files: str | None = None) -> CallTable:
     """The call table in the folder ``table``, after taking in new exports; without a folder, a new table is begun."""
-    found = CallTable(spark, table or job_dir(spark, "call-tables", uuid.uuid4().hex))
-    found.load(base.lines(spark, path), base.batches(spark, path), base.workbook_rows(spark, path))
+    found, batches = CallTable(spark, table or job_dir(spark, "call-tables", uuid.uuid4().hex)), base.batches(spark, path)
+    if files:
+        waiting = found.waiting(batches)
+        found.load(exports.read_sheet_files(spark, waiting, files), waiting, read_workbook_files(spark, waiting, files))
+    else:
+        found.load(base.lines(spark, path), batches, base.workbook_rows(spark, path))
     found.compact()
     return found
 
@@ -92,9 +105,12 @@ def latest_call_versions(spark: SparkSession, path: str, table: str | None = Non
     return _loaded(spark, path, table).versions()
 
 
-def load_new_exports(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
-    """Load new exports into the call table; tells what became of every export attempt."""
-    attempts = _loaded(spark, path, table).attempts()
+def load_new_exports(spark: SparkSession, path: str, table: str | None = None, files: str | None = None) -> DataFrame:
+    """Load new exports into the call table; tells what became of every export attempt.
+
+    With ``files``, a folder of export files, only the files of new exports are read.
+    """
+    attempts = _loaded(spark, path, table, files).attempts()
     for row in attempts.where("outcome != 'read'").select("export_id", "source", "outcome").toLocalIterator():
         log.warning("%s export %s: %s", row["source"], row["export_id"], row["outcome"])
     return base.batches(spark, path).select("export_id", "refresh_id").join(attempts, "export_id")

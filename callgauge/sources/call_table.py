@@ -136,10 +136,17 @@ class CallTable:
             return
         self._commit(state)
 
+    def waiting(self, batches: DataFrame) -> DataFrame:
+        """The export attempts of ``batches`` that no load has read yet."""
+        return self._waiting(batches, self.state()["runs"]).drop("before")
+
+    def _waiting(self, batches: DataFrame, runs: list[dict]) -> DataFrame:
+        before = self._read("log", runs).groupBy("export_id").agg(F.max_by("outcome", "load").alias("before"))
+        return batches.join(before, "export_id", "left").where("before IS NULL OR before != 'read'")
+
     def _new_attempts(self, lines: DataFrame, batches: DataFrame, workbook_rows: DataFrame | None, runs: list[dict]) -> DataFrame:
         """Export attempts the log doesn't show as read, if there is news of them."""
-        before = self._read("log", runs).groupBy("export_id").agg(F.max_by("outcome", "load").alias("before"))
-        waiting = batches.join(before, "export_id", "left").where("before IS NULL OR before != 'read'")
+        waiting = self._waiting(batches, runs)
         counts = lines.select("export_id", F.lit("sheet").alias("source"))
         if workbook_rows is not None:
             counts = counts.unionByName(workbook_rows.select("export_id", F.lit("workbook").alias("source")))

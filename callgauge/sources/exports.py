@@ -138,6 +138,26 @@ def validate_export_counts(lines: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def _plain_path(path: Column) -> Column:
+    """Local files are written with one slash or three."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
+
+def exported_files(spark: SparkSession, batches: DataFrame, folder: str) -> DataFrame:
+    """(export_id, path, header) of the complete exports of ``batches`` whose file lies in ``folder``."""
+    # Only the names are read here, not the contents.
+    found = spark.read.format("binaryFile").load(folder).select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"))
+    return batches.where("status = 'complete'").select("export_id", "header", "file_name").join(found, "file_name").select("export_id", "path", "header")
+
+
+def read_sheet_files(spark: SparkSession, batches: DataFrame, folder: str) -> DataFrame:
+    """The raw lines of the sheet exports of ``batches``, read from their CSV files in ``folder``."""
+    files = exported_files(spark, batches.where("source = 'sheet'"), folder)
+    if files.join(check_required_columns(batches).where("usable"), "export_id", "left_semi").isEmpty():
+        return spark.createDataFrame([], ", ".join(["export_id long", "sheet_row long", *(f"{c} string" for c in schema.TEXT_COLUMNS)]))
+    return read_sheet_csv(spark, files)
+
+
 def read_sheet_csv(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Read CSV sheet exports, each with its own header, into raw lines keyed by (export_id, sheet_row).
 
@@ -171,7 +191,7 @@ def read_sheet_csv(spark: SparkSession, files: DataFrame) -> DataFrame:
             .option("escape", '"')
             .option("mode", "FAILFAST")
             .csv(paths)
-            .withColumn("path", F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B"))))
+            .withColumn("path", _plain_path(F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))))
             .withColumn("_pos", F.monotonically_increasing_id())
         )
         parts.append(df.drop(*[n for n in names if n.startswith("_unknown_")]))
@@ -184,7 +204,7 @@ def read_sheet_csv(spark: SparkSession, files: DataFrame) -> DataFrame:
         if c not in lines.columns:
             lines = lines.withColumn(c, F.lit(None).cast("string"))
     in_file = Window.partitionBy("path").orderBy("_pos")
-    keyed = lines.join(usable.select("export_id", "path"), "path")
+    keyed = lines.join(usable.select("export_id", _plain_path(F.col("path")).alias("path")), "path")
     return keyed.select(
         "export_id",
         F.row_number().over(in_file).cast("long").alias("sheet_row"),

@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from callgauge import schema
 from callgauge.functions.numbers import parse_cell_timestamp
+from callgauge.sources.exports import exported_files
 
 
 def ingest_workbook_reports(rows: DataFrame, batches: DataFrame) -> DataFrame:
@@ -143,3 +144,13 @@ def read_xlsx_reports(spark: SparkSession, paths: list[str], header: list[str])
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
     # Spread whole files over tasks; a workbook is decoded by exactly one task.
     return files.repartition("path").mapInPandas(decode, out_schema)
+
+
+def read_workbook_files(spark: SparkSession, batches: DataFrame, folder: str) -> DataFrame:
+    """The rows of the workbook exports of ``batches``, decoded from their files in ``folder``."""
+    files = exported_files(spark, batches.where("source = 'workbook'"), folder).select("export_id", "path")
+    paths = [row["path"] for row in files.collect()]
+    if not paths:
+        return spark.createDataFrame([], ", ".join(["export_id long", "sheet_row long", *(f"{c} string" for c in schema.WORKBOOK_COLUMNS)]))
+    headers = [header for header, column in schema.SOURCE_HEADERS.items() if column in schema.WORKBOOK_COLUMNS]
+    return read_xlsx_reports(spark, paths, headers).join(files, "path").select("export_id", "sheet_row", *schema.WORKBOOK_COLUMNS)
