@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from callgauge import schema
 from callgauge.functions.text import is_complaint
+from callgauge.session import shared_dir
 
 
 @dataclass(frozen=True)
@@ -208,93 +209,100 @@ def lookup_call(calls: DataFrame, call_id: str) -> DataFrame:
     return calls.where(F.col("call_id") == key)
 
 
-# Saved views whose decided stages (two numbers each) may be broadcast.
-BROADCAST_VIEWS = 1_000_000
-
 # Sentinel day key for rows without a date, outside the range of real dates.
 _NO_DATE_KEY = -(1 << 40)
 
 
+# Facets with so many values that calls are told apart only by the values some view names.
+_OPEN_FACETS = ("manager", "result")
+
+
 def _day_key(date_col: Column) -> Column:
     return F.coalesce(F.unix_date(date_col).cast("long"), F.lit(_NO_DATE_KEY))
 
 
-def saved_view_rows(calls: DataFrame, views: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Pairs of (view, cleaned row) that each saved view keeps, with the row's columns.
-
-    Dates are matched by an equi-join on a day key: each view lists the days of
-    its range, clipped to the data's date span, plus a key for undated rows when
-    the view has no date filter. So rows are joined only to the views whose
-    dates keep them; the facet cascade then runs per view on those pairs.
-    """
-    columns = columns or list(calls.columns)
-    bounds = calls.agg(F.min("call_date").alias("lo"), F.max("call_date").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-
-    v = views.select(
-        "view_id", "audience", "start_date", "end_date", "complaints_only",
-        *[f.selection for f in FACETS if f.selection != "managers"],
-        F.when(F.col("audience") == "personal", F.array().cast("array<string>"))
-        .otherwise(F.col("managers")).alias("managers"),
-    )
+def _view_days(kinds: DataFrame, views: DataFrame) -> DataFrame:
+    """(view_id, day_key) of the days each view keeps, within the data's date span; one key stands for undated rows."""
+    bounds = kinds.where(F.col("day_key") != _NO_DATE_KEY).agg(F.min("day_key").alias("lo"), F.max("day_key").alias("hi")).first()
     # Complaint mode ignores dates: such a view gets every day and the undated rows.
-    complaints = F.col("complaints_only")
-    explicit_range = F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & ~complaints
-    default_range = F.col("start_date").isNull() & F.col("end_date").isNull() & ~complaints
-    if lo is not None:
-        lo_lit, hi_lit = F.lit(lo), F.lit(hi)
-        span_from = F.when(explicit_range, F.greatest(F.col("start_date"), lo_lit)).otherwise(lo_lit)
-        span_to = F.when(explicit_range, F.least(F.col("end_date"), hi_lit)).otherwise(hi_lit)
-        days = F.when(
-            span_from <= span_to,
-            F.transform(F.sequence(span_from, span_to), lambda d: F.unix_date(d).cast("long")),
-        ).otherwise(F.array().cast("array<bigint>"))
-        keeps_undated = ~explicit_range & ~default_range
-    else:
+    explicit_range = F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & ~F.col("complaints_only")
+    default_range = F.col("start_date").isNull() & F.col("end_date").isNull() & ~F.col("complaints_only")
+    if bounds["lo"] is None:
         # No dated row at all: every view without an explicit range keeps the undated rows.
-        days = F.array().cast("array<bigint>")
-        keeps_undated = ~explicit_range
+        days, keeps_undated = F.array().cast("array<bigint>"), ~explicit_range
+    else:
+        lo, hi = (F.lit(bounds[c]).cast("long") for c in ("lo", "hi"))
+        first = F.when(explicit_range, F.greatest(F.unix_date("start_date").cast("long"), lo)).otherwise(lo)
+        last = F.when(explicit_range, F.least(F.unix_date("end_date").cast("long"), hi)).otherwise(hi)
+        days = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+        keeps_undated = ~explicit_range & ~default_range
     keys = F.when(keeps_undated, F.concat(days, F.array(F.lit(_NO_DATE_KEY)))).otherwise(days)
-    view_days = v.select("view_id", F.explode(keys).alias("day_key"))
-
-    needed = list(dict.fromkeys([*columns, "call_date", "tone", *[f.column for f in FACETS]]))
-    rows = calls.select(*needed).withColumn("day_key", _day_key(F.col("call_date")))
-    pairs = rows.join(view_days, "day_key").join(v, "view_id")
-
+    return views.select("view_id", F.explode(keys).alias("day_key"))
+
+
+def _with_kinds(calls: DataFrame, views: DataFrame) -> DataFrame:
+    """Calls with their day and ``kind``: all that the facets of these views can tell apart in them."""
+    marks = []
+    for f in FACETS:
+        value = F.col(f.column)
+        if f.column in _OPEN_FACETS:
+            named = views.select(F.explode(f.selection).alias(f"_named_{f.column}")).distinct()
+            calls = calls.join(named, calls[f.column] == named[f"_named_{f.column}"], "left")
+            value = F.col(f"_named_{f.column}")
+        passes = F.when(default_predicate(f.column), "+").otherwise("-")
+        marks.append(F.concat(passes, F.coalesce(value, F.lit("")), F.when(value.isNull(), "?").otherwise("=")))
+    complaint = F.coalesce(is_complaint("tone"), F.lit(False)).cast("string")
+    return calls.withColumns({"day_key": _day_key(F.col("call_date")), "kind": F.array(*marks, complaint)})
+
+
+def _kept_kinds(kinds: DataFrame, days: DataFrame, views: DataFrame) -> DataFrame:
+    """(view_id, day_key, kind) of the calls each view keeps, decided without looking at single calls."""
     passes, forced, off = [], F.lit(0), F.lit(0)
     for k, f in enumerate(FACETS):
-        sel = F.col(f.selection)
+        sel, mark = F.col(f.selection), F.col("kind")[k]
         explicit = sel.isNotNull() & (F.size(sel) > 0)
         empty = sel.isNotNull() & (F.size(sel) == 0)
+        value = F.when(mark.endswith("="), F.substring(mark, F.lit(2), F.length(mark) - 2))
         passes.append(
-            F.when(explicit, F.coalesce(F.array_contains(sel, F.col(f.column)), F.lit(False)))
+            F.when(explicit, F.coalesce(F.array_contains(sel, value), F.lit(False)))
             .when(empty, F.lit(True))
-            .otherwise(default_predicate(f.column))
+            .otherwise(mark.startswith("+"))
         )
         forced = forced + F.when(explicit, F.lit(1 << k)).otherwise(F.lit(0))
         off = off + F.when(empty, F.lit(1 << k)).otherwise(F.lit(0))
-    pairs = pairs.withColumn("_mask", _mask(passes)).withColumn("_forced", forced).withColumn("_off", off)
-
+    met = kinds.join(days, "day_key").join(views, "view_id").select("view_id", "day_key", "kind", "complaints_only", _mask(passes).alias("mask"), forced.alias("forced"), off.alias("off"))
     decided = (
-        pairs.where(~F.col("complaints_only"))
-        .groupBy("view_id", "_forced", "_off")
-        .agg(F.collect_set("_mask").alias("_masks"))
-        .select("view_id", decided_stages(F.col("_masks"), F.col("_forced"), F.col("_off")).alias("_on"))
-    )
-    # One small row per view: below this many views it is sent to the rows, which then stay where they are.
-    if views.count() <= BROADCAST_VIEWS:
-        decided = F.broadcast(decided)
-    kept = pairs.join(decided, "view_id", "left").where(
-        F.when(F.col("complaints_only"), is_complaint("tone"))
-        .otherwise(F.col("_mask").bitwiseAND(F.col("_on")) == F.col("_on"))
+        met.where(~F.col("complaints_only"))
+        .groupBy("view_id", "forced", "off")
+        .agg(F.collect_set("mask").alias("masks"))
+        .select("view_id", decided_stages(F.col("masks"), F.col("forced"), F.col("off")).alias("on"))
     )
-    return kept.select("view_id", *columns)
+    return met.join(decided, "view_id", "left").where(
+        F.when(F.col("complaints_only"), F.element_at("kind", -1) == "true").otherwise(F.col("mask").bitwiseAND(F.col("on")) == F.col("on"))
+    ).select("view_id", "day_key", "kind")
 
 
-def personal_rows(view_rows: DataFrame, views: DataFrame) -> DataFrame:
-    """A personal view's rows of its own agent: manager equals the view's manager_name."""
-    personal = views.where(F.col("audience") == "personal").select("view_id", "manager_name")
-    return view_rows.join(personal, "view_id").where(F.col("manager") == F.col("manager_name"))
+def saved_view_rows(calls: DataFrame, views: DataFrame, columns: list[str] | None = None, own: bool = False) -> DataFrame:
+    """Pairs of (view, cleaned row) that each saved view keeps, with the row's columns.
+
+    Calls are first counted by day and by the facet values that views can tell apart. That
+    small table meets the views and decides which stages of each are on and which groups of
+    calls it keeps. Each call is then joined only to the views that keep it, or with ``own``
+    only to those whose ``manager_name`` is its agent.
+    """
+    columns = columns or list(calls.columns)
+    every = F.array().cast("array<string>")
+    chosen = views.withColumn("managers", F.when(F.col("audience") == "personal", every).otherwise(F.col("managers")))
+    needed = list(dict.fromkeys([*columns, "call_date", "tone", *[f.column for f in FACETS]]))
+    rows = _with_kinds(calls.select(*needed), chosen)
+    shared_dir(calls.sparkSession)
+    kinds = rows.select("day_key", "kind").distinct().checkpoint()
+    kept = _kept_kinds(kinds, _view_days(kinds, chosen), chosen)
+    keys = ["day_key", "kind"]
+    if own:
+        kept = kept.join(views.select("view_id", F.col("manager_name").alias("manager")), "view_id")
+        keys.append("manager")
+    return rows.join(kept, keys).select("view_id", *columns)
 
 
 @dataclass(frozen=True)

@@ -29,20 +29,24 @@ def saved_view_filter(spark: SparkSession, path: str) -> DataFrame:
     return base.view_rows(spark, path, ["export_id", "sheet_row"])
 
 
-def _personal(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(personal views, all rows of those views, the agents' own rows)."""
-    views = base.views(spark, path).where(F.col("audience") == "personal")
-    personal_views = views.select("view_id", "manager_name")
-    # Only personal views are expanded to rows; executive views never meet the calls here.
-    rows = filters.saved_view_rows(base.clean_calls(spark, path), views)
-    mine = filters.personal_rows(rows, views)
-    return personal_views, rows, mine
+def _views(spark: SparkSession, path: str) -> DataFrame:
+    return base.views(spark, path).where(F.col("audience") == "personal")
+
+
+def _company(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of every personal view; executive views never meet the calls here."""
+    return filters.saved_view_rows(base.clean_calls(spark, path), _views(spark, path))
+
+
+def _own(spark: SparkSession, path: str) -> DataFrame:
+    """The agents' own rows of their personal views."""
+    return filters.saved_view_rows(base.clean_calls(spark, path), _views(spark, path), own=True)
 
 
 def kpis_of(personal_views: DataFrame, mine: DataFrame) -> DataFrame:
     """Each personal view's own headline figures; zeros for a view without own rows."""
     figures = kpis.overview_kpis(mine, by=BY_VIEW)
-    return personal_views.join(figures, "view_id", "left").select(
+    return personal_views.select("view_id", "manager_name").join(figures, "view_id", "left").select(
         "view_id",
         "manager_name",
         F.coalesce("calls", F.lit(0)).cast("long").alias("calls"),
@@ -112,43 +116,35 @@ def personal_tables(personal_views: DataFrame, rows: DataFrame, mine: DataFrame)
 
 
 def personal_kpis(spark: SparkSession, path: str) -> DataFrame:
-    personal_views, _, mine = _personal(spark, path)
-    return kpis_of(personal_views, mine)
+    return kpis_of(_views(spark, path), _own(spark, path))
 
 
 def personal_outcomes(spark: SparkSession, path: str) -> DataFrame:
-    _, _, mine = _personal(spark, path)
-    return outcomes.outcome_counts(mine, by=BY_VIEW)
+    return outcomes.outcome_counts(_own(spark, path), by=BY_VIEW)
 
 
 def personal_funnel(spark: SparkSession, path: str) -> DataFrame:
-    personal_views, _, mine = _personal(spark, path)
-    return funnel_of(personal_views, mine)
+    return funnel_of(_views(spark, path), _own(spark, path))
 
 
 def personal_daily_trend(spark: SparkSession, path: str) -> DataFrame:
-    _, _, mine = _personal(spark, path)
-    return trends.daily_trend(mine, by=BY_VIEW)
+    return trends.daily_trend(_own(spark, path), by=BY_VIEW)
 
 
 def trend_vs_company(spark: SparkSession, path: str) -> DataFrame:
-    _, rows, mine = _personal(spark, path)
-    return trend_vs_company_of(rows, mine)
+    return trend_vs_company_of(_company(spark, path), _own(spark, path))
 
 
 def skill_profile(spark: SparkSession, path: str) -> DataFrame:
-    personal_views, rows, _ = _personal(spark, path)
-    return skill_profile_of(personal_views, rows)
+    return skill_profile_of(_views(spark, path), _company(spark, path))
 
 
 def personal_standing(spark: SparkSession, path: str) -> DataFrame:
-    personal_views, rows, _ = _personal(spark, path)
-    return standing_of(personal_views, rows)
+    return standing_of(_views(spark, path), _company(spark, path))
 
 
 def personal_call_cards(spark: SparkSession, path: str) -> DataFrame:
-    _, _, mine = _personal(spark, path)
-    return cards.personal_call_cards(mine)
+    return cards.personal_call_cards(_own(spark, path))
 
 
 def _priced_view_rows(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
