@@ -208,11 +208,13 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     A null text counts as empty and has no tokens. Repeated rows stay; other columns are ignored.
     """
-    vocab = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(tokenizer))
+    # Plain arrays and dicts: a broadcast object would need this package on the executors.
+    sent = docs.sparkSession.sparkContext.broadcast(vars(Vocabulary.read(tokenizer)))
 
     def run(column):
-        ids = [x.tolist() for x in encode(vocab.value, column)]
-        return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array([decode(vocab.value, x) for x in ids], pa.string())], ["ids", "decoded"])
+        vocab = Vocabulary(**sent.value)
+        ids = [x.tolist() for x in encode(vocab, column)]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array([decode(vocab, x) for x in ids], pa.string())], ["ids", "decoded"])
 
     return add_from_text(docs.select("doc_id", "text"), "tokens", "struct<ids:array<int>,decoded:string>", run).select("doc_id", "tokens.*")
 
@@ -222,10 +224,11 @@ def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     The same as digesting ``encode_documents``, without moving the ids out of the workers.
     """
-    vocab = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(tokenizer))
+    sent = docs.sparkSession.sparkContext.broadcast(vars(Vocabulary.read(tokenizer)))
 
     def run(column):
-        rows = [(len(x), _digest(",".join(map(str, x))), _digest(decode(vocab.value, x))) for x in (y.tolist() for y in encode(vocab.value, column))]
+        vocab = Vocabulary(**sent.value)
+        rows = [(len(x), _digest(",".join(map(str, x))), _digest(decode(vocab, x))) for x in (y.tolist() for y in encode(vocab, column))]
         kinds = (pa.int64(), pa.string(), pa.string())
         return pa.StructArray.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["n_tokens", "ids_sha256", "decoded_sha256"])
 

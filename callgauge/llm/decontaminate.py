@@ -23,8 +23,10 @@ from callgauge.llm.words import ALPHANUMERIC, mix, single_spaced, span_hashes, t
 SHIFT_BITS = 18
 #: Documents are searched in stretches of this many words side by side.
 STRETCH = 512
+#: Patterns whose words are hashed at once.
+BUILT = 20_000
 #: Benchmark text searched for in one pass over the documents; more is split over several passes.
-PASS_BYTES = 64 << 20
+PASS_BYTES = 8 << 20
 
 
 def _pairs(hashes: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
@@ -45,16 +47,19 @@ class Patterns:
     @classmethod
     def build(cls, length: int, windows: dict[bytes, list[int]]) -> Patterns:
         texts = list(windows)
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        sizes = np.cumsum([0, *map(len, texts)])
-        data, starts, ends, _ = single_spaced(data, sizes, ALPHANUMERIC)
-        hashes = span_hashes(data, starts, ends)
         block = min(2, length)
         shifts = np.full(1 << SHIFT_BITS, length - block + 1, np.uint8)
-        last = np.arange(len(texts)) * length + length - 1
-        for back in range(length - block, -1, -1):  # the smallest shift is written last
-            shifts[_pairs(hashes, last - back, block) >> np.uint64(64 - SHIFT_BITS)] = back
-        keys = cls.bucket(hashes, last, length)
+        keys = np.zeros(len(texts), np.uint64)
+        for k in range(0, len(texts), BUILT):
+            part = texts[k : k + BUILT]
+            data = np.frombuffer(b"".join(part), np.uint8)
+            data, starts, ends, _ = single_spaced(data, np.cumsum([0, *map(len, part)]), ALPHANUMERIC)
+            hashes = span_hashes(data, starts, ends)
+            last = np.arange(len(part)) * length + length - 1
+            for back in range(length - block + 1):
+                places = _pairs(hashes, last - back, block) >> np.uint64(64 - SHIFT_BITS)
+                np.minimum.at(shifts, places, np.uint8(back))
+            keys[k : k + BUILT] = cls.bucket(hashes, last, length)
         order = np.argsort(keys, kind="stable")
         return cls(length, shifts, keys[order], [texts[i] for i in order], [windows[texts[i]] for i in order])
 
@@ -107,8 +112,8 @@ def read_patterns(texts: list[str | None], length: int) -> list[Patterns]:
     return [Patterns.build(size, windows) for size, windows in sorted(found.items())]
 
 
-def _search(column: pa.Array, before: pa.Array | None, patterns: list[Patterns], ids: list[str]) -> pa.Array:
-    rows = []
+def _search(column: pa.Array, before: pa.Array | None, sent: list[dict], ids: list[str]) -> pa.Array:
+    rows, patterns = [], [Patterns(**fields) for fields in sent]
     for row, data, texts in text_blocks(column):
         data, starts, ends, words = single_spaced(data, texts, ALPHANUMERIC)
         hashes, raw = span_hashes(data, starts, ends), data.tobytes()
@@ -146,7 +151,8 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, name: str, length:
     last = None
     for k in range(passes):
         part = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").collect()
-        sent = context.broadcast((read_patterns([r[1] for r in part], length), [r[0] for r in part]))
+        # Plain arrays and lists: broadcast objects would need this package on the executors.
+        sent = context.broadcast(([vars(p) for p in read_patterns([r[1] for r in part], length)], [r[0] for r in part]))
         if last is None:
             docs = add_from_text(docs, name, kind, lambda column, sent=sent: _search(column, None, *sent.value))
         else:

@@ -120,8 +120,8 @@ def _larger(a: int | None, b: int | None) -> int | None:
     return b if a is None else a if b is None else max(a, b)
 
 
-def _merged(rows: Iterator[tuple[bytes, str, int | None, int]], limit: int | None) -> Iterator[pa.RecordBatch]:
-    """One row per different text, with its largest id and row count; with a limit, texts held are let go at that many bytes."""
+def _merged(rows: Iterator[tuple[bytes, str, int | None, int]], limit: int) -> Iterator[pa.RecordBatch]:
+    """One row per different text, with its largest id and row count; texts held are let go at ``limit`` bytes."""
     index, held = CuckooIndex(), 0
     for digest, text, doc_id, n in rows:
         if (entry := index.find(digest, text)) is None:
@@ -129,7 +129,7 @@ def _merged(rows: Iterator[tuple[bytes, str, int | None, int]], limit: int | Non
             held += len(text)
         else:
             entry[1] = (_larger(entry[1][0], doc_id), entry[1][1] + n)
-        if limit and held > limit:
+        if held > limit:
             yield from _batches(index)
             index, held = CuckooIndex(), 0
     yield from _batches(index)
@@ -157,9 +157,33 @@ def _within_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _within_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (tuple(x.as_py() for x in row) for batch in batches for row in zip(*batch.columns))
-    for batch in _merged(rows, None):
-        yield batch.select(["digest", "keep_id", "group_size"])
+    """Merge rows that come in order of digest: a digest's texts leave the index once it has passed."""
+    index, live = CuckooIndex(), None
+    for batch in batches:
+        done = []
+        for digest, text, doc_id, n in zip(*(column.to_pylist() for column in batch.columns)):
+            if digest != live:
+                done += _passed(index)
+                live = digest
+            if (entry := index.find(digest, text)) is None:
+                index.insert(digest, text, (doc_id, n))
+            else:
+                entry[1] = (_larger(entry[1][0], doc_id), entry[1][1] + n)
+        yield _groups(done)
+    yield _groups(_passed(index))
+
+
+def _passed(index: CuckooIndex) -> list[tuple[bytes, int | None, int]]:
+    """Take all texts out of the index, with their outcomes."""
+    held = list(index.entries())
+    for digest, text, _ in held:
+        index.delete(digest, text)
+    return [(digest, *value) for digest, _, value in held]
+
+
+def _groups(rows: list[tuple[bytes, int | None, int]]) -> pa.RecordBatch:
+    fields = [_FOUND.field(name) for name in ("digest", "keep_id", "group_size")]
+    return pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], f.type) for k, f in enumerate(fields)], schema=pa.schema(fields))
 
 
 def exact_duplicates(docs: DataFrame, text: Column | None = None) -> DataFrame:
@@ -174,7 +198,7 @@ def exact_duplicates(docs: DataFrame, text: Column | None = None) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), value.alias("text"))
     groups = (
         rows.mapInArrow(_within_partition, "digest binary, text string, keep_id long, group_size long")
-        .repartition("digest")
+        .repartition("digest").sortWithinPartitions("digest")
         .mapInArrow(_within_bucket, "digest binary, keep_id long, group_size long")
     )
     members = rows.groupBy("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")).agg(F.count("*").alias("copies"))

@@ -34,6 +34,7 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose (doc_id, SHA-256 of the text) ``dropped`` lists, and with one of each repeated pair."""
     digest = unused_name(docs, "digest")
     marked = docs.withColumn(digest, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
-    dropped = dropped.select(F.col("doc_id").alias("gone_id"), F.col("digest").alias("gone"))
-    left = marked.join(dropped, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col(digest) == F.col("gone")), "left_anti")
+    gone_id, gone = unused_name(marked, "gone_id"), unused_name(marked, "gone")
+    dropped = dropped.select(F.col("doc_id").alias(gone_id), F.col("digest").alias(gone))
+    left = marked.join(dropped, F.col("doc_id").eqNullSafe(F.col(gone_id)) & (F.col(digest) == F.col(gone)), "left_anti")
     return left.dropDuplicates(["doc_id", digest]).select(*docs.columns)

@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-_EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+_NAME = r"[A-Za-z0-9._%+-]"
+_HOST = r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+#: A name starts where no name character stands before it, or where the value before it ended, so a long run of letters is read once.
+_EMAIL = rf"(?:\G|(?<!{_NAME})){_NAME}++{_HOST}"
+_EMAIL_NEXT = rf"{_NAME}{{1,256}}+{_HOST}"
 _PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
 _ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"
 _SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 _DATE = r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d-])"
 #: Numbers side by side, up to another kind of value; a card may be any of them or several.
-_NUMBERS = rf"(?<![\d.+-])(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{_EMAIL}|{_ADDRESS}|{_SOCIAL}|{_DATE})\d++)*+(?:-(?!\d))?"
+_NUMBERS = rf"(?<![\d.+-])(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{_EMAIL_NEXT}|{_ADDRESS}|{_SOCIAL}|{_DATE})\d++)*+(?:-(?!\d))?"
 PERSONAL = "|".join((_EMAIL, _PHONE, _ADDRESS, _SOCIAL, _DATE, _NUMBERS))
 
 _ONE_NUMBER = r"[ -]?\d+(?:-(?!\d))?"

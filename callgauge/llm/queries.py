@@ -44,7 +44,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each text without the 400-byte passages that occur more than once."""
     left = repeats.repeated_passages(documents(spark, folder), 400)
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ _CUT = regex.compile(r"(?<=\P{White_Space})\p{White_Space}")
 _BLANK = regex.compile(r"\p{White_Space}")
 
 #: What the redaction report masks: secrets in assignments, e-mail addresses, phone numbers, long numbers.
-REDACTIONS = regex.compile(r"""(?<secret>(?<=[=:]\s?")[0-9a-fA-F]{32,}(?="))|(?<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)|(?<phone>\+\d[\d ().-]{7,}\d)|(?<number>(?<!\d)\d{9,}(?!\d))""")
+REDACTIONS = regex.compile(r"""(?<secret>(?<=[=:]\s?")[0-9a-fA-F]{32,}(?="))|(?<email>(?:\G|(?<![\w.+-]))[\w.+-]++@[\w-]++(?:\.[\w-]++)++)|(?<phone>\+\d[\d ().-]{7,}\d)|(?<number>(?<!\d)\d{9,}(?!\d))""")
 
 #: Every redaction has one of these characters.
 _HINT = regex.compile(r'[\d@"]')
@@ -105,22 +105,22 @@ def token_counts_after_edits(docs: DataFrame, tokenizer: str, edits: Callable[[s
     ``edits`` gives (start, length, replacement) for a text, applied in turn, each to
     the text the one before it left. A null text counts as empty. Repeated rows stay.
     """
-    vocab = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(tokenizer))
+    sent = docs.sparkSession.sparkContext.broadcast(vars(Vocabulary.read(tokenizer)))
     names = ["n_tokens", "n_tokens_after", "n_edits", "n_encoded_again"]
 
     def run(column: pa.Array) -> pa.Array:
-        rows = []
+        rows, vocab = [], Vocabulary(**sent.value)
         for start in range(0, len(column), 256):
             texts = [x.as_py() or "" for x in column[start : start + 256]]
             made = [edits(text) for text in texts]
             # A text that nothing edits is counted in one piece.
             trees = [TokenTree(text, STRETCH if changes else len(text) + 1) for text, changes in zip(texts, made)]
-            count_changed(trees, vocab.value)
+            count_changed(trees, vocab)
             before = [tree.tokens[1] for tree in trees]
             for tree, changes in zip(trees, made):
                 for change in changes:
                     tree.edit(*change)
-            again = count_changed(trees, vocab.value)
+            again = count_changed(trees, vocab)
             rows += zip(before, (tree.tokens[1] for tree in trees), map(len, made), again)
         return pa.StructArray.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(4)], names)
 
