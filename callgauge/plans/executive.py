@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions.text import strip_or_null
-from callgauge.operators import cards, cleaning, filters, kpis, losses, near_misses, outcomes, rankings, skills, trends
+from callgauge.operators import cards, cleaning, filters, follow_up, kpis, losses, near_misses, outcomes, rankings, skills, training, trends
 from callgauge.plans import base
 from callgauge.session import job_dir
 from callgauge.sources.call_table import CallTable
@@ -279,6 +279,32 @@ def approx_top_result_texts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def lost_lead_follow_up(spark: SparkSession, path: str) -> DataFrame:
+    """Lost deals whose client nobody called again, or who has bought since."""
+    return follow_up.lost_lead_follow_up(base.priced_default_calls(spark, path), base.clean_calls(spark, path))
+
+
+def idle_agents(spark: SparkSession, path: str) -> DataFrame:
+    """Directory logins without calls in the last thirty days of the data."""
+    return follow_up.idle_agents(base.clean_calls(spark, path), base.directory(spark, path))
+
+
+def sales_against_lead_mix(spark: SparkSession, path: str) -> DataFrame:
+    return follow_up.sales_against_lead_mix(base.default_calls(spark, path))
+
+
+def coaching_examples(spark: SparkSession, path: str) -> DataFrame:
+    return training.coaching_examples(base.default_calls(spark, path))
+
+
+def scoring_audit_sample(spark: SparkSession, path: str) -> DataFrame:
+    return training.scoring_audit_sample(base.default_calls(spark, path))
+
+
+def skill_effect_on_sales(spark: SparkSession, path: str) -> DataFrame:
+    return training.skill_effect_on_sales(base.default_calls(spark, path))
+
+
 def refresh_call_snapshot(spark: SparkSession, path: str, ttl_seconds: float = 600, force: bool = False) -> DataFrame:
     """The cleaned calls, materialised as a date-partitioned snapshot in the shared folder.
 

@@ -763,3 +763,70 @@ SQL_BY_REPORT.update({
     "clean_workbook_rows": CLEAN_WORKBOOK_ROWS_SQL,
     "call_lookup": CALL_LOOKUP_SQL,
 })
+
+
+# --- follow-up and training -----------------------------------------------------------------
+
+_CLIENT = "nullif(regexp_replace({}, '[^0-9]', '', 'g'), '')"
+LOST_LEAD_FOLLOW_UP_SQL = CLEAN_CTES + f"""
+SELECT p.export_id, p.sheet_row, any_value(p.manager) AS manager, any_value(p.client_phone) AS client_phone, any_value(p.call_date) AS call_date,
+  min(c.call_date) AS next_call_date, min(c.call_date) FILTER (WHERE c.root_problem = 'Немає') AS next_sale_date,
+  CASE WHEN count(*) FILTER (WHERE c.root_problem = 'Немає') > 0 THEN 0.0 ELSE any_value(p.lost_total) END AS still_lost
+FROM priced_total p LEFT JOIN clean c ON {_CLIENT.format('c.client_phone')} = {_CLIENT.format('p.client_phone')} AND c.call_date > p.call_date
+WHERE p.root_problem IS DISTINCT FROM 'Немає' GROUP BY p.export_id, p.sheet_row"""
+
+IDLE_AGENTS_SQL = CLEAN_CTES + """
+, last AS (SELECT login, max(call_date) AS last_call_date FROM clean GROUP BY login)
+SELECT d.login, d.display_name, l.last_call_date FROM directory d LEFT JOIN last l ON l.login = d.login
+WHERE NOT coalesce(l.last_call_date > (SELECT max(call_date) FROM clean) - 30, false)"""
+
+SALES_AGAINST_LEAD_MIX_SQL = CLEAN_CTES + f"""
+, shared AS (SELECT *, ({_SALE}) AS sale, avg(CASE WHEN {_SALE} THEN 1.0 ELSE 0.0 END) OVER (PARTITION BY intent, call_type, direction) AS share FROM dv)
+SELECT manager, count(*) AS lines, count(*) FILTER (WHERE sale) AS sales, sum(share) AS expected_sales,
+  count(*) FILTER (WHERE sale) / nullif(sum(share), 0) * 100 AS sales_pct
+FROM shared WHERE manager IS NOT NULL GROUP BY manager"""
+
+SCORING_AUDIT_SAMPLE_SQL = CLEAN_CTES + """
+, once AS (SELECT * FROM dv WHERE manager IS NOT NULL AND call_id IS NOT NULL AND audio_url IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY sheet_row) = 1)
+SELECT manager, call_id, export_id, sheet_row, call_date, audio_url, sha256('audit-1|' || call_id) AS draw_key FROM once
+QUALIFY row_number() OVER (PARTITION BY manager ORDER BY sha256('audit-1|' || call_id)) <= 5"""
+
+_GAPS = " UNION ALL ".join(
+    f"SELECT manager, {k} AS place, '{s}' AS skill, avg({s}) AS agent_mean, (SELECT avg({s}) FROM dv) AS company_mean FROM dv WHERE manager IS NOT NULL GROUP BY manager"
+    for k, s in enumerate(schema.SKILLS)
+)
+_EXAMPLES = " UNION ALL ".join(
+    f"SELECT call_id, manager, audio_url, hard_score, call_date, '{s}' AS skill, {s} AS score FROM once WHERE {s} IS NOT NULL" for s in schema.SKILLS
+)
+COACHING_EXAMPLES_SQL = CLEAN_CTES + f"""
+, gaps AS (SELECT *, company_mean - agent_mean AS gap FROM ({_GAPS})),
+widest AS (SELECT *, max(gap) OVER (PARTITION BY manager) AS widest FROM gaps WHERE gap > 1e-9),
+weak AS (SELECT * FROM widest WHERE gap >= widest - 1e-9 QUALIFY row_number() OVER (PARTITION BY manager ORDER BY place) = 1),
+lines AS (SELECT * FROM dv WHERE call_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY sheet_row) = 1),
+once AS (SELECT * FROM lines WHERE root_problem = 'Немає' AND manager IS NOT NULL AND audio_url IS NOT NULL),
+examples AS ({_EXAMPLES}),
+ranked AS (SELECT w.manager, w.skill, w.agent_mean, w.company_mean, e.call_id AS example_call_id, e.manager AS example_manager, e.audio_url,
+  row_number() OVER (PARTITION BY w.manager ORDER BY e.score DESC, e.hard_score DESC NULLS LAST, e.call_date DESC NULLS LAST, e.call_id) AS rank
+  FROM weak w JOIN examples e ON e.skill = w.skill AND e.manager != w.manager)
+SELECT manager, CAST(rank AS INT) AS rank, skill, agent_mean, company_mean, example_call_id, example_manager, audio_url FROM ranked WHERE rank <= 3"""
+
+LOAD_NEW_EXPORTS_SQL = f"""
+WITH held AS (SELECT export_id, count(*) AS n FROM (SELECT export_id FROM call_sheet_rows UNION ALL SELECT export_id FROM workbook_rows) GROUP BY export_id),
+attempts AS (SELECT b.*, CASE WHEN b.status = 'complete' AND h.n > 0 THEN 'read' WHEN b.status IN ('complete', 'empty') THEN 'empty' ELSE 'failed' END AS outcome, h.n
+  FROM export_batches b LEFT JOIN held h ON h.export_id = b.export_id),
+calls AS (SELECT nullif({_strip('l.call_id')}, '') AS call_id, l.export_id, a.started_at, count(*) AS n
+  FROM call_sheet_rows l JOIN attempts a ON a.export_id = l.export_id WHERE a.source = 'sheet' AND a.outcome = 'read' GROUP BY ALL),
+replaced AS (SELECT export_id, sum(before) AS replaced FROM (
+  SELECT export_id, lag(n) OVER (PARTITION BY call_id ORDER BY started_at, export_id) AS before FROM calls WHERE call_id IS NOT NULL) GROUP BY export_id)
+SELECT a.export_id, a.refresh_id, a.source, a.outcome, CASE WHEN a.outcome = 'read' THEN a.n ELSE 0 END AS lines, CAST(coalesce(r.replaced, 0) AS BIGINT) AS replaced
+FROM attempts a LEFT JOIN replaced r ON r.export_id = a.export_id"""
+
+SQL_BY_REPORT.update({
+    "lost_lead_follow_up": LOST_LEAD_FOLLOW_UP_SQL,
+    "idle_agents": IDLE_AGENTS_SQL,
+    "sales_against_lead_mix": SALES_AGAINST_LEAD_MIX_SQL,
+    "scoring_audit_sample": SCORING_AUDIT_SAMPLE_SQL,
+    "coaching_examples": COACHING_EXAMPLES_SQL,
+    "load_new_exports": LOAD_NEW_EXPORTS_SQL,
+})
