@@ -26,9 +26,12 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each text is under a word-triple model of four folds, next to plain word frequencies."""
+    """How likely each text is under a word-pair model of four folds, next to plain word frequencies.
+
+    Word triples need over seven times the disk that the documents take.
+    """
     docs = documents(spark, folder)
-    model = language_model.train(docs.where(~fold().eqNullSafe(1)), order=3)
+    model = language_model.train(docs.where(~fold().eqNullSafe(1)), order=2)
     scored = language_model.score(docs, model)
     return scored.select(
         "doc_id", fold().eqNullSafe(1).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
