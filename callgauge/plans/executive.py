@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions.text import strip_or_null
-from callgauge.operators import cards, cleaning, filters, follow_up, kpis, losses, near_misses, outcomes, rankings, skills, training, trends
+from callgauge.operators import cards, cleaning, filters, follow_up, kpis, losses, near_misses, outcomes, rankings, skills, themes, training, trends
 from callgauge.plans import base
 from callgauge.session import job_dir
 from callgauge.sources.call_table import CallTable
@@ -305,6 +305,11 @@ def skill_effect_on_sales(spark: SparkSession, path: str) -> DataFrame:
     return training.skill_effect_on_sales(base.default_calls(spark, path))
 
 
+def weakness_themes(spark: SparkSession, path: str) -> DataFrame:
+    """What agents are most often told to work on, over all calls, and whom each theme concerns."""
+    return themes.weakness_themes(base.clean_calls(spark, path))
+
+
 def refresh_call_snapshot(spark: SparkSession, path: str, ttl_seconds: float = 600, force: bool = False) -> DataFrame:
     """The cleaned calls, materialised as a date-partitioned snapshot in the shared folder.
 
