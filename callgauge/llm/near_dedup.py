@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.llm.components import connected_components
@@ -20,6 +20,8 @@ from callgauge.llm.words import NOT_SPACE, single_spaced, text_blocks
 from callgauge.session import shared_dir
 
 SEED = 42
+#: Members of a bucket that all others are compared with before any other pairs are.
+PIVOTS = 8
 _LANES = np.arange(8) * 256
 _BITS = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
@@ -46,40 +48,59 @@ def fingerprints(column: pa.Array, length: int) -> np.ndarray:
     return np.array(out, np.uint64).view(np.int64)
 
 
-def _keys(max_bits: int) -> Column:
-    """For each bit of the fingerprint, a key of its segment without that bit (a clash of keys only adds a comparison)."""
+def _segments(max_bits: int) -> list[tuple[int, int]]:
+    """First and last bit (exclusive) of each segment."""
     bounds = np.linspace(0, 64, max_bits // 2 + 2).astype(int).tolist()
-    masks = [(bit, ((1 << high) - (1 << low)) & ~(1 << bit)) for low, high in zip(bounds, bounds[1:]) for bit in range(low, high)]
-    signed = [(bit, mask - (mask >> 63 << 64)) for bit, mask in masks]
-    return F.explode(F.array(*(F.xxhash64(F.col("fp").bitwiseAND(F.lit(mask)), F.lit(bit)) for bit, mask in signed)))
+    return list(zip(bounds, bounds[1:]))
+
+
+def _signed(bits: int) -> int:
+    return bits - (bits >> 63 << 64)
+
+
+def _masked_keys(masks: list[int]) -> Column:
+    """A key of the fingerprint under each mask (a clash of keys only adds a comparison)."""
+    return F.explode(F.array(*(F.xxhash64(F.col("fp").bitwiseAND(F.lit(_signed(mask))), F.lit(k)) for k, mask in enumerate(masks))))
 
 
 def _apart(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
+def _links_to_pivots(fps: DataFrame, max_bits: int) -> DataFrame:
+    """Links (a, b) between fingerprints that share a whole segment, found by comparing each with a few of its bucket only."""
+    keyed = fps.select("fp", _masked_keys([(1 << high) - (1 << low) for low, high in _segments(max_bits)]).alias("key"))
+    # The smallest member after flipping some bits: another member for each choice of bits.
+    flips = [F.lit(_signed(k * 0x9E3779B97F4A7C15 % 2**64)) for k in range(PIVOTS)]
+    pivots = F.array(*(F.min(F.col("fp").bitwiseXOR(flip)).bitwiseXOR(flip) for flip in flips))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("members"), pivots.alias("pivots")).where("members > 1")
+    pairs = keyed.join(shared, "key").select(F.col("fp").alias("a"), F.explode(F.array_distinct("pivots")).alias("b"))
+    return pairs.where((F.col("a") != F.col("b")) & (_apart("a", "b") <= max_bits))
+
+
 def linked_fingerprints(fps: DataFrame, max_bits: int) -> DataFrame:
     """(fp, component) of all fingerprints, linked when at most ``max_bits`` apart.
 
-    A crowd of similar texts would make almost every pair in a bucket a link, so buckets
-    are first tied together by comparing each member with one pivot only. What is left to
-    compare is then members of different components, and of each bucket only those
-    outside its largest component look for partners.
+    A crowd of similar texts would make almost every pair in a bucket a link, so crowds
+    are first tied together through a few members each. What is left to compare is then
+    members of different parts. Parts are numbered in order of size, and a member is
+    compared with those of larger parts only, so the largest part of a bucket looks for
+    no partners. Buckets are aggregated and joined back, never gathered: a join can
+    split a hot one over many tasks.
     """
-    bucket = Window.partitionBy("key")
-    keyed = fps.select("fp", _keys(max_bits).alias("key")).withColumn("pivot", F.min("fp").over(bucket))
-    stars = keyed.where((F.col("fp") != F.col("pivot")) & (_apart("fp", "pivot") <= max_bits))
-    tied = connected_components(stars.select(F.col("fp").alias("a"), F.col("pivot").alias("b")))
-    sizes = tied.groupBy("component").agg(F.count("*").alias("size"))
-    tied = tied.join(sizes, "component").select(F.col("node").alias("fp"), F.col("component").alias("part"), "size")
-    parts = fps.join(tied, "fp", "left").select("fp", F.coalesce("part", "fp").alias("part"), F.coalesce("size", F.lit(1)).alias("size")).checkpoint()
-
-    ends = {"low": F.min("part").over(bucket), "high": F.max("part").over(bucket), "main": F.max(F.struct("size", "part")).over(bucket)["part"]}
-    mixed = parts.select("fp", "part", "size", _keys(max_bits).alias("key")).withColumns(ends).where("low != high").select("key", "fp", "part", "main").checkpoint()
-    seekers = mixed.where("part != main").select("key", "main", F.col("fp").alias("fp_a"), F.col("part").alias("a"))
+    tied = connected_components(_links_to_pivots(fps, max_bits))
+    crowds = tied.groupBy("component").agg(F.count("*").alias("size"))
+    crowds = crowds.select("component", (F.shiftleft(F.floor(F.log2("size")), 57) + F.monotonically_increasing_id()).alias("crowd")).checkpoint()
+    tied = tied.join(crowds, "component").select(F.col("node").alias("fp"), "crowd")
+    parts = fps.join(tied, "fp", "left").select("fp", F.coalesce("crowd", F.monotonically_increasing_id()).alias("part")).checkpoint()
+
+    masks = [((1 << high) - (1 << low)) & ~(1 << bit) for low, high in _segments(max_bits) for bit in range(low, high)]
+    keyed = parts.select("fp", "part", _masked_keys(masks).alias("key"))
+    mixed = keyed.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("largest")).where("least != largest")
+    mixed = keyed.join(mixed.select("key", "largest"), "key").checkpoint()
+    seekers = mixed.where("part != largest").select("key", F.col("fp").alias("fp_a"), F.col("part").alias("a"))
     others = mixed.select("key", F.col("fp").alias("fp_b"), F.col("part").alias("b"))
-    new = (F.col("b") == F.col("main")) | (F.col("a") > F.col("b"))
-    links = seekers.join(others, "key").where(new & (_apart("fp_a", "fp_b") <= max_bits))
+    links = seekers.join(others, "key").where((F.col("a") < F.col("b")) & (_apart("fp_a", "fp_b") <= max_bits))
     merged = connected_components(links.select("a", "b")).select(F.col("node").alias("part"), "component")
     return parts.join(merged, "part", "left").select("fp", F.coalesce("component", "part").alias("component"))
 
@@ -112,7 +133,7 @@ def first_of_each(docs: DataFrame, length: int = 4, max_bits: int = 4) -> DataFr
     """
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
     found = _grouped(docs, length, max_bits, digest)
-    # A group is named by a fingerprint, as a group without any id has no smallest one.
+    # A group is named by its own number, as a group without any id has no smallest one.
     first = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("first"))
     gone = found.join(first, "component").where(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))))
     return without_rows(docs, gone.select("doc_id", "digest"))

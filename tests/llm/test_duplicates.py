@@ -9,7 +9,8 @@ import xxhash
 
 from callgauge.llm.components import connected_components
 from callgauge.llm.exact_dedup import CuckooIndex, exact_duplicates
-from callgauge.llm.near_dedup import fingerprints, first_of_each, simhash_duplicates
+from callgauge.llm.near_dedup import fingerprints, first_of_each, linked_fingerprints, simhash_duplicates
+from callgauge.session import shared_dir
 
 
 def digest(text):
@@ -81,6 +82,31 @@ def test_near_duplicates_equal_brute_force(make_docs):
     assert first_of_each(make_docs(rows)).count() == len(ids)
 
 
+def test_links_within_and_between_crowds_equal_brute_force(spark):
+    rng = random.Random(11)
+    centres = [rng.getrandbits(64) for _ in range(4)]
+    centres.append(centres[0] ^ 0b1111_0000_0000_0111)  # a crowd near another one
+    marks = {0, 2**64 - 1, 2**63, *centres}
+    for centre in centres:
+        for _ in range(120):
+            marks.add(centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 7))))
+    marks = sorted(marks)
+    group = {m: m for m in marks}
+    for a in marks:
+        for b in marks:
+            if a < b and (a ^ b).bit_count() <= 4 and group[a] != group[b]:
+                old, new = group[b], group[a]
+                group = {m: new if g == old else g for m, g in group.items()}
+    fps = spark.createDataFrame([(m - (m >> 63 << 64),) for m in marks], "fp long").repartition(3)
+    shared_dir(spark)
+    found, want = defaultdict(set), defaultdict(set)
+    for r in linked_fingerprints(fps, 4).collect():
+        found[r.component].add(r.fp % 2**64)
+    for m, g in group.items():
+        want[g].add(m)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, want.values())) and 5 < len(want) < len(marks)
+
+
 def test_first_of_each_keeps_columns_and_one_repeated_row(make_docs):
     docs = make_docs([(1, "a b c d e"), (1, "a b c d e"), (2, "a b c d e"), (3, "quite another text here")]).selectExpr("*", "doc_id AS digest", "'x' AS component")
     got = first_of_each(docs)
