@@ -78,17 +78,24 @@ def _links_to_pivots(fps: DataFrame, max_bits: int) -> DataFrame:
     return pairs.where((F.col("a") != F.col("b")) & (_apart("a", "b") <= max_bits))
 
 
+def _links(seekers: DataFrame, others: DataFrame, max_bits: int) -> DataFrame:
+    """Links (a, b) between parts with a smaller number and parts with a larger one, from members sharing a key."""
+    seekers = seekers.select("key", F.col("fp").alias("fp_a"), F.col("part").alias("a"))
+    others = others.select("key", F.col("fp").alias("fp_b"), F.col("part").alias("b"))
+    return seekers.join(others, "key").where((F.col("a") < F.col("b")) & (_apart("fp_a", "fp_b") <= max_bits)).select("a", "b")
+
+
 def linked_fingerprints(fps: DataFrame, max_bits: int) -> DataFrame:
     """(fp, component) of all fingerprints, linked when at most ``max_bits`` apart.
 
     A crowd of similar texts would make almost every pair in a bucket a link, so crowds
-    are first tied together through a few members each. What is left to compare is then
-    members of different parts. Parts are numbered in order of size, and a member is
-    compared with those of larger parts only, so the largest part of a bucket looks for
-    no partners. Buckets are aggregated and joined back, never gathered: a join can
-    split a hot one over many tasks.
+    are first tied together through a few members each. Fingerprints left alone then look
+    through all their buckets. Members of crowds only look for members of larger crowds,
+    in buckets that hold several crowds. Buckets are joined, or aggregated and joined
+    back, never gathered: a join can split a hot one over many tasks.
     """
     tied = connected_components(_links_to_pivots(fps, max_bits))
+    # Parts are numbered in order of size: the size's power of two, then 57 bits that tell parts apart.
     crowds = tied.groupBy("component").agg(F.count("*").alias("size"))
     crowds = crowds.select("component", (F.shiftleft(F.floor(F.log2("size")), 57) + F.monotonically_increasing_id()).alias("crowd")).checkpoint()
     tied = tied.join(crowds, "component").select(F.col("node").alias("fp"), "crowd")
@@ -96,11 +103,11 @@ def linked_fingerprints(fps: DataFrame, max_bits: int) -> DataFrame:
 
     masks = [((1 << high) - (1 << low)) & ~(1 << bit) for low, high in _segments(max_bits) for bit in range(low, high)]
     keyed = parts.select("fp", "part", _masked_keys(masks).alias("key"))
-    mixed = keyed.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("largest")).where("least != largest")
-    mixed = keyed.join(mixed.select("key", "largest"), "key").checkpoint()
-    seekers = mixed.where("part != largest").select("key", F.col("fp").alias("fp_a"), F.col("part").alias("a"))
-    others = mixed.select("key", F.col("fp").alias("fp_b"), F.col("part").alias("b"))
-    links = seekers.join(others, "key").where((F.col("a") < F.col("b")) & (_apart("fp_a", "fp_b") <= max_bits))
+    alone = F.col("part") < 1 << 57
+    crowded = keyed.where(~alone)
+    mixed = crowded.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("largest")).where("least != largest")
+    mixed = crowded.join(mixed.select("key", "largest"), "key").checkpoint()
+    links = _links(keyed.where(alone), keyed, max_bits).union(_links(mixed.where("part != largest"), mixed, max_bits))
     merged = connected_components(links.select("a", "b")).select(F.col("node").alias("part"), "component")
     return parts.join(merged, "part", "left").select("fp", F.coalesce("component", "part").alias("component"))
 
