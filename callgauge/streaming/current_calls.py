@@ -20,6 +20,19 @@ from callgauge.functions.numbers import parse_call_date
 from callgauge.functions.text import is_complaint, strip_or_null, ustrip
 from callgauge.sources.call_table import CallTable
 
+#: Micro-batches that a long backlog of exports is taken in.
+BACKLOG_BATCHES = 8
+
+
+def batch_size(waiting: DataFrame) -> int:
+    """How many export files a micro-batch takes at most: 32, or more where a long backlog waits.
+
+    A load takes some seconds however few lines it brings, and looks for its calls among all
+    earlier versions. So the number of loads must not grow with the backlog.
+    """
+    exports = waiting.where("source = 'sheet' AND status = 'complete'").count()
+    return max(32, -(-exports // BACKLOG_BATCHES))
+
 
 def merge_batch(raw: DataFrame, batches: DataFrame, table: CallTable) -> None:
     """Load the exports whose lines are in one micro-batch."""
@@ -28,11 +41,14 @@ def merge_batch(raw: DataFrame, batches: DataFrame, table: CallTable) -> None:
 
 
 def start_current_calls(spark: SparkSession, landing: str, line_schema: StructType, batches: DataFrame, table: CallTable,
-                        checkpoint: str, max_files_per_trigger: int = 32) -> StreamingQuery:
-    """Start the stream that maintains the table; it takes up to ``max_files_per_trigger`` waiting exports at a time."""
+                        checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the stream that maintains the table.
+
+    It takes up to ``max_files_per_trigger`` waiting exports at a time, by default as many as suit the backlog.
+    """
     stream = (
         spark.readStream.schema(line_schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", max_files_per_trigger or batch_size(table.waiting(batches)))
         .parquet(landing)
     )
     return stream.writeStream.foreachBatch(lambda raw, _: merge_batch(raw, batches, table)).option("checkpointLocation", checkpoint).start()
@@ -55,11 +71,11 @@ def complaint_alerts(lines: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def start_complaint_alerts(spark: SparkSession, landing: str, line_schema: StructType, batches: DataFrame,
-                           out: str, checkpoint: str, max_files_per_trigger: int = 32) -> StreamingQuery:
+                           out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream complaint alerts into a Parquet folder; the file sink commits each batch exactly once."""
     stream = (
         spark.readStream.schema(line_schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", max_files_per_trigger or batch_size(batches))
         .parquet(landing)
     )
     return (

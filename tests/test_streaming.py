@@ -18,7 +18,7 @@ from callgauge.session import job_dir
 from callgauge.sources.call_table import CallTable
 from callgauge.sources.commits import FileStore
 from callgauge.sources.directory import LOOKUP_SCHEMA
-from callgauge.streaming.current_calls import complaint_alerts, merge_batch
+from callgauge.streaming.current_calls import BACKLOG_BATCHES, complaint_alerts, merge_batch, start_complaint_alerts
 from compare import normalize
 
 BATCHES = [
@@ -112,3 +112,18 @@ def test_failed_read_stops_the_merge(frames, table, monkeypatch):
         with pytest.raises(OSError):
             merge_batch(lines.where("export_id = 2"), batches, table)
     assert table.calls().where("call_id = 'c2'").count() == 2
+
+
+def test_long_backlog_takes_few_batches(spark, frames):
+    """300 exports of one complaint each, made up for the test, wait when the stream starts."""
+    lines, _, _ = frames
+    root = job_dir(spark, "tests", uuid.uuid4().hex)
+    complaint = lines.where("export_id = 1 AND sheet_row = 2").drop("export_id")
+    waiting = spark.range(1, 301, numPartitions=300).withColumnRenamed("id", "export_id")
+    waiting.join(F.broadcast(complaint)).select(lines.columns).write.parquet(f"{root}/landing")
+    batches = waiting.select("export_id", F.lit("sheet").alias("source"), F.lit("complete").alias("status"), F.lit(BATCHES[0][3]).alias("started_at"))
+    query = start_complaint_alerts(spark, f"{root}/landing", lines.schema, batches, f"{root}/alerts", f"{root}/checkpoint")
+    query.processAllAvailable()
+    query.stop()
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) <= BACKLOG_BATCHES
+    assert sorted(r.export_id for r in spark.read.parquet(f"{root}/alerts").collect()) == list(range(1, 301))
