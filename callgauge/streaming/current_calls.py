@@ -35,8 +35,12 @@ def batch_size(waiting: DataFrame) -> int:
 
 
 def merge_batch(raw: DataFrame, batches: DataFrame, table: CallTable) -> None:
-    """Load the exports whose lines are in one micro-batch."""
-    table.load(raw, batches.join(raw.select("export_id"), "export_id", "left_semi"))
+    """Load the exports whose lines are in one micro-batch, reading their many small files once."""
+    raw = raw.persist()
+    try:
+        table.load(raw, batches.join(raw.select("export_id"), "export_id", "left_semi"))
+    finally:
+        raw.unpersist()
     table.compact()
 
 

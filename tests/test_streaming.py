@@ -127,3 +127,17 @@ def test_long_backlog_takes_few_batches(spark, frames):
     query.stop()
     assert sum(p["numInputRows"] > 0 for p in query.recentProgress) <= BACKLOG_BATCHES
     assert sorted(r.export_id for r in spark.read.parquet(f"{root}/alerts").collect()) == list(range(1, 301))
+
+
+def test_merge_reads_arriving_lines_once(spark, frames, table):
+    lines, batches, directory = frames
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    merge_batch(lines.mapInArrow(counted, lines.schema), batches, table)
+    assert read.value == len(LINES)
+    assert normalize(table.calls(directory).collect()) == normalize(cleaning.clean_call_rows(lines, batches, directory).collect())
